@@ -66,20 +66,18 @@ class Groups:
             return rows.withColumns({name: column.within(whole) for name, column in columns.items()})
 
         place = F.struct(*(term.alias(f"term_{i}") for i, term in enumerate(terms)))
-        sliced = self._slice(rows, place)
+        cuts = min(self._hot.agg(F.sum("_slices")).first()[0], _MAX_SLICES)
+        with_cuts = self._attach(rows, self._draw_cuts(rows, place, cuts))
+        carries = self._carries(_sliced(with_cuts.where("_cuts IS NOT NULL"), place, cuts), place, columns)
         one_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*terms)
-        within = sliced.withColumn(
+        within = _sliced(with_cuts, place, cuts).withColumn(
             "_within", F.struct(*(column.within(one_slice).alias(name) for name, column in columns.items()))
         )
         combined = {
             name: column.combine(F.col(f"_within.{name}"), F.col(f"_carry.{name}"))
             for name, column in columns.items()
         }
-        return (
-            self._attach(within, self._carries(sliced, place, columns), "_slice")
-            .withColumns(combined)
-            .drop("_slice", "_within", "_carry")
-        )
+        return self._attach(within, carries, "_slice").withColumns(combined).drop("_slice", "_within", "_carry")
 
     @cached_property
     def _hot(self) -> DataFrame | None:
@@ -111,38 +109,40 @@ class Groups:
         joined = rows.select("*", self._key).join(F.broadcast(per_hot_group), on, "left")
         return joined.select(*rows.columns, *added)
 
-    def _slice(self, rows: DataFrame, place: Column) -> DataFrame:
-        """Adds `_slice`, which rises with `place` in a hot group and is null in the others.
+    def _draw_cuts(self, rows: DataFrame, place: Column, cuts: int) -> DataFrame:
+        """Per hot group, the sorted places at which it is cut.
 
-        The cuts are rows drawn at random from the hot groups, so slices are even whatever the values are.
+        They are rows drawn at random, so the slices come out even whatever the values are.
         """
-        wanted = min(self._hot.agg(F.sum("_slices")).first()[0], _MAX_SLICES)
-        cuts = checkpoint(
+        return checkpoint(
             rows.select(self._key, place.alias("_place"))
             .join(F.broadcast(self._hot), "_key", "semi")
             .orderBy(F.xxhash64("_key", "_place"))
-            .limit(wanted)
+            .limit(cuts)
             .groupBy("_key")
             .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
         )
-        sliced = self._attach(rows, cuts).withColumn("_slice", F.expr("IF(_cuts IS NULL, NULL, 0)"))
-        # A binary search for the number of cuts at or before the row, one projection per step.
-        for bit in reversed(range(wanted.bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            passed = F.try_element_at("_cuts", further) <= place
-            sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-        return sliced.drop("_cuts")
-
-    def _carries(self, sliced: DataFrame, place: Column, columns: dict[str, WindowColumn]) -> DataFrame:
+
+    def _carries(self, hot_rows: DataFrame, place: Column, columns: dict[str, WindowColumn]) -> DataFrame:
         """One row per slice with what the other slices of its group add to each column."""
-        summaries = (
-            sliced.where("_slice IS NOT NULL")
-            .groupBy(*self.keys, "_slice")
-            .agg(*(column.summary(place).alias(name) for name, column in columns.items()))
+        summaries = hot_rows.groupBy(*self.keys, "_slice").agg(
+            *(column.summary(place).alias(name) for name, column in columns.items())
         )
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
         carry = F.struct(*(column.carry(F.col(name), slices).alias(name) for name, column in columns.items()))
-        return summaries.select(self._key, "_slice", carry.alias("_carry"))
+        return checkpoint(summaries.select(self._key, "_slice", carry.alias("_carry")))
+
+
+def _sliced(rows: DataFrame, place: Column, cuts: int) -> DataFrame:
+    """Replaces `_cuts` with `_slice`, the number of cuts at or before the row; null outside hot groups.
+
+    It is a binary search with one projection per step, which stays inside generated code.
+    """
+    rows = rows.withColumn("_slice", F.expr("IF(_cuts IS NULL, NULL, 0)"))
+    for bit in reversed(range(cuts.bit_length())):
+        passed = F.expr(f"try_element_at(_cuts, _slice + {1 << bit})") <= place
+        rows = rows.withColumn("_slice", F.col("_slice") + F.when(passed, 1 << bit).otherwise(0))
+    return rows.drop("_cuts")
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:

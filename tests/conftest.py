@@ -8,6 +8,7 @@ from recension.plans.groups import GROUP_ROWS_SETTING
 from recension.plans.sizes import SMALL_BYTES_SETTING
 from recension.sources.warehouse import Warehouse
 from tests.helpers import settings
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -2,9 +2,36 @@
 
 import pytest
 
-from tests.helpers import SQL, assert_matches_sql
+from tests.helpers import QUERIES, SQL, assert_matches_sql
+from tests.odd_tables import odd_tables, write_tables
+
+
+@pytest.fixture(scope="module")
+def other_odd_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("other_odd"), odd_tables(seed=2))
+
+
+@pytest.fixture(scope="module")
+def empty_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.mark.parametrize("name", SQL)
 def test_sample_tables(spark, data_root, name):
     assert assert_matches_sql(spark, name, data_root / "sf0.01") > 0
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_odd_tables(spark, odd_data, name):
+    assert assert_matches_sql(spark, name, odd_data) > 0
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_hot_groups_and_no_broadcasts(spark, other_odd_data, as_if_large, name):
+    assert assert_matches_sql(spark, name, other_odd_data) > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(spark, empty_data, name):
+    expected = [(None, None, "No data", "No data")] if name == "report_load_coverage" else []
+    assert QUERIES[name](spark, str(empty_data)).collect() == expected
