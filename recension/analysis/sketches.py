@@ -21,6 +21,9 @@ _QUANTILE_ACCURACY = 10_000
 # With this many counters a frequent value's count is off by less than 0.0003 of all rows.
 _FREQUENT_COUNTERS = 10_000
 
+# The larger sketches are merged in two levels, so that no task has to merge those of all the others.
+_SHARD = "spark_partition_id() % 256 AS _shard"
+
 
 def distinct_sketches(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per day and column with its number of `non_null` values and a HyperLogLog `sketch` of them."""
@@ -50,9 +53,11 @@ def content_sketches(snapshots: DataFrame, spec: TableSpec) -> DataFrame:
     content = ", ".join(f"{name} IS NULL, {name}" for name in (*spec.key, *spec.tracked))
     return (
         snapshots.where(all_filled(spec.key))
-        .selectExpr("file_date", f"xxhash64({content}) AS content")
-        .groupBy("file_date")
+        .selectExpr("file_date", f"xxhash64({content}) AS content", _SHARD)
+        .groupBy("file_date", "_shard")
         .agg(*named(sketch=f"theta_sketch_agg(content, {_OVERLAP_PRECISION})"))
+        .groupBy("file_date")
+        .agg(*named(sketch=f"theta_union_agg(sketch, {_OVERLAP_PRECISION})"))
     )
 
 
@@ -103,10 +108,14 @@ def frequent_values(rows: DataFrame, column: str, min_share: float = 0.005) -> D
     if not 30 / _FREQUENT_COUNTERS <= min_share <= 1:
         raise ValueError(f"min_share must lie between {30 / _FREQUENT_COUNTERS} and 1")
     cut = 0.9 * min_share
-    top = f"approx_top_k({column}, {int(2 / cut)}, {_FREQUENT_COUNTERS})"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_FREQUENT_COUNTERS}), {int(2 / cut)})"
     return (
         rows.where(f"{column} IS NOT NULL")
-        .agg(*named(top=top, total_rows="count(*)"))
+        .selectExpr(column, _SHARD)
+        .groupBy("_shard")
+        .agg(*named(sketch=f"approx_top_k_accumulate({column}, {_FREQUENT_COUNTERS})", rows="count(*)"))
+        .groupBy(F.lit(column).alias("column_name"))
+        .agg(*named(top=top, total_rows="sum(rows)"))
         .selectExpr(f"inline(top) AS ({column}, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= {cut}D * total_rows")
     )

@@ -14,6 +14,7 @@ from recension.sources.warehouse import Warehouse
 
 HISTORY_EXPORT = "history_export"
 FEED_PAGE = "feed_page"
+AS_OF_VERSIONS = "as_of_versions"
 AS_OF_EXPORT = "as_of_export"
 
 
@@ -51,7 +52,7 @@ def export_report(warehouse: Warehouse, name: str, report: DataFrame, key: str =
 def export_as_of(warehouse: Warehouse, history: History, moment: datetime) -> DataFrame:
     """Writes the table as it was known at a moment as a landing folder of one file, and returns its versions."""
     spec = history.spec
-    versions = checkpoint(history.as_of(moment).select("row_id", "start_date", *spec.columns))
     with warehouse.publishing() as draft:
+        versions = draft.replace(AS_OF_VERSIONS, history.as_of(moment).select("row_id", "start_date", *spec.columns))
         write_file(versions, f"{draft.reserve(AS_OF_EXPORT)}/{spec.filename(moment.date())}", spec)
     return versions

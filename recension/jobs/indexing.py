@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from recension import tables
 from recension.crime import REPORTS
 from recension.jobs.merging import merge_days, read_history
+from recension.jobs.staging import log
 from recension.operators import master_index
 from recension.operators.diff import changed_rows, new_records
+from recension.operators.ledger import Attempt, Status
 from recension.operators.versioning import Day, first_versions, with_row_ids
 from recension.sources.warehouse import Draft, Warehouse
 from recension.spec import DAY_GRAINED_RULES
@@ -21,6 +23,7 @@ def indexed_load(warehouse: Warehouse, snapshots: DataFrame, day: Day) -> None:
         expire_entries(draft, snapshots, day)
         add_new_reports(draft, snapshots, day)
         merge_days(draft, snapshots, [day], ANY_COLUMN, DAY_GRAINED_RULES)
+        log(draft, [Attempt(ANY_COLUMN.filename(day.date), day.date, Status.SUCCESS, day.records)])
 
 
 def add_new_reports(draft: Draft, snapshots: DataFrame, day: Day) -> DataFrame:

@@ -14,7 +14,7 @@ from recension.operators.history import History
 from recension.operators.ledger import Attempt, Status
 from recension.operators.versioning import MAX_DAYS_PER_PASS, Day, apply_changes, day_effects, plan_changes
 from recension.plans.scratch import Scratch
-from recension.plans.sizes import broadcast_if_small, empty_frame, is_small
+from recension.plans.sizes import empty_frame, is_small
 from recension.sources.warehouse import Draft, Edition
 from recension.spec import Rules, TableSpec
 
@@ -111,7 +111,7 @@ def refresh_changed_records(draft: Draft, spec: TableSpec) -> DataFrame:
         if not is_small(keys):
             # Few records ever change. Once written their size is known, which may spare the history a shuffle.
             keys = scratch.keep(keys)
-        return draft.replace(tables.CHANGED_RECORDS, history.of_keys(broadcast_if_small(keys)).rows)
+        return draft.replace(tables.CHANGED_RECORDS, history.of_keys(keys).rows)
 
 
 def check_new_versions(history: History, last_row_id: int, first_day: date) -> None:

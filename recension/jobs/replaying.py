@@ -46,7 +46,7 @@ def build(
 ) -> DataFrame:
     """Publishes a history built from nothing but the staged days, or the given ones, and returns it."""
     with warehouse.publishing() as draft:
-        build_history(draft, snapshots, staged_days(snapshots) if days is None else days, spec, rules)
+        log(draft, build_history(draft, snapshots, staged_days(snapshots) if days is None else days, spec, rules))
         if tables.CHANGED_RECORDS in draft:
             refresh_changed_records(draft, spec)
         return draft.read(tables.HISTORY)
@@ -69,5 +69,5 @@ def publish_change_feed(warehouse: Warehouse, snapshots: DataFrame, spec: TableS
     feed = change_feed(snapshots, spec)
     with warehouse.publishing() as draft:
         draft.clear(tables.CHANGE_FEED, feed.schema.toDDL())
-        draft.replace_days(tables.CHANGE_FEED, feed.hint("rebalance", "file_date"))
+        draft.replace_days(tables.CHANGE_FEED, feed)
         return draft.read(tables.CHANGE_FEED)

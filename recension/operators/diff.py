@@ -1,6 +1,7 @@
 """What sets snapshots apart from a stored history, or from each other. Nothing is applied here."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from recension.functions.compare import all_filled, any_differs, differing_colum
 from recension.functions.text import literal
 from recension.operators.copies import last_copies, timelines
 from recension.operators.history import History
-from recension.plans.groups import Groups
+from recension.plans.groups import Groups, first_per_group
 from recension.spec import TableSpec
 
 
@@ -124,6 +125,12 @@ def change_feed(snapshots: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def snapshot_on(feed: DataFrame, spec: TableSpec, day: date) -> DataFrame:
+    """The deduplicated snapshot in force on a day, from a change feed: each record's last entry up to it."""
+    entries = first_per_group(feed.where(F.col("file_date") <= F.lit(day)), spec.key, F.desc("file_date"))
+    return entries.where("op <> 'delete'").select(*spec.columns)
+
+
 def edits(
     pairs: DataFrame, columns: Sequence[str], *, null_safe: bool, **details: Callable[[str], str]
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from recension.functions.columns import named, struct
 from recension.functions.text import iso_timestamp, literal
 from recension.operators.history import VERSION_ORDER, History
 from recension.operators.paging import Page
+from recension.plans.scratch import checkpoint
 from recension.plans.sizes import broadcast_if_small
 
 
@@ -66,8 +67,8 @@ def feed_page(history: History, request: FeedRequest) -> DataFrame:
         records.selectExpr(*history.key, f"last.{request.order_by} AS sort_value"),
         [direction("sort_value"), *history.key],
     )
-    keys = broadcast_if_small(keys)
-    return column_histories(history.of_keys(keys)).join(keys, history.key)
+    keys = checkpoint(keys)
+    return column_histories(history.of_keys(keys)).join(broadcast_if_small(keys), history.key)
 
 
 def feed_document(page: DataFrame, key: str, request: FeedRequest, total_count: int) -> DataFrame:

@@ -48,7 +48,7 @@ class History:
         rows = self.rows
         for name, value in zip(self.key, key, strict=True):
             rows = rows.where(F.col(name) == F.lit(value))
-        return self.derive(rows)
+        return History(rows, self.spec)
 
     def last_row_id(self) -> int:
         """New versions get row ids above this."""

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recension.functions.columns import named
+
 PAGE_ROWS = 100
 MAX_LIMIT = 1000
 
@@ -30,7 +32,8 @@ class Page:
         page number replaces the offset, and counts pages of `PAGE_ROWS` whatever the limit.
         """
         try:
-            parsed = cls(PAGE_ROWS if limit is None else min(int(limit), MAX_LIMIT), 0 if offset is None else int(offset))
+            capped = PAGE_ROWS if limit is None else min(int(limit), MAX_LIMIT)
+            parsed = cls(capped, 0 if offset is None else int(offset))
         except (TypeError, ValueError):
             parsed = cls()
         with suppress(TypeError, ValueError):
@@ -49,3 +52,17 @@ class Page:
         page = rows.orderBy(*order).offset(self.offset).limit(self.limit)
         position = F.row_number().over(Window.orderBy(*order)).cast("bigint") + self.offset
         return page.select(position.alias("position"), "*")
+
+    def of_records(self, records: DataFrame, key: str) -> DataFrame:
+        """This page of a report with one row per record, and the totals of the whole report beside each row."""
+        return with_totals(self.of(records, [key]), records.agg(*page_totals("count(*)")))
+
+
+def page_totals(rows: str) -> list[Column]:
+    """Given the SQL for a number of rows: `row_count`, and the `page_count` that they fill."""
+    return named(row_count=rows, page_count=f"({rows} + {PAGE_ROWS - 1}) DIV {PAGE_ROWS}")
+
+
+def with_totals(page: DataFrame, totals: DataFrame) -> DataFrame:
+    """Adds the columns of the one row of `totals` to every row of the page."""
+    return page.withColumn("_totals", totals.select(F.struct("*")).scalar()).select(*page.columns, "_totals.*")

@@ -13,9 +13,8 @@ from recension.functions.compare import names_where, varies
 from recension.functions.text import for_display, literal
 from recension.operators.codes import INDEX_CRIME, with_listed_codes
 from recension.operators.history import VERSION_ORDER, History
-from recension.operators.paging import PAGE_ROWS, Page
+from recension.operators.paging import Page, page_totals, with_totals
 from recension.plans import along
-from recension.plans.sizes import broadcast_if_small
 
 # By the publisher's own edit stamp, with unstamped versions last.
 UPDATE_ORDER = ("updated_on IS NULL", "updated_on", *VERSION_ORDER)
@@ -91,15 +90,12 @@ def labelled(rows: DataFrame, history: History, *kept: str) -> DataFrame:
 
 def row_totals(history: History) -> DataFrame:
     """One row with the number of versions of changed reports, and of the pages that they fill."""
-    rows = "coalesce(sum(versions), 0)"
-    return history.changed_keys().agg(*named(row_count=rows, page_count=f"({rows} + {PAGE_ROWS - 1}) DIV {PAGE_ROWS}"))
+    return history.changed_keys().agg(*page_totals("coalesce(sum(versions), 0)"))
 
 
 def versions_page(history: History, page: Page) -> DataFrame:
     """A page of the versions of changed reports, by id and age, with the totals of the whole list."""
     # Only the key column is aggregated. No more than `page.end` reports can reach the page.
     first_keys = history.changed_keys().orderBy(*history.key).limit(page.end)
-    versions = page.of(history.of_keys(broadcast_if_small(first_keys)).rows, [*history.key, *VERSION_ORDER])
-    totals = row_totals(history).select(F.struct("*")).scalar()
-    shown = labelled(versions, history, "position")
-    return shown.withColumn("totals", totals).select(*shown.columns, "totals.*")
+    versions = page.of(history.of_keys(first_keys).rows, [*history.key, *VERSION_ORDER])
+    return with_totals(labelled(versions, history, "position"), row_totals(history))

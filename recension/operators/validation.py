@@ -1,9 +1,8 @@
 """Judging whole files by their parsed lines. One faulty record is enough to refuse a file."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from recension.functions.columns import named, struct
+from recension.functions.columns import named
 from recension.operators.ledger import Status
 from recension.plans import along
 from recension.plans.groups import Groups
@@ -25,19 +24,21 @@ def verdicts(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     The header is the line with the lowest `pos`. Rather than find it first, the one pass counts all lines
     and takes the header's own fault off again.
     """
+    alike = ["filename", "fault.kind", *(spec.key if spec.unique_key else ())]
     counts = {
-        name: f"count_if(_kind = '{kind}') - int(min(IF(_kind = '{kind}', pos, NULL)) <=> min(pos))"
+        name: f"sum(IF(kind = '{kind}', _lines, 0)) - int(min_by(kind, _first) <=> '{kind}')"
         for kind, name in FAULT_COUNTS.items()
     }
+    # Of equally frequent keys this picks the one that comes latest, which is the header's only if it is alone.
+    commonest = "max(struct(_lines, _first))"
+    copies = f"{commonest}._lines - int({commonest}._first = min(_first))"
     files = (
-        parsed.selectExpr("filename", "pos", "fault.kind AS _kind")
+        parsed.groupBy(*alike)
+        .agg(*named(_lines="count(*)", _first="min(pos)"))
         .groupBy("filename")
-        .agg(*named(records="count(*) - 1", _header="min(pos)", **counts))
+        .agg(*named(records="sum(_lines) - 1", _copies=copies, **counts))
     )
-    malformed = f"{' + '.join(counts)} > 0"
-    if spec.unique_key:
-        files = files.join(_most_repeated_key(parsed, spec), "filename", "left")
-        malformed += " OR _repeated.lines - int(_repeated.first = _header) > 1"
+    malformed = f"{' + '.join(counts)} > 0" + (" OR _copies > 1" if spec.unique_key else "")
     status = f"""
         CASE WHEN bad_encoding > 0 THEN '{Status.ENCODING_ERROR}'
              WHEN {malformed} THEN '{Status.FORMAT_ERROR}' ELSE '{Status.SUCCESS}' END"""
@@ -52,9 +53,3 @@ def faulty_lines(parsed: DataFrame) -> DataFrame:
     return numbered.where("_line > 1 AND fault IS NOT NULL").selectExpr(
         "filename", "pos", "_line - 1 AS line_num", "fault.kind AS fault", "fault.column_name", "line_bytes"
     )
-
-
-def _most_repeated_key(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per file, the number of lines and the first line of its most frequent key; the latest of equals."""
-    keys = parsed.groupBy("filename", *spec.key).agg(*named(_key=struct(lines="count(*)", first="min(pos)")))
-    return keys.groupBy("filename").agg(F.max("_key").alias("_repeated"))

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recension.functions.columns import named, struct
-from recension.functions.compare import any_differs
+from recension.functions.compare import all_filled, any_differs
 from recension.functions.text import date_array, literal
-from recension.operators.copies import last_copies, timelines
+from recension.operators.copies import timelines
 from recension.operators.diff import differs_from_stored, stored_state
 from recension.operators.history import History
-from recension.plans.sizes import broadcast_if_small
+from recension.plans.groups import first_per_group
 from recension.spec import VERSION_COLUMNS, Rules, TableSpec
 
 # A plan holds at most one row per day for each record, so this bounds its arrays. Jobs take longer stretches
@@ -72,7 +72,7 @@ def plan_changes(
 
     _opened: the rows that open a version, oldest first.
     _seen, _absent: the days that hold the record, and those that lack it once it is known.
-    _known, _live: whether the stored history has it, and has it current and unmarked.
+    _known, _has_current, _live: whether the stored history has it, has it current, and has it so unmarked.
     """
     if not 0 < len(days) <= MAX_DAYS_PER_PASS:
         raise ValueError(f"one pass takes 1 to {MAX_DAYS_PER_PASS} days")
@@ -102,7 +102,7 @@ def plan_changes(
         aggregate(coalesce(_rows, array()), coalesce(slice(_rows, 1, 0), array()),
                   (opened, next) -> IF({opens}, concat(opened, array(next)), opened))"""
     return records.where(" OR ".join(affected)).select(
-        *history.key, "_seen", "_known", *named(_opened=opened, _absent=absent, _live="_live IS TRUE")
+        *history.key, "_seen", "_known", "_has_current", *named(_opened=opened, _absent=absent, _live="_live IS TRUE")
     )
 
 
@@ -133,7 +133,7 @@ def updated_versions(history: History, changes: DataFrame, rules: Rules) -> Data
         "deleted_flag": f"{still_marked} OR _absent_on IS NOT NULL",
         "deleted_on": deleted_on,
     }
-    return history.groups.join(history.rows, broadcast_if_small(updates), "left").select(*named(**columns))
+    return history.groups.join(history.rows, updates, "left").select(*named(**columns))
 
 
 def opened_versions(changes: DataFrame, spec: TableSpec, rules: Rules) -> DataFrame:
@@ -166,7 +166,8 @@ def day_effects(changes: DataFrame, rules: Rules) -> DataFrame:
         f"transform(_absent, day -> {struct(day='day', kind=literal('absent'))})",
     ]
     if rules.revive:
-        events.append(f"transform(_seen, day -> {struct(day='day', kind=literal('seen'))})")
+        revivals = "IF(_known AND NOT _has_current, array(), _seen)"
+        events.append(f"transform({revivals}, day -> {struct(day='day', kind=literal('seen'))})")
     was_live = "coalesce(get(events, i - 1).kind <> 'absent', _live)"
     return (
         changes.selectExpr("_live", f"sort_array(concat({', '.join(events)})) AS events")
@@ -188,21 +189,21 @@ def _incoming(snapshots: DataFrame, spec: TableSpec, several_days: bool) -> Data
     """Per record, the days on which it is `_seen` and the `_rows` that might open a version, in order."""
     row = f"struct(file_date, row_id, {', '.join(spec.values)})"
     if not several_days:
-        return last_copies(snapshots, spec).select(*spec.key, *named(_seen="array(file_date)", _rows=f"array({row})"))
+        # Deduplicating by the key alone lets the join with the history reuse this shuffle.
+        last_lines = first_per_group(snapshots.where(all_filled(spec.key)), spec.key, F.desc("line_num"))
+        return last_lines.select(*spec.key, *named(_seen="array(file_date)", _rows=f"array({row})"))
 
     # Under any rules, a row whose tracked columns repeat those of the row before opens nothing.
     by_day = Window.partitionBy(*spec.key).orderBy("file_date")
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tracked = F.struct(*spec.tracked)
+    repeats = (F.lag(tracked).over(by_day) == tracked).alias("_repeats")
     return (
         timelines(snapshots, spec)
-        .withColumn("_repeats", F.lag(tracked).over(by_day) == tracked)
+        .select("*", repeats, F.collect_list("file_date").over(all_days).alias("_seen"))
+        .where("_repeats IS NOT TRUE")
         .groupBy(*spec.key)
-        .agg(
-            *named(
-                _seen="sort_array(collect_list(file_date))",
-                _rows=f"sort_array(collect_list(IF(_repeats, NULL, {row})))",
-            )
-        )
+        .agg(*named(_seen="any_value(_seen)", _rows=f"sort_array(collect_list({row}))"))
     )
 
 

@@ -41,9 +41,14 @@ class Groups:
         return rows.repartition(*self.keys) if self._hot is None else rows
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join on the key. Hot rows are salted and their partners repeated."""
+        """An inner, left, semi or anti join on the key.
+
+        A small `other` is broadcast. Otherwise the rows of hot groups are salted and their partners repeated.
+        """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join cannot be salted")
+        if is_small(other):
+            return rows.join(F.broadcast(other), self.keys, how)
         if self._hot is None:
             return rows.join(other, self.keys, how)
         # The input partition is a salt that a retried task repeats and that also spreads identical rows.
@@ -66,7 +71,7 @@ class Groups:
             return rows.withColumns({name: column.within(whole) for name, column in columns.items()})
 
         place = F.struct(*(term.alias(f"term_{i}") for i, term in enumerate(terms)))
-        cuts = min(self._hot.agg(F.sum("_slices")).first()[0], _MAX_SLICES)
+        cuts = min(self._hot.agg(F.sum("_slices")).first()[0] or 0, _MAX_SLICES)
         with_cuts = self._attach(rows, self._draw_cuts(rows, place, cuts))
         carries = self._carries(_sliced(with_cuts.where("_cuts IS NOT NULL"), place, cuts), place, columns)
         one_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*terms)
@@ -86,7 +91,7 @@ class Groups:
             return None
         threshold = int(self._rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
         sampled = min(_SAMPLED_ROWS, threshold)
-        hot = checkpoint(
+        hot = (
             self._rows.select(self._key)
             .sample(sampled / threshold, seed=0)
             .groupBy("_key")
@@ -96,7 +101,7 @@ class Groups:
             .limit(_MAX_HOT_GROUPS)
             .selectExpr("_key", f"least(ceil(count / {_SAMPLED_ROWS_PER_SLICE}), {_MAX_SLICES}) AS _slices")
         )
-        return None if hot.isEmpty() else hot
+        return None if hot.isEmpty() else checkpoint(hot)
 
     @property
     def _key(self) -> Column:

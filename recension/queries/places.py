@@ -28,6 +28,15 @@ def master_index_expire(spark: SparkSession, data_dir: str) -> DataFrame:
         return draft.read(tables.MASTER_INDEX)
 
 
+def indexed_dated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index after the whole day-grained load of the first staged day, published with its history."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.new_warehouse("report_history", "master_index")
+    if days := staged_days(data.snapshots()):
+        indexing.indexed_load(warehouse, data.snapshots(), days[0])
+    return warehouse.read(tables.MASTER_INDEX)
+
+
 def master_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the index and the history it points to disagree."""
     data = Dataset(spark, data_dir)

@@ -27,6 +27,8 @@ WITH replaced AS (
 SELECT m.* REPLACE (coalesce(last_day, end_date) AS end_date, current_flag AND last_day IS NULL AS current_flag)
 FROM master_index m LEFT JOIN replaced USING (dataset_row_id, dataset_name)"""
 
+INDEXED_DATED_LOAD = f"FROM ({MASTER_INDEX_EXPIRE}) UNION ALL SELECT * EXCLUDE (id) FROM ({MASTER_INDEX_APPEND})"
+
 MASTER_INDEX_AUDIT = f"""
 WITH named AS (
     SELECT dataset_row_id AS row_id, count(*) AS entries, list(current_flag) AS flags

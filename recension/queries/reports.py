@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from recension.jobs import exports
 from recension.operators import ledger, reports
-from recension.operators.feed import FeedRequest, column_histories
+from recension.operators.feed import FeedRequest, column_histories, json_arrays
 from recension.operators.paging import Page
 from recension.queries.dataset import Dataset
 
+_FIRST_PAGE = Page()
 _RECENTLY_UPDATED = FeedRequest(order_by="updated_on", sort_order="desc")
 
 
@@ -67,6 +68,23 @@ def changed_versions_page(
     return reports.versions_page(Dataset(spark, data_dir).history(), Page.parse(limit, offset, page))
 
 
+def change_list_page(spark: SparkSession, data_dir: str, page: Page = _FIRST_PAGE) -> DataFrame:
+    """One page of the change list. It pages reports, so none is split across pages."""
+    return page.of_records(report_change_list(spark, data_dir), "id")
+
+
+def deleted_records_page(spark: SparkSession, data_dir: str, page: Page = _FIRST_PAGE) -> DataFrame:
+    """One page of the changed reports that vanished, each with its versions as a JSON array."""
+    data = Dataset(spark, data_dir)
+    return page.of_records(json_arrays(reports.deleted_records(data.history().changed(), data.codes()), "id"), "id")
+
+
+def reclassified_page(spark: SparkSession, data_dir: str, page: Page = _FIRST_PAGE) -> DataFrame:
+    """One page of the reports that crossed the index boundary, each with its versions as a JSON array."""
+    data = Dataset(spark, data_dir)
+    return page.of_records(json_arrays(reports.reclassified(data.history().changed(), data.codes()), "id"), "id")
+
+
 def record_lookup(spark: SparkSession, data_dir: str, report_id: int | None = None) -> DataFrame:
     """All versions of one report in the publisher's update order; by default, of the most revised one."""
     history = Dataset(spark, data_dir).history()

@@ -61,6 +61,28 @@ SELECT row_number() OVER (ORDER BY id, start_date) AS position, {_LABELLED}, cou
        CAST(ceil(row_count / 100) AS BIGINT) AS page_count
 FROM {CHANGED_RECORDS} QUALIFY position BETWEEN 101 AND 200"""
 
+
+def _first_page(records: str) -> str:
+    return f"""
+    SELECT row_number() OVER (ORDER BY id) AS position, *, count(*) OVER () AS row_count,
+           CAST(ceil(row_count / 100) AS BIGINT) AS page_count
+    FROM ({records}) QUALIFY position <= 100"""
+
+
+def _as_json_arrays(report: str, *times: str) -> str:
+    plain = each("'{c}', {c}", ["id", "iucr", "description", "fbi_code", "index_code"])
+    spelled = each("'{c}', replace(strftime({c}, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '')", times)
+    return f"""
+    SELECT id, '[' || string_agg(json_object({plain}, {spelled}), ',' ORDER BY position) || ']' AS versions_json
+    FROM ({report}) GROUP BY id"""
+
+
+CHANGE_LIST_PAGE = _first_page(REPORT_CHANGE_LIST)
+
+DELETED_RECORDS_PAGE = _first_page(_as_json_arrays(REPORT_DELETED_RECORDS, "orig_date", "deleted_on"))
+
+RECLASSIFIED_PAGE = _first_page(_as_json_arrays(REPORT_RECLASSIFIED, "updated_on"))
+
 RECORD_LOOKUP = """
 SELECT CAST(row_number() OVER (ORDER BY updated_on NULLS LAST, start_date) AS INTEGER) AS position, *
 FROM report_history WHERE id = (SELECT id FROM report_history GROUP BY id ORDER BY count(*) DESC, id LIMIT 1)"""

@@ -1,11 +1,14 @@
 """Staged snapshots: their repeated keys, what a load would make of them, and how they change day by day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recension.analysis import snapshots as analysis
 from recension.crime import REPORTS
 from recension.jobs import replaying
 from recension.operators import copies, diff
+from recension.operators.history import History
 from recension.queries.dataset import Dataset
 
 
@@ -36,6 +39,12 @@ def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff.changed_rows(data.snapshots(), data.history())
 
 
+def all_column_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rows that would open a new version if every column were tracked."""
+    data = Dataset(spark, data_dir)
+    return diff.changed_rows(data.snapshots(), History(data.read("report_history"), REPORTS.tracking_everything()))
+
+
 def missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known reports that each day lacks."""
     data = Dataset(spark, data_dir)
@@ -48,6 +57,11 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaying.publish_change_feed(data.new_warehouse(), data.snapshots(), REPORTS)
 
 
+def snapshot_from_feed(spark: SparkSession, data_dir: str, day: date = date.max) -> DataFrame:
+    """A day's snapshot, by default the last, restored from the stored change feed alone."""
+    return diff.snapshot_on(snapshot_change_feed(spark, data_dir), REPORTS, day)
+
+
 def location_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that were moved after publication, and how far."""
     return analysis.location_corrections(Dataset(spark, data_dir).snapshots())

@@ -1,5 +1,7 @@
 """The results of `snapshots`, stated in DuckDB SQL."""
 
+from collections.abc import Sequence
+
 from recension.crime import REPORTS
 from recension.queries.shared_sql import (
     APPEARANCES,
@@ -16,6 +18,14 @@ from recension.queries.shared_sql import (
 
 _DIFFERS = "IS DISTINCT FROM"
 
+
+def _changed_rows(columns: Sequence[str]) -> str:
+    return f"""
+    SELECT b.*, concat_ws(',', {each("IF(bool_or(a.{c} <> b.{c}), '{c}', NULL)", columns)}) AS changed_columns
+    FROM report_history a JOIN {LAST_COPIES} b ON a.id = b.id
+    WHERE a.current_flag AND {edited(columns)} GROUP BY ALL"""
+
+
 DUPLICATE_RANK = """
 SELECT *, CAST(row_number() OVER (PARTITION BY file_date, id ORDER BY line_num DESC) AS INTEGER) AS dup_ver
 FROM report_snapshots WHERE id IS NOT NULL"""
@@ -30,10 +40,9 @@ FROM report_snapshots GROUP BY file_date, id HAVING id IS NULL OR count(*) > 1""
 
 NEW_RECORDS = f"SELECT * FROM {LAST_COPIES} WHERE id NOT IN (SELECT id FROM report_history)"
 
-CHANGED_ROWS = f"""
-SELECT b.*, concat_ws(',', {each("IF(bool_or(a.{c} <> b.{c}), '{c}', NULL)", REPORTS.tracked)}) AS changed_columns
-FROM report_history a JOIN {LAST_COPIES} b ON a.id = b.id
-WHERE a.current_flag AND {edited(REPORTS.tracked)} GROUP BY ALL"""
+CHANGED_ROWS = _changed_rows(REPORTS.tracked)
+
+ALL_COLUMN_CHANGED_ROWS = _changed_rows(REPORTS.values)
 
 MISSING_RECORDS = f"""
 SELECT file_date, id, count(*) AS versions, count(*) FILTER (deleted_flag) AS flagged_versions,
@@ -51,6 +60,9 @@ FROM (SELECT s.*, d.file_date AS day_after FROM {LAST_COPIES} s JOIN {STAGED_DAY
 FULL JOIN {LAST_COPIES} b ON b.id = a.id AND b.file_date = a.day_after
 WHERE {edited(REPORTS.columns, _DIFFERS)}"""
 
+SNAPSHOT_FROM_FEED = f"""
+SELECT {COLUMNS} FROM {LAST_COPIES} WHERE file_date = (SELECT max(file_date) FROM report_snapshots)"""
+
 LOCATION_CORRECTIONS = f"""
 SELECT b.id, b.file_date, a.file_date AS previous_date, a.block AS old_block, b.block AS new_block,
        IF({usable("a")} AND {usable("b")}, {METRES}, NULL) AS metres, {edited(["district"])} AS district_changed

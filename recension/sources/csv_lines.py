@@ -16,7 +16,12 @@ from recension.spec import Field, TableSpec
 LINES_SCHEMA = "filename string, pos bigint, line_bytes binary"
 
 # No line holds a line feed, so with this null marker only an unquoted empty field reads as null.
-_CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "nullValue": "\n"}
+_CSV_OPTIONS = {"escape": '"', "nullValue": "\n"}
+
+# The parser swallows NUL, U+FFFF and a leading byte order mark. The first two travel through it as a line
+# feed and a digit, and an empty field in front shields the third.
+_SHIELDED = r"',' || replace(replace({}, '\u0000', '\n0'), '\uffff', '\n1')"
+_UNSHIELDED = r"replace(replace({}, '\n0', '\u0000'), '\n1', '\uffff')"
 
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
@@ -39,9 +44,9 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     `fault` is null for a sound record. Otherwise its `kind` is the first that applies of 'encoding',
     'shape', 'value', 'length' and 'null id', and its `column_name` is the leftmost column at fault.
     """
-    all_text = ", ".join(f"{name} string" for name in spec.columns)
+    all_text = ", ".join(f"{name} string" for name in ["_lead", *spec.columns])
     checked = lines.selectExpr("*", f"{_well_spelled_fields(spec)} AS _well_spelled")
-    well_shaped = F.expr(f"IF(_well_spelled IS NULL, NULL, {_LINE})")
+    well_shaped = F.expr(f"IF(_well_spelled IS NULL, NULL, {_SHIELDED.format(_LINE)})")
     split = checked.withColumn("_text", F.from_csv(well_shaped, all_text, _CSV_OPTIONS))
     typed = split.selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in spec.fields))
     return typed.selectExpr(*lines.columns, *spec.columns, f"{_fault(spec)} AS fault")
@@ -73,6 +78,8 @@ def _well_spelled_fields(spec: TableSpec) -> str:
 def _typed(field: Field) -> str:
     """The value of a well-spelled field; null if it is out of range or no real time."""
     text = f"_text.{field.name}"
+    if field.type == "string":
+        return _UNSHIELDED.format(text)
     if field.type == "timestamp_ntz":
         text = f"IF(endswith({text}, 'M'), {_clock_to_iso(text)}, {text})"
     return f"try_cast({text} AS {field.type})"
@@ -99,12 +106,10 @@ def _fault(spec: TableSpec) -> str:
         *(("length", field.name, f"length({field.name}) > {field.limit}") for field in limited),
         *(("null id", name, f"{name} IS NULL") for name in spec.key),
     ]
-    faults = ", ".join(
-        f"named_struct('kind', '{kind}', 'column_name', {literal(column) if column else 'NULL'})"
-        for kind, column, _ in checks
-    )
+    faults = ", ".join(f"struct('{kind}', {literal(column) if column else 'NULL'})" for kind, column, _ in checks)
     first_failed = " ".join(f"WHEN {failed} THEN {i}" for i, (_, _, failed) in enumerate(checks))
-    return f"get(array({faults}), CASE {first_failed} END)"
+    constants = f"CAST(array({faults}) AS ARRAY<STRUCT<kind: STRING, column_name: STRING>>)"
+    return f"get({constants}, CASE {first_failed} END)"
 
 
 def _out_of_range(field: Field) -> str:

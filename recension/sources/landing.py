@@ -7,12 +7,11 @@ its consecutive pieces. Pieces follow each other by name, shorter names first, a
 from collections.abc import Sequence
 from itertools import groupby
 from operator import attrgetter
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recension.functions.text import literal
+from recension.functions.text import literal, matches
 from recension.plans.scratch import Scratch
 from recension.plans.sizes import broadcast_if_small, empty_frame, local_frame
 from recension.sources.csv_lines import LINES_SCHEMA, format_line, parse_lines
@@ -54,13 +53,17 @@ def read_lines(spark: SparkSession, folder: str, names: Sequence[str], scratch:
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Writes an archive table of raw lines back into a landing folder, each file as a folder of pieces."""
+    """Writes an archive table of raw lines back into a landing folder, each file as a folder of pieces.
+
+    Names come from the data, so only plain ones are restored: none may lead out of the folder.
+    """
     target = Location(lines.sparkSession, folder)
     unpacking = target.hidden_child()
     # A carriage return that belongs to the line gets a second one, which readers take for the line end.
     text = r"CAST(line_bytes AS STRING) || IF(endswith(line_bytes, x'0D'), '\r', '')"
     (
-        lines.repartitionByRange("filename", "pos")
+        lines.where(matches("filename", r"\w[\w.-]*"))
+        .repartitionByRange("filename", "pos")
         .sortWithinPartitions("filename", "pos")
         .selectExpr("filename", f"{text} AS value")
         .write.partitionBy("filename")
@@ -68,7 +71,7 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     )
     for name in unpacking.names():
         if name.startswith("filename="):
-            (unpacking / name).move_to(target / unquote(name.removeprefix("filename=")))
+            (unpacking / name).move_to(target / name.removeprefix("filename="))
     unpacking.remove()
 
 

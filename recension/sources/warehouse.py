@@ -156,7 +156,7 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Folders of superseded editions and of stopped jobs. Those of a running job are not listed."""
         edition = self.latest()
-        used = {folder for table in edition for folder in edition.folders(table)}
+        used = {folder.partition("/_day=")[0] for table in edition for folder in edition.folders(table)}
         written = [
             str(self.root / table / name)
             for table in edition

@@ -28,11 +28,12 @@ def watch_landing(
     names = listing.select(F.regexp_extract("path", f"/({loader.spec.filename_pattern})(/[^/]+)?$", 1).alias("name"))
 
     def load(batch: DataFrame, _: int) -> None:
+        # The source orders files by modification time, so a batch also takes the landed files dated before its own.
+        newest = batch.agg(F.max("name")).first()[0] or ""
         # A file can come up again: in a repeated batch, or when its pieces are spread over several. The
         # ledger holds back those up to the last load, and a note the later ones that failed.
         failed = loader.warehouse.latest().notes.get(_FAILED_FILES, [])
-        landed = {row.name for row in batch.distinct().collect()}
-        for prepared in loader.prepare(sorted(landed.difference(failed))):
+        for prepared in loader.prepare([name for name in loader.landed() if name <= newest and name not in failed]):
             loaded = prepared.attempts[-1].status is Status.SUCCESS
             failed = [] if loaded else failed + [attempt.filename for attempt in prepared.attempts]
             prepared.draft.notes[_FAILED_FILES] = failed
