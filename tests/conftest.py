@@ -8,6 +8,7 @@ from recension.plans.groups import GROUP_ROWS_SETTING
 from recension.plans.sizes import SMALL_BYTES_SETTING
 from recension.sources.warehouse import Warehouse
 from tests.helpers import settings
+from tests.landed_files import Landing
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -20,6 +21,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
+        # With tiny inputs the time goes into compiling and describing plans, so both are kept short.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # A zone with daylight saving shows up any step that is not free of the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -44,6 +49,11 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def landing(tmp_path) -> Landing:
+    return Landing(tmp_path / "landing")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Makes small data take the paths of large data: nothing counts as small, and four rows make a hot group."""

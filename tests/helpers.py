@@ -2,15 +2,18 @@
 
 import importlib
 import inspect
+import io
 import math
 import pkgutil
 from collections.abc import Callable, Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from recension import queries
 from recension.queries.dataset import SCHEMAS
@@ -47,6 +50,22 @@ def settings(spark: SparkSession, values: dict):
                 spark.conf.set(key, value)
 
 
+def frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """Rows as a frame. Columns that a row leaves out are null."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
+
+
+def dicts_of(result: DataFrame) -> list[dict]:
+    return result.toArrow().to_pylist()
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def run_sql(sql: str, folder: Path) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -21,7 +21,7 @@ HOT_ID = 3_000_000_007
 _IDS = [-(2**63), -5, 0, 2**63 - 1, *range(1, 60)]
 _DAYS = [date(2025, 1, day) for day in (1, 2, 3, 5, 6, 9)]
 
-_TEXTS = ["A", "a", "A ", " A", "", "NULL", 'say "hi"', '"', '""', "a,b", "back\\", "\\\"", "é", "é", "😀", "#"]
+_TEXTS = ["A", "a", "A ", " A", "", "NULL", 'say "hi"', '"', '""', "a,b", "back\\", "\\\"", "é", "e\u0301", "😀", "#"]
 # The second time is skipped by daylight saving in the test session's zone, and the third occurs twice.
 _TIMES = [
     datetime(2023, 12, 31, 23, 59, 59),

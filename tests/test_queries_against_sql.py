@@ -5,6 +5,26 @@ import pytest
 from tests.helpers import QUERIES, SQL, assert_matches_sql
 from tests.odd_tables import odd_tables, write_tables
 
+# One query for each way in which the library salts a join or slices a window.
+WITH_HOT_GROUP_PATHS = (
+    "replay_snapshots",
+    "duplicate_rank",
+    "key_integrity_audit",
+    "new_records",
+    "snapshot_change_feed",
+    "malformed_line_quarantine",
+    "history_repair",
+    "deleted_versions",
+    "report_reclassified",
+    "changed_versions_page",
+    "reverted_edits",
+    "index_count_restatement",
+    "reissued_records",
+    "linked_report_groups",
+    "master_index_expire",
+    "master_index_nearby",
+)
+
 
 @pytest.fixture(scope="module")
 def other_odd_data(spark, tmp_path_factory):
@@ -26,7 +46,7 @@ def test_odd_tables(spark, odd_data, name):
     assert assert_matches_sql(spark, name, odd_data) > 0
 
 
-@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize("name", WITH_HOT_GROUP_PATHS)
 def test_hot_groups_and_no_broadcasts(spark, other_odd_data, as_if_large, name):
     assert assert_matches_sql(spark, name, other_odd_data) > 0
 
