@@ -16,6 +16,7 @@ def struct(**expressions: str) -> str:
     return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in expressions.items())})"
 
 
-def replacing(columns: Iterable[str], **expressions: str) -> list[Column]:
+def replacing(columns: Iterable[str], **expressions: str) -> list[Column | str]:
     """The columns in their order, some of them replaced. Every expression sees the original values."""
-    return named(**{name: expressions.get(name, name) for name in columns})
+    replacements = dict(zip(expressions, named(**expressions), strict=True))
+    return [replacements.get(name, name) for name in columns]

@@ -12,7 +12,7 @@ from datetime import date
 from recension import tables
 from recension.crime import CODES, REPORTS
 from recension.jobs.code_list import refresh_codes
-from recension.jobs.merging import build_history, merge_days, refresh_changed_records
+from recension.jobs.merging import build_history, merge_days
 from recension.jobs.staging import StagedFiles, as_day, log, stage_files
 from recension.operators.ledger import Attempt, Status, last_loaded
 from recension.plans.scratch import Scratch
@@ -86,7 +86,6 @@ class Loader:
         with Scratch(draft.spark) as scratch:
             staged = stage_files(draft.spark, self.folder, self.landed(), self.spec, scratch)
             loaded = build_history(draft, staged.snapshots, staged.sound_days, self.spec, self.rules)
-        refresh_changed_records(draft, self.spec)
         draft.clear(tables.LEDGER, tables.LEDGER_SCHEMA)
         attempts = sorted(loaded + staged.failures, key=lambda attempt: attempt.file_date)
         return PreparedLoad(draft, attempts).publish()
@@ -100,8 +99,6 @@ class Loader:
     def _merge(self, draft: Draft, staged: StagedFiles, verdict: Attempt) -> Attempt:
         try:
             [result] = merge_days(draft, staged.snapshots, [as_day(verdict)], self.spec, self.rules)
-            if result.accepted:
-                refresh_changed_records(draft, self.spec)
         except Exception:
             with self.warehouse.publishing() as clean_draft:
                 log(clean_draft, [replace(verdict, status=Status.DATABASE_ERROR)])

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from recension import tables
 from recension.functions.columns import named
+from recension.operators import versioning
 from recension.operators.history import History
 from recension.operators.ledger import Attempt, Status
-from recension.operators.versioning import MAX_DAYS_PER_PASS, Day, apply_changes, day_effects, plan_changes
+from recension.operators.versioning import MAX_DAYS_PER_PASS, REVISED, Day
 from recension.plans.scratch import Scratch
-from recension.plans.sizes import empty_frame, is_small
 from recension.sources.warehouse import Draft, Edition
 from recension.spec import Rules, TableSpec
 
@@ -64,40 +64,45 @@ def read_history(edition: Edition, spec: TableSpec, table: str = tables.HISTORY)
 def merge_days(
     draft: Draft, snapshots: DataFrame, days: Sequence[Day], spec: TableSpec, rules: Rules
 ) -> list[DayResult]:
-    """Merges the days, in order, into the draft's history. Days that the rules refuse change nothing."""
+    """Merges the days, in order, into the draft's history. Days that the rules refuse change nothing.
+
+    If the draft has a table of changed records, that is refreshed too.
+    """
     if not days:
         return []
-    results = []
-    stored = history = read_history(draft, spec)
+    history = read_history(draft, spec)
     before = totals = _Totals.of(history, rules)
+    merged, results = None, []
     with Scratch(draft.spark) as scratch:
-        merged = None
         for some_days in batched(days, MAX_DAYS_PER_PASS):
             if merged is not None:
-                history = history.derive(scratch.keep(merged))
-                merged, totals = history.rows, _Totals.of(history, rules)
+                merged = scratch.keep(merged)
+                history = history.derive(merged.drop(REVISED))
+                totals = _Totals.of(history, rules)
             changes, of_pass = _plan_acceptable(history, totals, snapshots, some_days, rules, scratch)
             results += of_pass
             if changes is not None:
-                merged = apply_changes(history, changes, rules)
+                updates = scratch.measured(versioning.updates_to_stored(changes, spec, rules))
+                opened = versioning.opened_versions(changes, spec, rules)
+                merged = versioning.updated_versions(history, updates, rules).unionByName(opened)
         if merged is not None:
-            written = stored.derive(draft.replace(tables.HISTORY, merged))
-            check_new_versions(written, before.last_row_id, days[0].date)
+            _store(draft, merged, spec, before.last_row_id, days[0].date)
     return results
 
 
 def build_history(
     draft: Draft, snapshots: DataFrame, days: Sequence[Day], spec: TableSpec, rules: Rules
 ) -> list[Attempt]:
-    """Replaces the draft's history with one that is built from the days alone."""
+    """Like `merge_days`, but onto an empty history in place of the draft's."""
     draft.clear(tables.HISTORY, spec.history_schema)
+    if tables.CHANGED_RECORDS in draft:
+        draft.clear(tables.CHANGED_RECORDS, spec.history_schema)
     # With nothing stored, the first days need no work table: their plan is the history. A guard has to see
     # each day's effect before it is applied, so then all days take the ordinary way.
     first_days = days[:MAX_DAYS_PER_PASS] if rules.max_deleted_fraction is None else []
     if first_days:
-        nothing = History(empty_frame(draft.spark, spec.history_schema), spec)
-        versions = apply_changes(nothing, plan_changes(nothing, snapshots, first_days, 0, rules), rules)
-        check_new_versions(History(draft.replace(tables.HISTORY, versions), spec), 0, days[0].date)
+        changes = versioning.plan_changes(read_history(draft, spec), snapshots, first_days, 0, rules)
+        _store(draft, versioning.opened_versions(changes, spec, rules), spec, 0, days[0].date)
     attempts = [Attempt(spec.filename(day.date), day.date, Status.SUCCESS, day.records) for day in first_days]
     later = merge_days(draft, snapshots, days[len(first_days) :], spec, rules)
     return attempts + [result.as_attempt(spec) for result in later]
@@ -107,21 +112,25 @@ def refresh_changed_records(draft: Draft, spec: TableSpec) -> DataFrame:
     """Stores all versions of the records that have several, as the table that the reports read."""
     history = read_history(draft, spec)
     with Scratch(draft.spark) as scratch:
-        keys = history.changed_keys().select(*history.key)
-        if not is_small(keys):
-            # Few records ever change. Once written their size is known, which may spare the history a shuffle.
-            keys = scratch.keep(keys)
+        keys = scratch.measured(history.changed_keys().select(*history.key))
         return draft.replace(tables.CHANGED_RECORDS, history.of_keys(keys).rows)
 
 
-def check_new_versions(history: History, last_row_id: int, first_day: date) -> None:
+def _store(draft: Draft, merged: DataFrame, spec: TableSpec, last_row_id: int, first_day: date) -> None:
+    written = draft.replace(tables.HISTORY, merged)
+    _check_new_versions(written, spec, last_row_id, first_day)
+    if tables.CHANGED_RECORDS in draft:
+        draft.replace(tables.CHANGED_RECORDS, written.where(REVISED).drop(REVISED))
+
+
+def _check_new_versions(versions: DataFrame, spec: TableSpec, last_row_id: int, first_day: date) -> None:
     """Raises if a version above `last_row_id` shares its row id, or its key and start, with any other.
 
     Only versions from the first loaded day on can be involved, so the rest is not even shuffled.
     """
-    version = [*history.key, "start_date"]
+    version = [*spec.key, "start_date"]
     clashes = (
-        history.rows.where(f"start_date >= TIMESTAMP_NTZ '{first_day}'")
+        versions.where(f"start_date >= TIMESTAMP_NTZ '{first_day}'")
         .selectExpr("row_id", *version, f"row_id > {last_row_id}L AS is_new")
         .groupingSets([["row_id"], version], "row_id", *version)
         .agg(*named(clash="count(*) > 1 AND bool_or(is_new)"))
@@ -160,7 +169,7 @@ def _plan_acceptable(
     """
     days, refused = list(days), []
     while days:
-        changes = scratch.keep(plan_changes(history, snapshots, days, totals.last_row_id, rules))
+        changes = scratch.keep(versioning.plan_changes(history, snapshots, days, totals.last_row_id, rules))
         results = _results_until_refusal(changes, totals, days, rules)
         if results[-1].accepted:
             return changes, sorted(results + refused, key=lambda result: result.day)
@@ -170,7 +179,7 @@ def _plan_acceptable(
 
 
 def _results_until_refusal(changes: DataFrame, totals: _Totals, days: Sequence[Day], rules: Rules) -> list[DayResult]:
-    effects = {file_date: counts for file_date, *counts in day_effects(changes, rules).collect()}
+    effects = {file_date: counts for file_date, *counts in versioning.day_effects(changes, rules).collect()}
     rows, live, results = totals.rows, totals.live_ids, []
     for day in days:
         new, changed, absent, newly_absent, newly_live = effects.get(day.date, [0] * 5)

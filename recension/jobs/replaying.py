@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recension import tables
-from recension.jobs.merging import DayResult, build_history, merge_days, read_history, refresh_changed_records
+from recension.jobs.merging import DayResult, build_history, merge_days, read_history
 from recension.jobs.staging import log
 from recension.operators.diff import change_feed
 from recension.operators.repair import corrections
@@ -29,9 +29,9 @@ def replay(
     draft = warehouse.draft()
     newest = read_history(draft, spec).rows.agg(F.expr("date(max(start_date))")).first()[0]
     days = [day for day in staged_days(snapshots) if newest is None or day.date > newest][:max_days]
+    draft.create(tables.CHANGED_RECORDS, spec.history_schema)
     results = merge_days(draft, snapshots, days, spec, rules)
     if results:
-        refresh_changed_records(draft, spec)
         log(draft, [result.as_attempt(spec) for result in results])
         draft.publish()
     return results
@@ -47,8 +47,6 @@ def build(
     """Publishes a history built from nothing but the staged days, or the given ones, and returns it."""
     with warehouse.publishing() as draft:
         log(draft, build_history(draft, snapshots, staged_days(snapshots) if days is None else days, spec, rules))
-        if tables.CHANGED_RECORDS in draft:
-            refresh_changed_records(draft, spec)
         return draft.read(tables.HISTORY)
 
 

@@ -21,7 +21,7 @@ def stored_state(history: History, null_safe: bool = False) -> DataFrame:
     A damaged record may have many current versions. A value differs from some of them exactly if it differs
     from the least or the greatest, which the structs `_least` and `_greatest` hold for each tracked column.
     `_has_current` says whether there is a current version, `_live` whether one is not marked as deleted,
-    and `_marked` whether any version carries a deletion mark.
+    and `_marked` whether any of its `_versions` carries a deletion mark.
     """
     least, greatest = {}, {}
     for name in history.spec.tracked:
@@ -36,6 +36,7 @@ def stored_state(history: History, null_safe: bool = False) -> DataFrame:
             _has_current="bool_or(current_flag)",
             _live="bool_or(current_flag AND NOT deleted_flag)",
             _marked="bool_or(deleted_flag OR deleted_on IS NOT NULL)",
+            _versions="count(*)",
         )
     )
 
@@ -55,12 +56,13 @@ def new_records(snapshots: DataFrame, history: History) -> DataFrame:
 
 def changed_rows(snapshots: DataFrame, history: History, null_safe: bool = False) -> DataFrame:
     """Each day's rows that would open a new version, with the tracked `changed_columns` that cause it."""
-    changed = names_where({name: differs_from_stored([name], "", null_safe) for name in history.spec.tracked})
+    names = names_where({name: differs_from_stored([name], "", null_safe) for name in history.spec.tracked})
+    changed = f"array_join({names}, ',')"
     return (
         timelines(snapshots, history.spec)
         .join(stored_state(history.derive(history.current()), null_safe), history.key)
-        .where(differs_from_stored(history.spec.tracked, "", null_safe))
-        .selectExpr(*snapshots.columns, f"array_join({changed}, ',') AS changed_columns")
+        # Exploding drops the unchanged rows. A filter would be pushed down and compare all columns twice.
+        .selectExpr(*snapshots.columns, f"explode(array_remove(array({changed}), '')) AS changed_columns")
     )
 
 

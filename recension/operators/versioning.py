@@ -1,8 +1,8 @@
 """Merging snapshots into a Type 2 history with soft deletes.
 
-A merge has two steps. `plan_changes` compares any number of days with the stored history in one shuffle of
-each and yields one row per affected record, usually a small share of all. `apply_changes` then rewrites
-the history from that plan. The result equals loading the days one by one.
+`plan_changes` compares many days at once with the stored history, in one shuffle of each, and yields one row
+per affected record, usually a small share of all. The new history is then the `updated_versions` and the
+`opened_versions` of that plan. It equals the result of loading the days one by one.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recension.functions.columns import named, struct
+from recension.functions.columns import named, replacing, struct
 from recension.functions.compare import all_filled, any_differs
 from recension.functions.text import date_array, literal
 from recension.operators.copies import timelines
@@ -25,6 +25,10 @@ from recension.spec import VERSION_COLUMNS, Rules, TableSpec
 # in several passes.
 MAX_DAYS_PER_PASS = 32
 
+# An extra column on merged versions: whether their record has several. It picks out the changed records
+# without another shuffle of the history.
+REVISED = "_revised"
+
 _MAX_ROW_ID = 2**63 - 1
 
 
@@ -68,10 +72,11 @@ def first_versions(records: DataFrame, spec: TableSpec) -> DataFrame:
 def plan_changes(
     history: History, snapshots: DataFrame, days: Sequence[Day], last_row_id: int, rules: Rules
 ) -> DataFrame:
-    """What loading the days does to each record that it may affect. Besides the key, the columns are:
+    """What loading the days does to each record that it may affect or that has several versions already.
 
     _opened: the rows that open a version, oldest first.
     _seen, _absent: the days that hold the record, and those that lack it once it is known.
+    _revised: whether it has several versions afterwards.
     _known, _has_current, _live: whether the stored history has it, has it current, and has it so unmarked.
     """
     if not 0 < len(days) <= MAX_DAYS_PER_PASS:
@@ -83,7 +88,8 @@ def plan_changes(
     )
 
     # Most records are untouched. They leave here, before the slower functions over arrays.
-    affected = ["NOT _known", "size(_rows) > 1", differs_from_stored(spec.tracked, "_rows[0].", rules.null_safe)]
+    first_differs = differs_from_stored(spec.tracked, "_rows[0].", rules.null_safe)
+    affected = ["NOT _known", "_versions > 1", "size(_rows) > 1", first_differs]
     absent = date_array([])
     if rules.flag_absent:
         affected.append(f"size(_seen) < {len(days)}")
@@ -101,57 +107,66 @@ def plan_changes(
     opened = f"""
         aggregate(coalesce(_rows, array()), coalesce(slice(_rows, 1, 0), array()),
                   (opened, next) -> IF({opens}, concat(opened, array(next)), opened))"""
-    return records.where(" OR ".join(affected)).select(
-        *history.key, "_seen", "_known", "_has_current", *named(_opened=opened, _absent=absent, _live="_live IS TRUE")
+    return (
+        records.where(" OR ".join(affected))
+        .withColumn("_opened", F.expr(opened))
+        .select(
+            *history.key,
+            "_opened",
+            "_seen",
+            "_known",
+            "_has_current",
+            *named(_absent=absent, _live="_live IS TRUE", _revised="zeroifnull(_versions) + size(_opened) > 1"),
+        )
     )
 
 
-def apply_changes(history: History, changes: DataFrame, rules: Rules) -> DataFrame:
-    """The whole history after the planned changes."""
-    return updated_versions(history, changes, rules).unionByName(opened_versions(changes, history.spec, rules))
-
-
-def updated_versions(history: History, changes: DataFrame, rules: Rules) -> DataFrame:
-    """The stored versions, closed where a successor opens and marked where their record is absent."""
+def updates_to_stored(changes: DataFrame, spec: TableSpec, rules: Rules) -> DataFrame:
+    """The narrow part of a plan that concerns stored versions."""
     pick = "array_min" if rules.keep_first_absence else "array_max"
-    updates = changes.where("_known").select(
-        *history.key,
+    return changes.where("_known").select(
+        *spec.key,
+        REVISED,
         *named(
-            _replaced_on="get(_opened.file_date, 0)",
-            _absent_on=f"CAST({pick}({_lasting_absences(rules)}) AS TIMESTAMP_NTZ)",
+            _replaced_on="array_min(_opened.file_date)",
+            _absent_on=f"{pick}({_lasting_absences(rules)})",
             _revived="size(_seen) > 0" if rules.revive else "false",
         ),
     )
+
+
+def updated_versions(history: History, updates: DataFrame, rules: Rules) -> DataFrame:
+    """The stored versions, closed where a successor opens and marked where their record is absent."""
     closes = "current_flag AND _replaced_on IS NOT NULL"
     still_marked = "deleted_flag AND _revived IS NOT TRUE"
-    deleted_on = "coalesce(_absent_on, IF(_revived, NULL, deleted_on))"
+    deleted_on = "coalesce(CAST(_absent_on AS TIMESTAMP_NTZ), IF(_revived, NULL, deleted_on))"
     if rules.keep_first_absence:
         deleted_on = f"IF({still_marked}, deleted_on, {deleted_on})"
-    columns = {name: name for name in history.rows.columns} | {
-        "end_date": f"IF({closes}, {_end_date('_replaced_on', rules)}, end_date)",
-        "current_flag": "current_flag AND _replaced_on IS NULL",
-        "deleted_flag": f"{still_marked} OR _absent_on IS NOT NULL",
-        "deleted_on": deleted_on,
-    }
-    return history.groups.join(history.rows, updates, "left").select(*named(**columns))
+    columns = replacing(
+        [*history.rows.columns, REVISED],
+        end_date=f"IF({closes}, {_end_date('_replaced_on', rules)}, end_date)",
+        current_flag="current_flag AND _replaced_on IS NULL",
+        deleted_flag=f"{still_marked} OR _absent_on IS NOT NULL",
+        deleted_on=deleted_on,
+        _revised="_revised IS TRUE",
+    )
+    return history.groups.join(history.rows, updates, "left").select(*columns)
 
 
 def opened_versions(changes: DataFrame, spec: TableSpec, rules: Rules) -> DataFrame:
     """The versions that the planned changes add, as they stand after the last day."""
     pick = "array_min" if rules.keep_first_absence else "array_max"
     deleted_on = f"{pick}(filter({_lasting_absences(rules)}, absence -> absence > start))"
-    versions = changes.select(
-        *spec.key,
-        "_opened",
-        "_known",
-        *named(_starts="_opened.file_date", _marks=f"transform(_opened.file_date, start -> {deleted_on})"),
-    ).selectExpr(*spec.key, "_starts", "_marks", "posexplode(_opened) AS (_index, _row)", "_known")
+    marks = f"transform(_opened.file_date, start -> {deleted_on})"
+    records = changes.select("*", *named(_starts="_opened.file_date", _marks=marks))
+    versions = records.selectExpr("*", "posexplode(_opened) AS (_index, _row)")
     return _as_versions(
         versions.select("*", "_row.*"),
         spec,
         first="_index = 0 AND NOT _known",
         end_date=_end_date("get(_starts, _index + 1)", rules),
         deleted_on="_marks[_index]",
+        kept=[REVISED],
     )
 
 
@@ -216,7 +231,9 @@ def _end_date(successor_day: str, rules: Rules) -> str:
     return f"CAST(date_sub({successor_day}, {1 if rules.inclusive_end else 0}) AS TIMESTAMP_NTZ)"
 
 
-def _as_versions(rows: DataFrame, spec: TableSpec, first: str, end_date: str, deleted_on: str) -> DataFrame:
+def _as_versions(
+    rows: DataFrame, spec: TableSpec, first: str, end_date: str, deleted_on: str, kept: Sequence[str] = ()
+) -> DataFrame:
     """Only a record's first version names the file it came from."""
     columns = {
         "row_id": "row_id",
@@ -229,4 +246,4 @@ def _as_versions(rows: DataFrame, spec: TableSpec, first: str, end_date: str, de
         "source_filename": f"IF({first}, concat({literal(spec.prefix)}, '-', string(file_date), '.csv'), NULL)",
     }
     typed = (f"CAST({columns[name]} AS {kind}) AS {name}" for name, kind in VERSION_COLUMNS.items())
-    return rows.selectExpr(*typed, *spec.columns)
+    return rows.selectExpr(*typed, *spec.columns, *kept)

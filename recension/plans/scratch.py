@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recension.plans.sizes import is_small
 from recension.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,3 +54,7 @@ class Scratch:
         path = str(self._folder / uuid.uuid4().hex)
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def measured(self, rows: DataFrame) -> DataFrame:
+        """Rows that may be far fewer than Spark estimates. Written down, they may prove fit to broadcast."""
+        return rows if is_small(rows) else self.keep(rows)

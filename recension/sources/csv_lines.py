@@ -34,6 +34,7 @@ _SPELLINGS = {
     "timestamp_ntz": r"\d\d/\d\d/(?!0000)\d{4} (?:0[1-9]|1[0-2]):\d\d:\d\d [AP]M"
     r"|(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d",
 }
+_HAVE_RANGES = ("int", "bigint", "double", "timestamp_ntz")
 
 _LINE = "CAST(line_bytes AS STRING)"
 
@@ -45,8 +46,8 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     'shape', 'value', 'length' and 'null id', and its `column_name` is the leftmost column at fault.
     """
     all_text = ", ".join(f"{name} string" for name in ["_lead", *spec.columns])
-    checked = lines.selectExpr("*", f"{_well_spelled_fields(spec)} AS _well_spelled")
-    well_shaped = F.expr(f"IF(_well_spelled IS NULL, NULL, {_SHIELDED.format(_LINE)})")
+    checked = lines.selectExpr("*", f"{_first_misfit(spec)} AS _misfit")
+    well_shaped = F.expr(f"IF(_misfit IS NULL, NULL, {_SHIELDED.format(_LINE)})")
     split = checked.withColumn("_text", F.from_csv(well_shaped, all_text, _CSV_OPTIONS))
     typed = split.selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in spec.fields))
     return typed.selectExpr(*lines.columns, *spec.columns, f"{_fault(spec)} AS fault")
@@ -58,21 +59,48 @@ def format_line(spec: TableSpec) -> Column:
     return F.expr(f"concat_ws(',', {fields})")
 
 
-def _well_spelled_fields(spec: TableSpec) -> str:
-    """How many fields, from the left, are spelled as their types demand. A sound line takes one match.
+def _faults(spec: TableSpec) -> list[tuple[str, str | None]]:
+    """All kinds and columns of fault, the gravest first.
 
-    Null if the quoting is broken or the number of fields is wrong.
+    The checks work with places in this list, which keeps their generated code small enough for the JIT.
     """
-    patterns = [
-        f'(?:{spelling}|"(?:{spelling})"|)' if (spelling := _SPELLINGS.get(field.type)) else _ANY_FIELD
-        for field in spec.fields
+    return [
+        ("encoding", None),
+        ("shape", None),
+        *(("value", name) for name in spec.columns),
+        *(("length", name) for name in spec.columns),
+        *(("null id", name) for name in spec.key),
     ]
-    longest_start = "".join(f"(?:{pattern}," for pattern in patterns[:-1]) + ")?" * (len(patterns) - 1)
-    start = f"regexp_extract({_LINE}, {literal(longest_start)}, 0)"
-    in_start = f"regexp_count({start}, {literal(_ANY_FIELD + ',')})"
+
+
+def _first_misfit(spec: TableSpec) -> str:
+    """The place in `_faults` of a line's first misspelled or over-long field, or past its end if none is.
+
+    Null if the quoting is broken or the number of fields is wrong. A sound line takes a single match.
+    """
+    faults, leftmost = _faults(spec), spec.columns[0]
+    spelled = [_pattern(field, limit=None) for field in spec.fields]
+    fitting = [_pattern(field, field.limit) for field in spec.fields]
     return f"""
-        CASE WHEN {matches(_LINE, ",".join(patterns))} THEN {len(patterns)}
-             WHEN {matches(_LINE, ",".join([_ANY_FIELD] * len(patterns)))} THEN {in_start} END"""
+        CASE WHEN {matches(_LINE, ",".join(fitting))} THEN {len(faults)}
+             WHEN {matches(_LINE, ",".join(spelled))}
+                 THEN {faults.index(("length", leftmost))} + {_leading_matches(fitting)}
+             WHEN {matches(_LINE, ",".join([_ANY_FIELD] * len(spelled)))}
+                 THEN {faults.index(("value", leftmost))} + {_leading_matches(spelled)} END"""
+
+
+def _pattern(field: Field, limit: int | None) -> str:
+    if spelling := _SPELLINGS.get(field.type):
+        return f'(?:{spelling}|"(?:{spelling})"|)'
+    if limit is None:
+        return _ANY_FIELD
+    return f'(?:"(?:[^"]|""){{0,{limit}}}+"|[^",]{{0,{limit}}}+)'
+
+
+def _leading_matches(patterns: list[str]) -> str:
+    """How many fields, from the left, match their patterns, in a line of which not all do."""
+    longest_start = "".join(f"(?:{pattern}," for pattern in patterns[:-1]) + ")?" * (len(patterns) - 1)
+    return f"regexp_count(regexp_extract({_LINE}, {literal(longest_start)}, 0), {literal(_ANY_FIELD + ',')})"
 
 
 def _typed(field: Field) -> str:
@@ -93,23 +121,18 @@ def _clock_to_iso(text: str) -> str:
 
 
 def _fault(spec: TableSpec) -> str:
-    """The checks yield a number that picks a constant, which keeps the generated code small enough to JIT."""
-    limited = [field for field in spec.fields if field.limit is not None]
-    checks = [
-        ("encoding", None, f"NOT is_valid_utf8({_LINE})"),
-        ("shape", None, "_well_spelled IS NULL"),
-        *(
-            ("value", field.name, f"_well_spelled = {i} OR {_out_of_range(field)}")
-            for i, field in enumerate(spec.fields)
-            if field.type in _SPELLINGS
-        ),
-        *(("length", field.name, f"length({field.name}) > {field.limit}") for field in limited),
-        *(("null id", name, f"{name} IS NULL") for name in spec.key),
+    faults = _faults(spec)
+    unseen_by_patterns = [
+        *((_out_of_range(field), ("value", field.name)) for field in spec.fields if field.type in _HAVE_RANGES),
+        *((f"{name} IS NULL", ("null id", name)) for name in spec.key),
     ]
-    faults = ", ".join(f"struct('{kind}', {literal(column) if column else 'NULL'})" for kind, column, _ in checks)
-    first_failed = " ".join(f"WHEN {failed} THEN {i}" for i, (_, _, failed) in enumerate(checks))
-    constants = f"CAST(array({faults}) AS ARRAY<STRUCT<kind: STRING, column_name: STRING>>)"
-    return f"get({constants}, CASE {first_failed} END)"
+    first_unseen = " ".join(f"WHEN {failed} THEN {faults.index(fault)}" for failed, fault in unseen_by_patterns)
+    listed = ", ".join(f"struct('{kind}', {literal(column) if column else 'NULL'})" for kind, column in faults)
+    return f"""
+        get(CAST(array({listed}) AS ARRAY<STRUCT<kind: STRING, column_name: STRING>>),
+            CASE WHEN NOT is_valid_utf8({_LINE}) THEN {faults.index(("encoding", None))}
+                 WHEN _misfit IS NULL THEN {faults.index(("shape", None))}
+                 ELSE least(_misfit, CASE {first_unseen} END) END)"""
 
 
 def _out_of_range(field: Field) -> str:

@@ -40,7 +40,7 @@ def read_parsed_lines(
     """
     if not names:
         return parse_lines(empty_frame(spark, f"{LINES_SCHEMA}, file_date date"), spec)
-    lines = _read_splits(spark, folder, names).withColumn("file_date", F.expr(date_in_name(spec)))
+    lines = _read_splits(spark, folder, names).withColumn("file_date", F.expr("date(substr(filename, -14, 10))"))
     parsed = parse_lines(lines, spec).withColumn("line_bytes", F.expr("IF(fault IS NULL, NULL, line_bytes)"))
     return _number_lines(scratch.keep(parsed))
 

@@ -16,6 +16,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recension.plans.sizes import empty_frame
 from recension.sources.filesystem import Location
@@ -69,7 +70,10 @@ class Draft(Edition):
     """The next edition in the making. It reads its own writes; others see them after `publish`."""
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Makes the rows the table's whole contents, and returns them as read back."""
+        """Makes the rows the table's whole contents, and returns them as read back.
+
+        Columns that start with an underscore are the job's own: they are returned, but are no part of the table.
+        """
         return self._write(table, rows, file_format, {})
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ class Draft(Edition):
         for name in (self._root / folder).names():
             if name.startswith("_day="):
                 parts[name.removeprefix("_day=")] = f"{folder}/{name}"
-        self._define(table, rows.schema.toNullable().toDDL(), "parquet", parts)
+        self._define(table, _published_schema(rows), "parquet", parts)
 
     def create(self, table: str, schema: str) -> None:
         """Adds an empty table unless there is one of that name."""
@@ -118,10 +122,10 @@ class Draft(Edition):
         return Draft(self._root, self.number + 1)
 
     def _write(self, table: str, rows: DataFrame, file_format: str, kept: dict[str, str]) -> DataFrame:
-        folder, schema = self._new_folder(table), rows.schema.toNullable().toDDL()
+        folder = self._new_folder(table)
         rows.write.save(str(self._root / folder), format=file_format)
-        self._define(table, schema, file_format, kept | {folder: folder})
-        return self.spark.read.load(str(self._root / folder), format=file_format, schema=schema)
+        self._define(table, _published_schema(rows), file_format, kept | {folder: folder})
+        return self.spark.read.load(str(self._root / folder), format=file_format, schema=rows.schema)
 
     def _define(self, table: str, schema: str | None, file_format: str | None, parts: dict[str, str]) -> None:
         self._tables[table] = {"schema": schema, "format": file_format, "parts": parts}
@@ -172,3 +176,7 @@ class Warehouse:
 
 def _file_name(number: int) -> str:
     return f"{number:08d}.json"
+
+
+def _published_schema(rows: DataFrame) -> str:
+    return StructType([field for field in rows.schema if not field.name.startswith("_")]).toNullable().toDDL()

@@ -8,10 +8,11 @@ import pytest
 
 from recension import Loader, daily_load, tables
 from recension.crime import REPORTS
-from recension.jobs import loading, maintenance, staging
+from recension.jobs import maintenance, staging
 from recension.operators.ledger import Status
 from recension.queries.files import load_ledger_append
 from recension.queries.files_sql import CATCH_UP_AFTER_STOP
+from recension.sources.warehouse import Draft
 from tests.helpers import frame, rows_of, run_sql
 from tests.landed_files import day
 
@@ -98,7 +99,7 @@ def test_a_storage_failure_is_logged_and_leaves_the_day_loadable(warehouse, land
 
     landing.add(1, THEFT)
     loader = Loader(warehouse, landing.folder)
-    monkeypatch.setattr(loading, "refresh_changed_records", fail)
+    monkeypatch.setattr(Draft, "replace", fail)
     with pytest.raises(OSError, match="disk full"):
         loader.catch_up()
     assert _ledger(warehouse) == [(1, Status.DATABASE_ERROR)]
