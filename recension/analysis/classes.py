@@ -144,13 +144,16 @@ def code_update_impact(history: History, codes: DataFrame, listings: DataFrame)
 def class_on_file_date(snapshots: DataFrame, codes: DataFrame, listings: DataFrame) -> DataFrame:
     """Each day's reports by their class in the code list of that day and in the final list.
 
-    Reports are counted per day and code first, so the join with the dated lists is between small tables.
+    Reports are counted per day and code, and the lists reduced to their changes of class, before the two meet.
     """
     per_code = last_copies(snapshots, REPORTS).groupBy("file_date", "iucr").agg(*named(reports="count(*)"))
+    by_day, listed_class = Window.partitionBy("iucr").orderBy("since"), F.struct("index_code")
     listed = (
         listings.withColumnRenamed("file_date", "since")
         .unionByName(codes, allowMissingColumns=True)
-        .withColumn("until", F.lead("since").over(Window.partitionBy("iucr").orderBy("since")))
+        .withColumn("same_class", F.lag(listed_class).over(by_day) == listed_class)
+        .where("same_class IS NOT TRUE")
+        .withColumn("until", F.lead("since").over(by_day))
     )
     in_force = "(since <= file_date) IS NOT FALSE AND (file_date < until) IS NOT FALSE"
     return (

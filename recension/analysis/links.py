@@ -23,7 +23,8 @@ def linked_report_groups(history: History) -> DataFrame:
         "AS (text, moment)",
     ).where("text <> ''")
     # Linking each report to the lowest id with the same trait connects them all without forming pairs.
-    stars = Groups(traits, ["text", "moment"]).scan(traits, ["id"], lowest=along.overall(F.min, "id"))
+    alike = Groups(traits, ["text", "moment"])
+    stars = alike.scan(alike.cluster(traits).distinct(), ["id"], lowest=along.overall(F.min, "id"))
     roots = connected_components(stars.selectExpr("id AS a", "lowest AS b"))
     members = (
         history.latest()

@@ -18,6 +18,9 @@ from recension.sources.landing import date_in_name, dated_files, read_parsed_lin
 from recension.sources.warehouse import Draft, Warehouse
 from recension.spec import TableSpec
 
+# Every load reads the ledger and adds a folder to it. Beyond this many they are merged into one.
+MAX_LEDGER_FOLDERS = 30
+
 
 @dataclass(frozen=True)
 class StagedFiles:
@@ -64,6 +67,8 @@ def log(draft: Draft, attempts: Sequence[Attempt], table: str = tables.LEDGER) -
     draft.create(table, tables.LEDGER_SCHEMA)
     if attempts:
         draft.append(table, ledger.ledger_rows(draft.spark, attempts))
+    if len(draft.folders(table)) > MAX_LEDGER_FOLDERS:
+        draft.replace(table, draft.read(table).coalesce(1))
 
 
 def archive_snapshots(

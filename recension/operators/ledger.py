@@ -56,7 +56,8 @@ def ledger_rows(spark: SparkSession, attempts: Sequence[Attempt]) -> DataFrame:
 
 def last_loaded(ledger: DataFrame) -> date | None:
     """The latest day that was loaded. Only later files may be loaded on top of it."""
-    return _last_loaded(ledger).first()[0]
+    latest = _last_loaded(ledger).first()
+    return latest.file_date if latest else None
 
 
 def file_states(
@@ -137,4 +138,4 @@ def reopen_days(ledger: DataFrame, moment: datetime) -> DataFrame:
 
 
 def _last_loaded(ledger: DataFrame) -> DataFrame:
-    return ledger.where(SUCCEEDED).agg(F.max("file_date"))
+    return ledger.where(SUCCEEDED).select("file_date").orderBy(F.desc("file_date")).limit(1)

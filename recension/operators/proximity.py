@@ -35,7 +35,7 @@ def nearby_observations(
         "longitude",
         "(obs_date - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND AS moment",
     )
-    observations = _observations(entries.where(f"NOT {IS_REPORT}"), reach)
+    observations = checkpoint(_observations(entries.where(f"NOT {IS_REPORT}"), reach))
     visits = checkpoint(_visits(entries.where(IS_REPORT), observations, metres, reach))
 
     # A window is as long as a period, so it covers the start of a spot or its end. A report with several

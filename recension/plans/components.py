@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
-edges never grows, and the number of passes is logarithmic in the size of a component, not its diameter.
+edges never grows, and the number of passes is polylogarithmic in a component's size, whatever its diameter.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = checkpoint(edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour"))
     while not _forms_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        # The first step gives no node more lower neighbours than it had, so one look for hubs serves both.
+        nodes = Groups(_both_ways(links), ["node"])
+        links = checkpoint(_small_star(_large_star(links, nodes), nodes))
     return links.selectExpr("node", "neighbour AS root").distinct()
 
 
@@ -27,24 +29,23 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
 
 
-def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
-    nodes = Groups(links, ["node"])
+def _with_lowest_neighbour(links: DataFrame, nodes: Groups) -> DataFrame:
     distinct = nodes.cluster(links).distinct()
     return nodes.scan(distinct, ["neighbour"], lowest=along.overall(F.min, "neighbour"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: Groups) -> DataFrame:
     """Every node hands its higher neighbours to the lowest node it knows."""
     return (
-        _with_lowest_neighbour(_both_ways(links))
+        _with_lowest_neighbour(_both_ways(links), nodes)
         .where("neighbour > node")
         .selectExpr("neighbour AS node", "least(node, lowest) AS neighbour")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes: Groups) -> DataFrame:
     """Every node hands itself and its lower neighbours to the lowest of them."""
-    return _with_lowest_neighbour(links).selectExpr(
+    return _with_lowest_neighbour(links, nodes).selectExpr(
         "IF(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour"
     )
 

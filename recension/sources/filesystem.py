@@ -37,6 +37,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern, without fetching all the others."""
+        in_order = self._system.globStatus((self / pattern)._path)
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -58,9 +63,6 @@ class Location:
             draft.remove()
             raise
 
-    def make_folder(self) -> None:
-        self._system.mkdirs(self._path)
-
     def move_to(self, target: Location) -> None:
         """Renames without replacing anything."""
         if target.exists():

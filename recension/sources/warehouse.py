@@ -170,8 +170,8 @@ class Warehouse:
         return [folder for folder in written if folder not in used]
 
     def _latest_number(self) -> int:
-        matches = (re.fullmatch(r"([0-9]+)\.json", name) for name in (self.root / _EDITIONS).names())
-        return max((int(match[1]) for match in matches if match), default=0)
+        name = (self.root / _EDITIONS).last_name("[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
 
 def _file_name(number: int) -> str:

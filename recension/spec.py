@@ -21,7 +21,12 @@ VERSION_COLUMNS = {
     "source_filename": "string",
 }
 
-_RESERVED_NAMES = {*VERSION_COLUMNS, "file_date", "line_num", "filename", "pos", "fault", "line_bytes"}
+# Columns that the library puts beside a table's own.
+_RESERVED_NAMES = {
+    *VERSION_COLUMNS,
+    *("filename", "pos", "line_bytes", "fault", "file_date", "line_num"),
+    *("old", "next", "position", "versions", "op", "changed_columns", "column_name"),
+}
 
 
 @dataclass(frozen=True)

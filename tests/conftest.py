@@ -4,10 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from recension.plans.groups import GROUP_ROWS_SETTING
-from recension.plans.sizes import SMALL_BYTES_SETTING
 from recension.sources.warehouse import Warehouse
-from tests.helpers import settings
+from tests.helpers import AS_IF_LARGE, settings
 from tests.landed_files import Landing
 from tests.odd_tables import odd_tables, write_tables
 
@@ -56,7 +54,5 @@ def landing(tmp_path) -> Landing:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small data take the paths of large data: nothing counts as small, and four rows make a hot group."""
-    forced = {SMALL_BYTES_SETTING: -1, GROUP_ROWS_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, forced):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -16,8 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from recension import queries
+from recension.plans.groups import GROUP_ROWS_SETTING
+from recension.plans.sizes import SMALL_BYTES_SETTING
 from recension.queries.dataset import SCHEMAS
 
+# Makes small data take the paths of large data: nothing counts as small, and four rows make a hot group.
+AS_IF_LARGE = {SMALL_BYTES_SETTING: -1, GROUP_ROWS_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def _ready_made() -> dict[str, tuple[Callable, str | None]]:
     found = {}

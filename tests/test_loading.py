@@ -6,10 +6,10 @@ from datetime import date, datetime
 
 import pytest
 
-from recension import Loader, daily_load, tables
+from recension import Field, Loader, TableSpec, daily_load, tables
 from recension.crime import REPORTS
 from recension.jobs import maintenance, staging
-from recension.operators.ledger import Status
+from recension.operators.ledger import Attempt, Status
 from recension.queries.files import load_ledger_append
 from recension.queries.files_sql import CATCH_UP_AFTER_STOP
 from recension.sources.warehouse import Draft
@@ -156,3 +156,23 @@ def test_the_ledger_gains_one_row_per_outstanding_file_and_keeps_its_others(spar
     added = sorted((appended - stored).elements())
     expected = rows_of(run_sql(CATCH_UP_AFTER_STOP, odd_data), "filename", "etl_status", "file_date")
     assert [(filename, *rest) for filename, date_added, *rest in added if date_added] == expected
+
+
+def test_a_long_ledger_is_merged_without_losing_rows(warehouse, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_LEDGER_FOLDERS", 2)
+    with warehouse.publishing() as draft:
+        for _ in range(3):
+            staging.log(draft, [Attempt("same.csv", day(1), Status.FORMAT_ERROR)])
+    assert _ledger(warehouse) == [(1, Status.FORMAT_ERROR)] * 3
+    assert len(warehouse.latest().folders(tables.LEDGER)) == 1
+
+
+def test_any_table_can_be_tracked_even_if_its_names_are_sql_keywords(warehouse, landing):
+    fields = (Field("case", "string", 5), Field("day", "int"), Field("end", "timestamp_ntz"), Field("order", "double"))
+    spec = TableSpec("court.list", (*fields, Field("from", "boolean")), key=("case", "day"), tracked=("end", "from"))
+    hearing = {"case": "\ufeffA", "day": 1, "end": datetime(2025, 1, 1), "order": 0.5, "from": False}
+    landing.add(1, hearing, spec=spec)
+    landing.add(2, hearing | {"from": True}, spec=spec)
+    Loader(warehouse, landing.folder, spec).catch_up()
+    versions = rows_of(warehouse.read(tables.CHANGED_RECORDS), *spec.columns)
+    assert versions == [tuple(hearing.values()), tuple((hearing | {"from": True}).values())]

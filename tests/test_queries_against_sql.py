@@ -1,8 +1,10 @@
 """Every query that SQL can state gives the same columns, types and rows as that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.helpers import QUERIES, SQL, assert_matches_sql
+from tests.helpers import AS_IF_LARGE, QUERIES, SQL, assert_matches_sql, settings
 from tests.odd_tables import odd_tables, write_tables
 
 # One query for each way in which the library salts a join or slices a window.
@@ -27,31 +29,51 @@ WITH_HOT_GROUP_PATHS = (
 
 
 @pytest.fixture(scope="module")
-def other_odd_data(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("other_odd"), odd_tables(seed=2))
+def outcomes(request, spark, data_root, odd_data, tmp_path_factory):
+    """The result of each selected test of this module, as a future.
 
+    Tiny jobs leave most cores idle, so several run at a time. Streams take turns, as they share one callback channel.
+    """
+    skewed_data = write_tables(tmp_path_factory.mktemp("skewed"), odd_tables(seed=2))
+    empty_data = write_tables(tmp_path_factory.mktemp("empty"), {})
+    large = spark.newSession()
+    checks = {
+        test_sample_tables: lambda name: assert_matches_sql(spark, name, data_root / "sf0.01"),
+        test_odd_tables: lambda name: assert_matches_sql(spark, name, odd_data),
+        test_hot_groups_and_no_broadcasts: lambda name: assert_matches_sql(large, name, skewed_data),
+        test_empty_tables: lambda name: QUERIES[name](spark, str(empty_data)).collect(),
+    }
+    with settings(large, AS_IF_LARGE), ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+        futures = {}
+        for test in request.session.items:
+            if test.function in checks:
+                name = test.callspec.params["name"]
+                futures[test] = (streams if name.startswith("stream_") else batches).submit(checks[test.function], name)
+        yield futures
+        for future in futures.values():
+            future.cancel()
 
-@pytest.fixture(scope="module")
-def empty_data(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+@pytest.fixture
+def outcome(request, outcomes) -> Future:
+    return outcomes[request.node]
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, data_root, name):
-    assert assert_matches_sql(spark, name, data_root / "sf0.01") > 0
+def test_sample_tables(name, outcome):
+    assert outcome.result() > 0
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_odd_tables(spark, odd_data, name):
-    assert assert_matches_sql(spark, name, odd_data) > 0
+def test_odd_tables(name, outcome):
+    assert outcome.result() > 0
 
 
 @pytest.mark.parametrize("name", WITH_HOT_GROUP_PATHS)
-def test_hot_groups_and_no_broadcasts(spark, other_odd_data, as_if_large, name):
-    assert assert_matches_sql(spark, name, other_odd_data) > 0
+def test_hot_groups_and_no_broadcasts(name, outcome):
+    assert outcome.result() > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_data, name):
-    expected = [(None, None, "No data", "No data")] if name == "report_load_coverage" else []
-    assert QUERIES[name](spark, str(empty_data)).collect() == expected
+def test_empty_tables(name, outcome):
+    assert outcome.result() == ([(None, None, "No data", "No data")] if name == "report_load_coverage" else [])
