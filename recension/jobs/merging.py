@@ -64,10 +64,7 @@ def read_history(edition: Edition, spec: TableSpec, table: str = tables.HISTORY)
 def merge_days(
     draft: Draft, snapshots: DataFrame, days: Sequence[Day], spec: TableSpec, rules: Rules
 ) -> list[DayResult]:
-    """Merges the days, in order, into the draft's history. Days that the rules refuse change nothing.
-
-    If the draft has a table of changed records, that is refreshed too.
-    """
+    """Merges the days, in order, into the draft's history and changed records. Refused days change nothing."""
     if not days:
         return []
     history = read_history(draft, spec)
@@ -94,9 +91,8 @@ def build_history(
     draft: Draft, snapshots: DataFrame, days: Sequence[Day], spec: TableSpec, rules: Rules
 ) -> list[Attempt]:
     """Like `merge_days`, but onto an empty history in place of the draft's."""
-    draft.clear(tables.HISTORY, spec.history_schema)
-    if tables.CHANGED_RECORDS in draft:
-        draft.clear(tables.CHANGED_RECORDS, spec.history_schema)
+    for table in (tables.HISTORY, tables.CHANGED_RECORDS):
+        draft.clear(table, spec.history_schema)
     # With nothing stored, the first days need no work table: their plan is the history. A guard has to see
     # each day's effect before it is applied, so then all days take the ordinary way.
     first_days = days[:MAX_DAYS_PER_PASS] if rules.max_deleted_fraction is None else []
@@ -109,7 +105,10 @@ def build_history(
 
 
 def refresh_changed_records(draft: Draft, spec: TableSpec) -> DataFrame:
-    """Stores all versions of the records that have several, as the table that the reports read."""
+    """Stores all versions of the records that have several, as the table that the reports read.
+
+    A merge does this by itself. This is for a history that was changed in another way.
+    """
     history = read_history(draft, spec)
     with Scratch(draft.spark) as scratch:
         keys = scratch.measured(history.changed_keys().select(*history.key))
@@ -117,10 +116,8 @@ def refresh_changed_records(draft: Draft, spec: TableSpec) -> DataFrame:
 
 
 def _store(draft: Draft, merged: DataFrame, spec: TableSpec, last_row_id: int, first_day: date) -> None:
-    written = draft.replace(tables.HISTORY, merged)
-    _check_new_versions(written, spec, last_row_id, first_day)
-    if tables.CHANGED_RECORDS in draft:
-        draft.replace(tables.CHANGED_RECORDS, written.where(REVISED).drop(REVISED))
+    draft.replace_with_subset(tables.HISTORY, tables.CHANGED_RECORDS, merged, flag=REVISED)
+    _check_new_versions(draft.read(tables.HISTORY), spec, last_row_id, first_day)
 
 
 def _check_new_versions(versions: DataFrame, spec: TableSpec, last_row_id: int, first_day: date) -> None:

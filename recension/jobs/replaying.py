@@ -29,7 +29,6 @@ def replay(
     draft = warehouse.draft()
     newest = read_history(draft, spec).rows.agg(F.expr("date(max(start_date))")).first()[0]
     days = [day for day in staged_days(snapshots) if newest is None or day.date > newest][:max_days]
-    draft.create(tables.CHANGED_RECORDS, spec.history_schema)
     results = merge_days(draft, snapshots, days, spec, rules)
     if results:
         log(draft, [result.as_attempt(spec) for result in results])

@@ -26,7 +26,7 @@ from recension.spec import VERSION_COLUMNS, Rules, TableSpec
 MAX_DAYS_PER_PASS = 32
 
 # An extra column on merged versions: whether their record has several. It picks out the changed records
-# without another shuffle of the history.
+# without another pass over the history.
 REVISED = "_revised"
 
 _MAX_ROW_ID = 2**63 - 1

@@ -20,7 +20,9 @@ _CSV_OPTIONS = {"escape": '"', "nullValue": "\n"}
 
 # The parser swallows NUL, U+FFFF and a leading byte order mark. The first two travel through it as a line
 # feed and a digit, and an empty field in front shields the third.
-_SHIELDED = r"',' || replace(replace({}, '\u0000', '\n0'), '\uffff', '\n1')"
+_SHIELDED = r"""
+    ',' || IF(contains({0}, '\u0000') OR contains({0}, '\uffff'),
+              replace(replace({0}, '\u0000', '\n0'), '\uffff', '\n1'), {0})"""
 _UNSHIELDED = r"replace(replace({}, '\n0', '\u0000'), '\n1', '\uffff')"
 
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'

@@ -16,12 +16,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from recension.plans.sizes import empty_frame
 from recension.sources.filesystem import Location
 
 _EDITIONS = "_editions"
+_PART = "_part"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -70,10 +70,7 @@ class Draft(Edition):
     """The next edition in the making. It reads its own writes; others see them after `publish`."""
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Makes the rows the table's whole contents, and returns them as read back.
-
-        Columns that start with an underscore are the job's own: they are returned, but are no part of the table.
-        """
+        """Makes the rows the table's whole contents, and returns them as read back."""
         return self._write(table, rows, file_format, {})
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -82,14 +79,17 @@ class Draft(Edition):
 
     def replace_days(self, table: str, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Stores the rows by `file_date`, replacing the days they hold and emptying the other `days`."""
-        folder = self._new_folder(table)
-        rows.withColumn("_day", F.col("file_date")).write.parquet(str(self._root / folder), partitionBy="_day")
         emptied = set(map(str, days))
-        parts = {day: part for day, part in self._parts(table).items() if day not in emptied}
-        for name in (self._root / folder).names():
-            if name.startswith("_day="):
-                parts[name.removeprefix("_day=")] = f"{folder}/{name}"
-        self._define(table, _published_schema(rows), "parquet", parts)
+        kept = {day: part for day, part in self._parts(table).items() if day not in emptied}
+        written = self._write_parts(table, rows.withColumn(_PART, F.col("file_date")))
+        self._define(table, _schema_of(rows), "parquet", kept | written)
+
+    def replace_with_subset(self, table: str, subset: str, rows: DataFrame, flag: str) -> None:
+        """Replaces two tables in one write: `subset` shares the files of those rows whose `flag` is true."""
+        written = self._write_parts(table, rows.withColumnRenamed(flag, _PART))
+        schema = _schema_of(rows.drop(flag))
+        self._define(table, schema, "parquet", written)
+        self._define(subset, schema, "parquet", {value: part for value, part in written.items() if value == "true"})
 
     def create(self, table: str, schema: str) -> None:
         """Adds an empty table unless there is one of that name."""
@@ -124,9 +124,16 @@ class Draft(Edition):
     def _write(self, table: str, rows: DataFrame, file_format: str, kept: dict[str, str]) -> DataFrame:
         folder = self._new_folder(table)
         rows.write.save(str(self._root / folder), format=file_format)
-        self._define(table, _published_schema(rows), file_format, kept | {folder: folder})
+        self._define(table, _schema_of(rows), file_format, kept | {folder: folder})
         return self.spark.read.load(str(self._root / folder), format=file_format, schema=rows.schema)
 
+    def _write_parts(self, table: str, rows: DataFrame) -> dict[str, str]:
+        """Writes a subfolder for each value of the part column, and returns them by that value."""
+        folder = self._new_folder(table)
+        rows.write.parquet(str(self._root / folder), partitionBy=_PART)
+        subfolders = [name for name in (self._root / folder).names() if name.startswith(f"{_PART}=")]
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in subfolders}
+
     def _define(self, table: str, schema: str | None, file_format: str | None, parts: dict[str, str]) -> None:
         self._tables[table] = {"schema": schema, "format": file_format, "parts": parts}
 
@@ -160,7 +167,7 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Folders of superseded editions and of stopped jobs. Those of a running job are not listed."""
         edition = self.latest()
-        used = {folder.partition("/_day=")[0] for table in edition for folder in edition.folders(table)}
+        used = {folder.partition(f"/{_PART}=")[0] for table in edition for folder in edition.folders(table)}
         written = [
             str(self.root / table / name)
             for table in edition
@@ -178,5 +185,5 @@ def _file_name(number: int) -> str:
     return f"{number:08d}.json"
 
 
-def _published_schema(rows: DataFrame) -> str:
-    return StructType([field for field in rows.schema if not field.name.startswith("_")]).toNullable().toDDL()
+def _schema_of(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()

@@ -65,9 +65,9 @@ def dicts_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        result.explain()
+        result.explain(mode)
     return text.getvalue()
 
 

@@ -6,7 +6,9 @@ import pytest
 
 from recension.crime import REPORTS
 from recension.operators.versioning import plan_changes, staged_days
+from recension.plans.scratch import Scratch
 from recension.queries.dataset import Dataset
+from recension.sources.landing import read_parsed_lines
 from recension.spec import Rules
 from tests.helpers import QUERIES, plan_of, settings
 
@@ -66,3 +68,17 @@ def test_a_lookup_filters_in_the_scan(spark, folder):
 
 def test_each_line_is_parsed_once(spark, folder):
     assert plan_of(QUERIES["snapshot_file_validation"](spark, folder)).count("from_csv") == 1
+
+
+def test_the_code_that_parses_files_is_small_enough_for_the_jit(spark, landing, monkeypatch):
+    """HotSpot does not compile methods of over 8,000 bytes, and parsing then takes several times as long."""
+    sizes, keep = [], Scratch.keep
+
+    def measure_and_keep(scratch: Scratch, rows):
+        sizes.extend(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", measure_and_keep)
+    with Scratch(spark) as scratch:
+        read_parsed_lines(spark, landing.folder, [landing.add(1).name], REPORTS, scratch)
+    assert sizes and max(sizes) <= 8000
