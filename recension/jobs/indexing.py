@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recension import tables
 from recension.crime import REPORTS
 from recension.jobs.merging import merge_days, read_history
-from recension.jobs.staging import log
+from recension.jobs.staging import last_loaded, log
 from recension.operators import master_index
 from recension.operators.diff import changed_rows, new_records
 from recension.operators.ledger import Attempt, Status
@@ -18,12 +18,15 @@ ANY_COLUMN = REPORTS.tracking_everything()
 
 
 def indexed_load(warehouse: Warehouse, snapshots: DataFrame, day: Day) -> None:
-    """Loads one staged day into the history and the index, and publishes both together."""
-    with warehouse.publishing() as draft:
-        expire_entries(draft, snapshots, day)
-        add_new_reports(draft, snapshots, day)
-        merge_days(draft, snapshots, [day], ANY_COLUMN, DAY_GRAINED_RULES)
-        log(draft, [Attempt(ANY_COLUMN.filename(day.date), day.date, Status.SUCCESS, day.records)])
+    """Loads one staged day into the history and the index together, unless it or a later day is loaded."""
+    draft = warehouse.draft()
+    if (loaded := last_loaded(draft)) and loaded >= day.date:
+        return
+    expire_entries(draft, snapshots, day)
+    add_new_reports(draft, snapshots, day)
+    merge_days(draft, snapshots, [day], ANY_COLUMN, DAY_GRAINED_RULES)
+    log(draft, [Attempt(ANY_COLUMN.filename(day.date), day.date, Status.SUCCESS, day.records)])
+    draft.publish()
 
 
 def add_new_reports(draft: Draft, snapshots: DataFrame, day: Day) -> DataFrame:

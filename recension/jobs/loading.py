@@ -13,8 +13,8 @@ from recension import tables
 from recension.crime import CODES, REPORTS
 from recension.jobs.code_list import refresh_codes
 from recension.jobs.merging import build_history, merge_days
-from recension.jobs.staging import StagedFiles, as_day, log, stage_files
-from recension.operators.ledger import Attempt, Status, last_loaded
+from recension.jobs.staging import StagedFiles, as_day, last_loaded, log, stage_files
+from recension.operators.ledger import Attempt, Status
 from recension.plans.scratch import Scratch
 from recension.sources.landing import dated_files
 from recension.sources.warehouse import Draft, Edition, Warehouse
@@ -60,7 +60,7 @@ class Loader:
 
     def outstanding(self, names: Sequence[str], edition: Edition) -> list[str]:
         """The names that are dated after the last load. An older file would undo newer knowledge."""
-        loaded = last_loaded(edition.read(tables.LEDGER, tables.LEDGER_SCHEMA))
+        loaded = last_loaded(edition)
         return [name for name in names if (day := self.spec.file_date(name)) and (not loaded or day > loaded)]
 
     def prepare(self, names: Sequence[str]) -> Iterator[PreparedLoad]:

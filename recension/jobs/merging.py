@@ -162,7 +162,7 @@ def _plan_acceptable(
     """The plan for the days that pass the deletion guard, if any do, and every day's result.
 
     All days are planned at once in the hope that none is refused. Up to the first refusal the figures are
-    those of loading day by day; that day is then left out and the rest planned again.
+    those of loading day by day; that day is then left out, so each refusal costs one more plan.
     """
     days, refused = list(days), []
     while days:

@@ -1,13 +1,14 @@
 """Loading snapshots that are already staged as typed rows."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recension import tables
 from recension.jobs.merging import DayResult, build_history, merge_days, read_history
-from recension.jobs.staging import log
+from recension.jobs.staging import last_loaded, log
 from recension.operators.diff import change_feed
 from recension.operators.repair import corrections
 from recension.operators.versioning import Day, staged_days
@@ -22,13 +23,14 @@ def replay(
     rules: Rules = STANDARD_RULES,
     max_days: int | None = None,
 ) -> list[DayResult]:
-    """Applies the staged days that lie after all stored versions, or the first `max_days` of them.
+    """Applies the staged days that lie after all stored versions and loads, or the first `max_days` of them.
 
     The history, the changed records and one ledger row per day are published together at the end.
     """
     draft = warehouse.draft()
-    newest = read_history(draft, spec).rows.agg(F.expr("date(max(start_date))")).first()[0]
-    days = [day for day in staged_days(snapshots) if newest is None or day.date > newest][:max_days]
+    last_start = read_history(draft, spec).rows.agg(F.expr("date(max(start_date))")).first()[0]
+    known_until = max(last_start or date.min, last_loaded(draft) or date.min)
+    days = [day for day in staged_days(snapshots) if day.date > known_until][:max_days]
     results = merge_days(draft, snapshots, days, spec, rules)
     if results:
         log(draft, [result.as_attempt(spec) for result in results])

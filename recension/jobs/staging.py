@@ -15,7 +15,7 @@ from recension.operators.versioning import Day
 from recension.plans.scratch import Scratch
 from recension.sources.csv_lines import parse_lines
 from recension.sources.landing import date_in_name, dated_files, read_parsed_lines
-from recension.sources.warehouse import Draft, Warehouse
+from recension.sources.warehouse import Draft, Edition, Warehouse
 from recension.spec import TableSpec
 
 # Every load reads the ledger and adds a folder to it. Beyond this many they are merged into one.
@@ -71,6 +71,11 @@ def log(draft: Draft, attempts: Sequence[Attempt], table: str = tables.LEDGER) -
         draft.replace(table, draft.read(table).coalesce(1))
 
 
+def last_loaded(edition: Edition) -> date | None:
+    """The latest day that the edition's ledger records as loaded."""
+    return ledger.last_loaded(edition.read(tables.LEDGER, tables.LEDGER_SCHEMA))
+
+
 def archive_snapshots(
     warehouse: Warehouse, folder: str, spec: TableSpec, file_date: date | None = None
 ) -> list[Attempt]:
@@ -95,7 +100,7 @@ def log_verdicts(warehouse: Warehouse, lines: DataFrame, spec: TableSpec) -> lis
     It touches only the ledger, for a warehouse whose history is kept by other means.
     """
     with warehouse.publishing() as draft:
-        loaded = ledger.last_loaded(draft.read(tables.LEDGER, tables.LEDGER_SCHEMA))
+        loaded = last_loaded(draft)
         outstanding = f"> DATE '{loaded}'" if loaded else "IS NOT NULL"
         attempts = _judge(parse_lines(lines.where(f"{date_in_name(spec)} {outstanding}"), spec), spec)
         log(draft, attempts)

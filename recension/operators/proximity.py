@@ -101,7 +101,8 @@ def _visits(reports: DataFrame, observations: DataFrame, metres: float, reach: i
     )
     return (
         Groups(windows, [*cube, "period"])
-        .join(windows, spots)
+        # Spark's size estimate misses the eightfold explode, so it must not choose a broadcast.
+        .shuffle_join(windows, spots.hint("merge"))
         .where("since <= last AND until >= first")
         .select(
             *_SPOT,

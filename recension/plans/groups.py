@@ -21,8 +21,8 @@ _DEFAULT_GROUP_ROWS = 100_000
 _SAMPLED_ROWS = 32
 _SAMPLED_ROWS_PER_SLICE = 4
 
-# These two bound everything that is broadcast here. A group that is not among the thousand largest holds
-# less than a thousandth of the rows, and takes the plain path.
+# These two bound the hot keys, cuts and carries that are broadcast. A group that is not among the thousand
+# largest holds less than a thousandth of the rows, and takes the plain path.
 _MAX_HOT_GROUPS = 1_000
 _MAX_SLICES = 16_000
 
@@ -41,14 +41,15 @@ class Groups:
         return rows.repartition(*self.keys) if self._hot is None else rows
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join on the key.
+        """An inner, left, semi or anti join on the key: a broadcast if `other` is small, else `shuffle_join`."""
+        if is_small(other):
+            return rows.join(F.broadcast(other), self.keys, how)
+        return self.shuffle_join(rows, other, how)
 
-        A small `other` is broadcast. Otherwise the rows of hot groups are salted and their partners repeated.
-        """
+    def shuffle_join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """A join on the key in which the rows of hot groups are salted and their partners repeated."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join cannot be salted")
-        if is_small(other):
-            return rows.join(F.broadcast(other), self.keys, how)
         if self._hot is None:
             return rows.join(other, self.keys, how)
         # The input partition is a salt that a retried task repeats and that also spreads identical rows.

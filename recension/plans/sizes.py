@@ -14,7 +14,7 @@ _DEFAULT_SMALL_BYTES = 8 * 1024 * 1024
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size statistics, which start from the sizes of the files read, fit the set bound.
 
-    Spark reports an unknown size as huge, so the answer errs toward False.
+    Unknown sizes count as huge and filters as keeping everything. Only an explode is underrated, by its fan-out.
     """
     bound = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(_DEFAULT_SMALL_BYTES)))
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= bound

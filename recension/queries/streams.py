@@ -55,4 +55,4 @@ def stream_arrest_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse, snapshots = data.new_warehouse(), data.read_stream("report_snapshots")
     live_tables.follow_arrest_flips(snapshots, warehouse).awaitTermination()
-    return warehouse.read(live_tables.ARREST_FLIPS, live_tables.ARREST_FLIPS_SCHEMA)
+    return live_tables.arrest_flips(warehouse)

@@ -21,7 +21,11 @@ from recension.spec import TableSpec
 
 def dated_files(spark: SparkSession, folder: str, spec: TableSpec) -> list[str]:
     """The names of the table's files in the folder, oldest first."""
-    return [name for name in Location(spark, folder).names() if spec.file_date(name)]
+    landing = Location(spark, folder)
+    if not landing.exists():
+        # A mistyped path must not pass for an empty archive, from which a rebuild would make an empty history.
+        raise FileNotFoundError(f"there is no landing folder {folder}")
+    return [name for name in landing.names() if spec.file_date(name)]
 
 
 def date_in_name(spec: TableSpec) -> str:

@@ -18,7 +18,8 @@ def watch_landing(
     """Loads the files that land, a batch's files in date order. Files must appear whole, as by a rename.
 
     A deletion shows only as an absence from a whole file, so the stream merely discovers files and never
-    reads their contents. The loader then takes each as it would in a batch run.
+    reads their contents. The loader then takes each as it would in a batch run. A file is tried once: after
+    mending a faulty one, load it with `Loader.catch_up`.
     """
     reader = loader.warehouse.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     if files_per_batch:

@@ -10,6 +10,7 @@ from recension.functions.compare import all_filled
 from recension.jobs.code_list import upsert_codes
 from recension.operators.codes import with_classes
 from recension.operators.history import History
+from recension.plans.scratch import Scratch
 from recension.sources.warehouse import Draft, Warehouse
 from recension.spec import TableSpec
 from recension.streaming.batches import merge_each_batch
@@ -17,15 +18,18 @@ from recension.streaming.batches import merge_each_batch
 LATEST_RECORDS = "latest_records"
 ALERTS = "reclassification_alerts"
 WEEKLY_COUNTS = "weekly_class_counts"
-ARREST_FLIPS = "arrest_flips"
+ARREST_TALLIES = "arrest_tallies"
 
 ALERTS_SCHEMA = "id bigint, new_iucr string, old_iucr string, direction string"
 WEEKLY_COUNTS_SCHEMA = "file_date date, week_start date, offence_class string, reports bigint, arrests bigint"
-ARREST_FLIPS_SCHEMA = "id bigint, added int, withdrawn int, first_flip date, last_flip date, arrest boolean"
 
 _WEEKLY_MEMBERS = "weekly_class_members"
 _ARREST_SIGHTINGS = "arrest_sightings"
 
+_STATUS = "id bigint, file_date date, arrest boolean"
+_SIGHTINGS_SCHEMA = f"{_STATUS}, line_num bigint"
+_TALLIES_SCHEMA = f"{_STATUS}, added int, withdrawn int, first_flip date, last_flip date"
+
 
 def follow_code_lists(listings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Upserts a stream of dated code lists into the stored list. An older row never replaces a newer one."""
@@ -121,40 +125,54 @@ def follow_weekly_counts(
 
 
 def follow_arrest_flips(snapshots: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keeps a tally of the changes in each report's arrest status.
+    """Keeps a tally of the changes in each report's arrest status; `arrest_flips` reads it.
 
-    A late row can overrule any day, so every day's last line is remembered. The reports that a batch
-    mentions are tallied afresh, which corrects or withdraws their stored results.
+    Later days simply continue a report's tally. But a late row can overrule any day, so every day's last line
+    is remembered as well, and the reports that get a late row are tallied afresh from those.
     """
 
-    def last_lines(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id", "file_date").agg(*named(arrest="max_by(arrest, line_num)", line_num="max(line_num)"))
-
     def merge(draft: Draft, batch: DataFrame) -> None:
-        earlier = draft.read(_ARREST_SIGHTINGS, "id bigint, file_date date, arrest boolean, line_num bigint")
-        new = draft.append(_ARREST_SIGHTINGS, last_lines(batch.where("id IS NOT NULL")))
-        mentioned = new.select("id").distinct()
-        # By now a report has one row per day and batch at most, so one shuffle by report is safe.
-        sightings = last_lines(earlier.join(mentioned, "id", "semi").unionByName(new).repartition("id"))
-        untouched = draft.read(ARREST_FLIPS, ARREST_FLIPS_SCHEMA).join(mentioned, "id", "anti")
-        draft.replace(ARREST_FLIPS, untouched.unionByName(_tally_flips(sightings)))
+        earlier, tallies = draft.read(_ARREST_SIGHTINGS, _SIGHTINGS_SCHEMA), draft.read(ARREST_TALLIES, _TALLIES_SCHEMA)
+        new = draft.append(_ARREST_SIGHTINGS, _last_lines(batch.where("id IS NOT NULL")))
+        tallied = new.join(tallies.selectExpr("id", "file_date AS tallied_until"), "id")
+        with Scratch(draft.spark) as scratch:
+            late = scratch.measured(tallied.where("file_date <= tallied_until").select("id").distinct())
+            if not late.isEmpty():
+                new = _last_lines(earlier.join(late, "id", "semi").unionByName(new))
+                tallies = tallies.join(late, "id", "anti")
+            draft.replace(ARREST_TALLIES, _continued(tallies, new))
+
+    return merge_each_batch(snapshots, warehouse, ARREST_TALLIES, merge, interval)
+
 
-    return merge_each_batch(snapshots, warehouse, ARREST_FLIPS, merge, interval)
+def arrest_flips(warehouse: Warehouse) -> DataFrame:
+    """The reports whose arrest status flipped: how often each way, when first and last, and where it stands."""
+    tallies = warehouse.read(ARREST_TALLIES, _TALLIES_SCHEMA).where("first_flip IS NOT NULL")
+    return tallies.select("id", "added", "withdrawn", "first_flip", "last_flip", "arrest")
 
 
-def _tally_flips(sightings: DataFrame) -> DataFrame:
+def _last_lines(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id", "file_date").agg(*named(arrest="max_by(arrest, line_num)", line_num="max(line_num)"))
+
+
+def _continued(tallies: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Adds later sightings to tallies, each of which stands in for its report's earlier days as one row.
+
+    The window sees one row per report and day at most.
+    """
+    before = "lag(arrest) IGNORE NULLS OVER (PARTITION BY id ORDER BY file_date)"
     return (
-        sightings.where("arrest IS NOT NULL")
-        .withColumn("flip", F.expr("arrest <> lag(arrest) OVER (PARTITION BY id ORDER BY file_date)"))
-        .where("flip")
+        tallies.unionByName(sightings, allowMissingColumns=True)
+        .withColumn("flipped_on", F.expr(f"IF(arrest <> {before}, file_date, NULL)"))
         .groupBy("id")
         .agg(
             *named(
-                added="int(count_if(arrest))",
-                withdrawn="int(count_if(NOT arrest))",
-                first_flip="min(file_date)",
-                last_flip="max(file_date)",
-                arrest="max_by(arrest, file_date)",
+                file_date="max(file_date)",
+                arrest="max_by(arrest, file_date) FILTER (WHERE arrest IS NOT NULL)",
+                added="int(zeroifnull(max(added)) + count(flipped_on) FILTER (WHERE arrest))",
+                withdrawn="int(zeroifnull(max(withdrawn)) + count(flipped_on) FILTER (WHERE NOT arrest))",
+                first_flip="min(coalesce(first_flip, flipped_on))",
+                last_flip="max(coalesce(last_flip, flipped_on))",
             )
         )
     )

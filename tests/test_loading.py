@@ -94,12 +94,12 @@ def test_a_restart_after_a_stop_neither_applies_nor_logs_a_file_twice(warehouse,
 
 
 def test_a_storage_failure_is_logged_and_leaves_the_day_loadable(warehouse, landing, monkeypatch):
-    def fail(*arguments):
+    def fail(*arguments, **options):
         raise OSError("disk full")
 
     landing.add(1, THEFT)
     loader = Loader(warehouse, landing.folder)
-    monkeypatch.setattr(Draft, "replace", fail)
+    monkeypatch.setattr(Draft, "replace_with_subset", fail)
     with pytest.raises(OSError, match="disk full"):
         loader.catch_up()
     assert _ledger(warehouse) == [(1, Status.DATABASE_ERROR)]
@@ -176,3 +176,9 @@ def test_any_table_can_be_tracked_even_if_its_names_are_sql_keywords(warehouse,
     Loader(warehouse, landing.folder, spec).catch_up()
     versions = rows_of(warehouse.read(tables.CHANGED_RECORDS), *spec.columns)
     assert versions == [tuple(hearing.values()), tuple((hearing | {"from": True}).values())]
+
+
+def test_a_rebuild_from_a_mistyped_folder_publishes_nothing(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Loader(warehouse, str(tmp_path / "no such folder")).rebuild()
+    assert warehouse.latest().number == 0

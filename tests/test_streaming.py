@@ -43,7 +43,7 @@ STREAMS = {
     "stream_arrest_flips": (
         "report_snapshots",
         lambda rows, warehouse, data: live_tables.follow_arrest_flips(rows, warehouse),
-        lambda warehouse: warehouse.read(live_tables.ARREST_FLIPS),
+        live_tables.arrest_flips,
     ),
 }
 
@@ -82,17 +82,19 @@ def test_shuffled_batches_with_crashes_give_the_batch_result(spark, warehouse, o
     assert rows_of(result(warehouse)) == rows_of(run_sql(SQL[name], odd_data))
 
 
-def test_a_late_line_withdraws_a_flip(spark, warehouse, tmp_path):
+def test_a_late_line_withdraws_a_flip_and_later_days_continue_the_tally(spark, warehouse, tmp_path):
     def arrive(*sightings: tuple[int, int, bool | None]) -> list[tuple]:
         rows = [{"id": 1, "file_date": day(n), "line_num": line, "arrest": arrest} for n, line, arrest in sightings]
         arrived = frame(spark, rows, REPORTS.snapshot_schema)
         arrived.write.mode("append").parquet(str(tmp_path / "report_snapshots.parquet"))
         stream = Dataset(spark, str(tmp_path)).read_stream("report_snapshots")
         live_tables.follow_arrest_flips(stream, warehouse).awaitTermination()
-        return rows_of(warehouse.read(live_tables.ARREST_FLIPS))
+        return rows_of(live_tables.arrest_flips(warehouse))
 
     assert arrive((1, 1, False), (2, 1, True)) == [(1, 1, 0, day(2), day(2), True)]
     assert arrive((2, 2, None)) == []
+    assert arrive((3, 1, True), (4, 1, None)) == [(1, 1, 0, day(3), day(3), True)]
+    assert arrive((5, 1, False), (6, 1, True)) == [(1, 2, 1, day(3), day(6), True)]
 
 
 def test_watched_files_are_each_tried_once_and_in_date_order(warehouse, landing):

@@ -1,6 +1,7 @@
 """How snapshots become versions and deletion marks."""
 
 import random
+from collections import Counter
 from copy import deepcopy
 from datetime import date, datetime, timedelta
 
@@ -9,8 +10,9 @@ import pytest
 
 from recension import tables
 from recension.crime import REPORTS
-from recension.jobs import replaying
-from recension.jobs.merging import IntegrityError, merge_days
+from recension.jobs import indexing, replaying
+from recension.jobs.merging import IntegrityError, merge_days, read_history
+from recension.operators import master_index
 from recension.operators.versioning import MAX_DAYS_PER_PASS, staged_days
 from recension.queries.versions import replay_with_deletion_guard
 from recension.spec import DAY_GRAINED_RULES, VERSION_COLUMNS, Field, Rules, TableSpec
@@ -137,6 +139,10 @@ def test_one_pass_equals_loading_day_by_day_onto_a_damaged_history(spark, wareho
     compared = [name for name in [*VERSION_COLUMNS, *PARCELS.columns] if name != "row_id"]
     assert rows_of(history, *compared) == in_order(tuple(map(version.get, compared)) for version in expected)
 
+    versions = Counter(version["lot"] for version in expected)
+    several = [row for row in rows_of(history, "lot", "row_id") if versions[row[0]] > 1]
+    assert rows_of(warehouse.read(tables.CHANGED_RECORDS), "lot", "row_id") == several
+
     guarded = rules.max_deleted_fraction is not None
     assert guarded == any(not result.accepted for result in results)
     for result, effect in zip(results, effects, strict=True):
@@ -165,6 +171,31 @@ def test_the_guard_allows_exactly_its_limit(spark, warehouse):
     assert [status for _, status in logged] == ["success", "refused - too many deletions", "success"]
 
 
+def test_a_replay_does_not_repeat_a_day_that_opened_no_version(spark, warehouse):
+    snapshots = frame(spark, [{"id": 1, "file_date": day(n), "line_num": 1} for n in (1, 2)], REPORTS.snapshot_schema)
+    assert len(replaying.replay(warehouse, snapshots, REPORTS)) == 2
+    assert replaying.replay(warehouse, snapshots, REPORTS) == []
+
+
+def test_indexed_loads_keep_the_index_in_step_with_the_history(spark, warehouse):
+    rows = [
+        {"id": report_id, "file_date": day(n), "line_num": report_id, "block": block}
+        for report_id, n, block in [(1, 1, "here"), (1, 4, "there"), (2, 4, "here")]
+    ]
+    snapshots = frame(spark, rows, REPORTS.snapshot_schema)
+    first, second = staged_days(snapshots)
+    for staged_day in (first, second, first):
+        indexing.indexed_load(warehouse, snapshots, staged_day)
+    index = warehouse.read(tables.MASTER_INDEX)
+    assert rows_of(index, "start_date", "end_date") == [
+        (datetime(2025, 3, 1), datetime(2025, 3, 3)),
+        (datetime(2025, 3, 4), None),
+    ]
+    history = read_history(warehouse.latest(), REPORTS)
+    assert history.rows.count() == 3
+    assert rows_of(master_index.audit(index, history)) == []
+
+
 def test_a_second_version_with_the_same_start_is_refused(spark, warehouse):
     _build(warehouse, [{"id": 1, "file_date": day(1), "iucr": "A"}])
     again = frame(spark, [{"id": 1, "file_date": day(1), "line_num": 1, "iucr": "B"}], REPORTS.snapshot_schema)
