@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recension.functions.columns import named
-from recension.functions.compare import differing_columns, differs, names_where
+from recension.functions.compare import differs, each_differs, names_where
 from recension.functions.text import for_display
 from recension.operators.diff import edits
 from recension.operators.history import VERSION_ORDER, History
@@ -32,7 +32,7 @@ def field_change_frequency(history: History) -> DataFrame:
         "id",
         *named(
             month="trunc(date(start_date), 'month')",
-            edited=differing_columns(columns, null_safe=True),
+            edited=names_where(each_differs(columns, null_safe=True)),
             null_before=names_where({name: f"old.{name} IS NULL" for name in columns}),
             null_after=names_where({name: f"{name} IS NULL" for name in columns}),
         ),

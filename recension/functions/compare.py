@@ -20,9 +20,9 @@ def any_differs(columns: Iterable[str], old: str = "old.", new: str = "", *, nul
     return "(" + " OR ".join(differs(column, old, new, null_safe=null_safe) for column in columns) + ")"
 
 
-def differing_columns(columns: Iterable[str], old: str = "old.", new: str = "", *, null_safe: bool) -> str:
-    """An array of the names of the columns that differ, in the given order."""
-    return names_where({column: differs(column, old, new, null_safe=null_safe) for column in columns})
+def each_differs(columns: Iterable[str], old: str = "old.", new: str = "", *, null_safe: bool) -> dict[str, str]:
+    """`differs` for each column, as conditions for `names_where` and `text_where`."""
+    return {column: differs(column, old, new, null_safe=null_safe) for column in columns}
 
 
 def names_where(conditions: Mapping[str, str]) -> str:
@@ -31,6 +31,12 @@ def names_where(conditions: Mapping[str, str]) -> str:
     return f"array_remove(array({picks}), '')"
 
 
+def text_where(conditions: Mapping[str, str], separator: str = ",") -> str:
+    """The names whose condition holds as one text, in the given order; empty if none does."""
+    picks = ", ".join(f"IF({condition}, {literal(name)}, NULL)" for name, condition in conditions.items())
+    return f"concat_ws({literal(separator)}, {picks})"
+
+
 def varies(column: str) -> str:
     """An aggregate: whether a group holds several values, null counting as one. Its state has fixed size."""
     return f"(min({column}) IS DISTINCT FROM max({column}) OR count({column}) NOT IN (0, count(*)))"

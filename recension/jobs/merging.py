@@ -1,5 +1,6 @@
 """The steps that every load shares: merge days into a draft's history, check it, refresh what depends on it."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -141,6 +142,8 @@ def _check_new_versions(versions: DataFrame, spec: TableSpec, last_row_id: int,
 
 @dataclass(frozen=True)
 class _Totals:
+    """The size of a history before a pass. Live records are only counted where a guard needs them."""
+
     rows: int
     last_row_id: int
     live_ids: int | None
@@ -176,16 +179,18 @@ def _plan_acceptable(
 
 
 def _results_until_refusal(changes: DataFrame, totals: _Totals, days: Sequence[Day], rules: Rules) -> list[DayResult]:
-    effects = {file_date: counts for file_date, *counts in versioning.day_effects(changes, rules).collect()}
+    effects = {row.file_date: row.asDict() for row in versioning.day_effects(changes, rules).collect()}
     rows, live, results = totals.rows, totals.live_ids, []
     for day in days:
-        new, changed, absent, newly_absent, newly_live = effects.get(day.date, [0] * 5)
+        effect = defaultdict(int, effects.get(day.date, {}))
         # The limit is taken as the decimal it was written as, so that exactly a tenth passes a limit of 0.1.
-        accepted = live is None or newly_absent <= Fraction(str(rules.max_deleted_fraction)) * live
-        rows += new + changed if accepted else 0
-        results.append(DayResult(day, accepted, live, newly_absent, new, changed, absent, rows))
+        accepted = live is None or effect["newly_absent"] <= Fraction(str(rules.max_deleted_fraction)) * live
+        if accepted:
+            rows += effect["new_ids"] + effect["changed_ids"]
+        counts = {name: effect[name] for name in ("newly_absent", "new_ids", "changed_ids", "absent_ids")}
+        results.append(DayResult(day, accepted, live_ids=live, history_rows=rows, **counts))
         if not accepted:
             break
         if live is not None:
-            live += newly_live - newly_absent
+            live += effect["newly_live"] - effect["newly_absent"]
     return results

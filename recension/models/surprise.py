@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recension.functions import geo
 from recension.functions.columns import named, struct
-from recension.functions.compare import differing_columns
+from recension.functions.compare import each_differs, text_where
 from recension.functions.text import literal
 from recension.operators.codes import with_classes
 from recension.operators.history import History
@@ -44,7 +44,7 @@ def unusual_revisions(history: History, codes: DataFrame) -> DataFrame:
     """
     marked = history.derive(history.rows.withColumn("usable", F.expr(geo.USABLE_POSITION)))
     compared = [*history.spec.tracked, "start_date", "updated_on", "district", "latitude", "longitude", "usable"]
-    edited = f"array_join({differing_columns(history.spec.tracked, null_safe=True)}, ',')"
+    edited = text_where(each_differs(history.spec.tracked, null_safe=True))
     traits = {"edited_columns": edited} | _TRAITS
     revisions = with_classes(marked.revisions(compared), codes, old_class="old.iucr", new_class="iucr").select(
         "id", "row_id", "start_date", *named(old_iucr="old.iucr", new_iucr="iucr", **traits)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recension.functions.columns import named, struct
-from recension.functions.compare import all_filled, any_differs, differing_columns, differs, names_where
+from recension.functions.compare import all_filled, any_differs, differs, each_differs, text_where
 from recension.functions.text import literal
 from recension.operators.copies import last_copies, timelines
 from recension.operators.history import History
@@ -44,7 +44,8 @@ def stored_state(history: History, null_safe: bool = False) -> DataFrame:
 def differs_from_stored(columns: Sequence[str], new: str = "", null_safe: bool = False) -> str:
     """SQL: whether a row joined with `stored_state` differs from a current version in any of the columns."""
     low, high = (any_differs(columns, old, new, null_safe=null_safe) for old in ("_least.", "_greatest."))
-    return f"(_has_current AND ({low} OR {high}))"
+    # Without a current version both bounds are null, which only a null-safe comparison would take for a difference.
+    return f"(_has_current AND ({low} OR {high}))" if null_safe else f"({low} OR {high})"
 
 
 def new_records(snapshots: DataFrame, history: History) -> DataFrame:
@@ -56,8 +57,7 @@ def new_records(snapshots: DataFrame, history: History) -> DataFrame:
 
 def changed_rows(snapshots: DataFrame, history: History, null_safe: bool = False) -> DataFrame:
     """Each day's rows that would open a new version, with the tracked `changed_columns` that cause it."""
-    names = names_where({name: differs_from_stored([name], "", null_safe) for name in history.spec.tracked})
-    changed = f"array_join({names}, ',')"
+    changed = text_where({name: differs_from_stored([name], "", null_safe) for name in history.spec.tracked})
     return (
         timelines(snapshots, history.spec)
         .join(stored_state(history.derive(history.current()), null_safe), history.key)
@@ -117,7 +117,7 @@ def change_feed(snapshots: DataFrame, spec: TableSpec) -> DataFrame:
         CASE WHEN old._day IS DISTINCT FROM _day - 1 THEN 'insert'
              WHEN {any_differs(spec.values, null_safe=True)} THEN 'update' END"""
     next_day = "IF(_day < _days AND _seen_next IS DISTINCT FROM _day + 1, 'delete', NULL)"
-    changed = f"IF(op = 'update', array_join({differing_columns(spec.values, null_safe=True)}, ','), NULL)"
+    changed = f"IF(op = 'update', {text_where(each_differs(spec.values, null_safe=True))}, NULL)"
     return (
         rows.selectExpr(
             f"stack(2, file_date, {own}, _next_date, {next_day}) AS (file_date, op)", "old", *spec.columns

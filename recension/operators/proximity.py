@@ -1,7 +1,7 @@
 """What other datasets observed close to each crime report, in place and in time.
 
-Pairs of entries are never listed, because a default address can hold a large share of all of them. The
-observations of one dataset at one position within one period form a *spot*. Reports are joined to the spots
+A default address can hold a large share of all entries, so entries at one position are not paired one by one.
+The observations of one dataset at one position within one period form a *spot*. Reports are joined to the spots
 near them through a grid, and how many of a spot's observations fall into a report's time window is read off
 a running count. The result is exact.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recension.crime import SUMMARY_COLUMNS
 from recension.functions.columns import named, struct
-from recension.functions.compare import names_where, varies
+from recension.functions.compare import text_where, varies
 from recension.functions.text import for_display, literal
 from recension.operators.codes import INDEX_CRIME, with_listed_codes
 from recension.operators.history import VERSION_ORDER, History
@@ -24,10 +24,9 @@ _OFFENCE = ("iucr", "primary_type || ' - ' || description AS description", "fbi_
 
 def change_list(history: History) -> DataFrame:
     """One row per changed report: the greatest value of each summary column, and the fields that vary."""
-    changed_fields = names_where({label: varies(name) for name, label in history.spec.labels.items()})
     summaries = history.per_record(
         **{name: f"max({name})" for name in SUMMARY_COLUMNS},
-        changed_fields=f"array_join({changed_fields}, ', ')",
+        changed_fields=text_where({label: varies(name) for name, label in history.spec.labels.items()}, ", "),
         code_changed=varies("iucr"),
     )
     return summaries.where("versions > 1").selectExpr(

@@ -21,7 +21,7 @@ from recension.plans.sizes import empty_frame
 from recension.sources.filesystem import Location
 
 _EDITIONS = "_editions"
-_PART = "_part"
+_PART = "table_part"
 
 
 class ConcurrentWriteError(RuntimeError):

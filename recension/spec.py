@@ -24,7 +24,7 @@ VERSION_COLUMNS = {
 # Columns that the library puts beside a table's own.
 _RESERVED_NAMES = {
     *VERSION_COLUMNS,
-    *("filename", "pos", "line_bytes", "fault", "file_date", "line_num"),
+    *("filename", "pos", "line_bytes", "fault", "file_date", "line_num", "table_part"),
     *("old", "next", "position", "versions", "op", "changed_columns", "column_name"),
 }
 

@@ -99,7 +99,7 @@ def follow_weekly_counts(
     """Keeps exact counts of distinct reports and arrests per snapshot, week of the incident and class.
 
     An append-only table remembers which reports each count includes, and a batch adds only those that are
-    new. It is compared with the members of its own days alone, so its cost does not grow with the archive.
+    new. It is compared with the members of its own days alone; the others are skipped in the scan.
     """
     group = ["file_date", "week_start", "offence_class"]
 
