@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="recension-"))
     return context.getCheckpointDir()
@@ -37,6 +37,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Computes the rows once, into a table in the shared folder.
+
+    Unlike a checkpoint it is compressed, has a known size, and lets later steps prune columns.
+    """
+    return _written(rows, new_folder(rows.sparkSession))
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
 class Scratch:
     """A job's own folder of work tables, which it makes on first use and removes when the job ends."""
 
@@ -50,10 +63,8 @@ class Scratch:
         self._folder.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Writes the rows and reads them back, so that later steps can prune columns and know the size."""
-        path = str(self._folder / uuid.uuid4().hex)
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        """Like `stored`, for rows that are not needed after the job."""
+        return _written(rows, self._folder / uuid.uuid4().hex)
 
     def measured(self, rows: DataFrame) -> DataFrame:
         """Rows that may be far fewer than Spark estimates. Written down, they may prove fit to broadcast."""

@@ -49,12 +49,12 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Puts a new small file into this folder, whole or not at all."""
         draft = self.hidden_child()
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         try:
