@@ -7,9 +7,8 @@ edges never grows, and the number of passes is polylogarithmic in a component's
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recension.plans import along
 from recension.plans.groups import Groups
-from recension.plans.scratch import checkpoint
+from recension.plans.scratch import Scratch, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,12 +16,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots get no row, just like nodes without edges.
     """
-    links = checkpoint(edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour"))
-    while not _forms_stars(links):
-        # The first step gives no node more lower neighbours than it had, so one look for hubs serves both.
-        nodes = Groups(_both_ways(links), ["node"])
-        links = checkpoint(_small_star(_large_star(links, nodes), nodes))
-    return links.selectExpr("node", "neighbour AS root").distinct()
+    with Scratch(edges.sparkSession) as scratch:
+        downward = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
+        links = scratch.keep(downward.distinct())
+        while not _forms_stars(links):
+            # The first step gives no node more lower neighbours than it had, so one look for hubs serves both.
+            nodes = Groups(_both_ways(links), ["node"])
+            for step in (_large_star, _small_star):
+                links = scratch.keep(step(links, nodes).distinct())
+        return stored(links.selectExpr("node", "neighbour AS root"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -30,8 +32,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_lowest_neighbour(links: DataFrame, nodes: Groups) -> DataFrame:
-    distinct = nodes.cluster(links).distinct()
-    return nodes.scan(distinct, ["neighbour"], lowest=along.overall(F.min, "neighbour"))
+    return nodes.join(links, links.groupBy("node").agg(F.min("neighbour").alias("lowest")))
 
 
 def _large_star(links: DataFrame, nodes: Groups) -> DataFrame:

@@ -5,30 +5,40 @@ their rows are spread over many tasks. The sample only steers the plan: results
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recension.plans.along import WindowColumn
-from recension.plans.scratch import checkpoint
-from recension.plans.sizes import is_small
+from recension.plans.scratch import stored
+from recension.plans.sizes import has_shuffle, is_small, size_of
 
 GROUP_ROWS_SETTING = "spark.recension.maxGroupRows"
 _DEFAULT_GROUP_ROWS = 100_000
 
+# The keys, cuts and carries of hot groups are broadcast up to this size, and joined by a salted shuffle beyond it.
+HOT_BYTES_SETTING = "spark.recension.hotKeyBytes"
+_DEFAULT_HOT_BYTES = 16 * 1024 * 1024
+
 # A group at the threshold leaves this many rows in the sample and is cut into a quarter as many slices.
 _SAMPLED_ROWS = 32
 _SAMPLED_ROWS_PER_SLICE = 4
-
-# These two bound the hot keys, cuts and carries that are broadcast. A group that is not among the thousand
-# largest holds less than a thousandth of the rows, and takes the plain path.
-_MAX_HOT_GROUPS = 1_000
-_MAX_SLICES = 16_000
+# With this many slices in every task, a group is spread as evenly as it can be.
+_SLICES_PER_TASK = 8
 
 _TOP_SALTS = 64
 
 
+@dataclass(frozen=True)
+class _HotGroups:
+    """`table` has the `_key` of every hot group, its number of `_slices` and the `_slice_rows` in each."""
+
+    table: DataFrame
+    most_slices: int
+
+
 class Groups:
     """The groups that `keys` form in `rows`. The methods take `rows` or any frame derived from it."""
 
@@ -53,10 +63,10 @@ class Groups:
         if self._hot is None:
             return rows.join(other, self.keys, how)
         # The input partition is a salt that a retried task repeats and that also spreads identical rows.
-        salted = self._attach(rows, self._hot).withColumn(
+        salted = self._attach(rows, self._hot.table).withColumn(
             "_salt", F.expr("spark_partition_id() % coalesce(_slices, 1)")
         )
-        repeated = self._attach(other, self._hot).withColumn(
+        repeated = self._attach(other, self._hot.table).withColumn(
             "_salt", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
         )
         return salted.drop("_slices").join(repeated.drop("_slices"), [*self.keys, "_salt"], how).drop("_salt")
@@ -71,9 +81,11 @@ class Groups:
             whole = Window.partitionBy(*self.keys).orderBy(*terms)
             return rows.withColumns({name: column.within(whole) for name, column in columns.items()})
 
+        # Cuts and carries each read a few columns of the rows, which must not repeat a shuffle.
+        rows = stored(rows) if has_shuffle(rows) else rows
         place = F.struct(*(term.alias(f"term_{i}") for i, term in enumerate(terms)))
-        cuts = min(self._hot.agg(F.sum("_slices")).first()[0] or 0, _MAX_SLICES)
-        with_cuts = self._attach(rows, self._draw_cuts(rows, place, cuts))
+        cuts = 2 * self._hot.most_slices
+        with_cuts = self._attach(rows, self._draw_cuts(rows, place))
         carries = self._carries(_sliced(with_cuts.where("_cuts IS NOT NULL"), place, cuts), place, columns)
         one_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*terms)
         within = _sliced(with_cuts, place, cuts).withColumn(
@@ -86,23 +98,30 @@ class Groups:
         return self._attach(within, carries, "_slice").withColumns(combined).drop("_slice", "_within", "_carry")
 
     @cached_property
-    def _hot(self) -> DataFrame | None:
-        """The key of each hot group and the number of slices it needs, or None if no group is hot."""
+    def _hot(self) -> _HotGroups | None:
         if is_small(self._rows):
             return None
-        threshold = int(self._rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
+        threshold = self._setting(GROUP_ROWS_SETTING, _DEFAULT_GROUP_ROWS)
         sampled = min(_SAMPLED_ROWS, threshold)
-        hot = (
+        slices = f"least(ceil(count / {_SAMPLED_ROWS_PER_SLICE}), {_SLICES_PER_TASK * self._tasks})"
+        hot = stored(
             self._rows.select(self._key)
             .sample(sampled / threshold, seed=0)
             .groupBy("_key")
             .count()
             .where(f"count >= {sampled}")
-            .orderBy(F.desc("count"))
-            .limit(_MAX_HOT_GROUPS)
-            .selectExpr("_key", f"least(ceil(count / {_SAMPLED_ROWS_PER_SLICE}), {_MAX_SLICES}) AS _slices")
+            .withColumn("_slices", F.expr(slices))
+            .selectExpr("_key", "_slices", f"ceil(count * {threshold / sampled}D / _slices) AS _slice_rows")
         )
-        return None if hot.isEmpty() else checkpoint(hot)
+        widest = hot.orderBy(F.desc("_slices")).first()
+        return _HotGroups(hot, widest["_slices"]) if widest else None
+
+    @property
+    def _tasks(self) -> int:
+        return int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def _setting(self, name: str, default: int) -> int:
+        return int(self._rows.sparkSession.conf.get(name, str(default)))
 
     @property
     def _key(self) -> Column:
@@ -112,21 +131,27 @@ class Groups:
     def _attach(self, rows: DataFrame, per_hot_group: DataFrame, *also_on: str) -> DataFrame:
         on = ["_key", *also_on]
         added = [name for name in per_hot_group.columns if name not in on]
-        joined = rows.select("*", self._key).join(F.broadcast(per_hot_group), on, "left")
-        return joined.select(*rows.columns, *added)
-
-    def _draw_cuts(self, rows: DataFrame, place: Column, cuts: int) -> DataFrame:
+        keyed = rows.select("*", self._key)
+        if size_of(per_hot_group) <= self._setting(HOT_BYTES_SETTING, _DEFAULT_HOT_BYTES):
+            per_hot_group = F.broadcast(per_hot_group)
+        elif not also_on:
+            # No row knows yet whether its group is hot, so all are salted alike.
+            lanes = min(self._hot.most_slices, self._tasks)
+            keyed = keyed.withColumn("_lane", F.spark_partition_id() % lanes)
+            per_hot_group = per_hot_group.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+            on.append("_lane")
+        return keyed.join(per_hot_group, on, "left").select(*rows.columns, *added)
+
+    def _draw_cuts(self, rows: DataFrame, place: Column) -> DataFrame:
         """Per hot group, the sorted places at which it is cut.
 
         They are rows drawn at random, so the slices come out even whatever the values are.
         """
-        return checkpoint(
-            rows.select(self._key, place.alias("_place"))
-            .join(F.broadcast(self._hot), "_key", "semi")
-            .orderBy(F.xxhash64("_key", "_place"))
-            .limit(cuts)
-            .groupBy("_key")
-            .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        return stored(
+            self._attach(rows.select(*self.keys, place.alias("_place")), self._hot.table)
+            .where(F.xxhash64(*self.keys, "_place") % F.col("_slice_rows") == 0)
+            .groupBy(self._key)
+            .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
         )
 
     def _carries(self, hot_rows: DataFrame, place: Column, columns: dict[str, WindowColumn]) -> DataFrame:
@@ -136,13 +161,14 @@ class Groups:
         )
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
         carry = F.struct(*(column.carry(F.col(name), slices).alias(name) for name, column in columns.items()))
-        return checkpoint(summaries.select(self._key, "_slice", carry.alias("_carry")))
+        return stored(summaries.select(self._key, "_slice", carry.alias("_carry")))
 
 
 def _sliced(rows: DataFrame, place: Column, cuts: int) -> DataFrame:
     """Replaces `_cuts` with `_slice`, the number of cuts at or before the row; null outside hot groups.
 
-    It is a binary search with one projection per step, which stays inside generated code.
+    It is a binary search among the first `cuts` or more, with one projection per step, which stays inside
+    generated code.
     """
     rows = rows.withColumn("_slice", F.expr("IF(_cuts IS NULL, NULL, 0)"))
     for bit in reversed(range(cuts.bit_length())):

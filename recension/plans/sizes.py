@@ -1,5 +1,6 @@
 """Decisions that depend on how large a frame is."""
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -11,13 +12,20 @@ SMALL_BYTES_SETTING = "spark.recension.smallBytes"
 _DEFAULT_SMALL_BYTES = 8 * 1024 * 1024
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics, which start from the sizes of the files read, fit the set bound.
+def size_of(rows: DataFrame) -> int:
+    """The bytes by Spark's statistics, which start from the sizes of the files read.
 
     Unknown sizes count as huge and filters as keeping everything. Only an explode is underrated, by its fan-out.
     """
-    bound = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(_DEFAULT_SMALL_BYTES)))
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= bound
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    return size_of(rows) <= int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(_DEFAULT_SMALL_BYTES)))
+
+
+def has_shuffle(rows: DataFrame) -> bool:
+    return bool(re.search(r"\bExchange ", rows._jdf.queryExecution().executedPlan().toString()))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from recension.plans import along
 from recension.plans.components import connected_components
-from recension.plans.groups import GROUP_ROWS_SETTING, Groups, top_per_group
-from tests.helpers import assert_same_rows, frame, in_order, rows_of, settings
+from recension.plans.groups import GROUP_ROWS_SETTING, HOT_BYTES_SETTING, Groups, top_per_group
+from recension.plans.ordered import scan_in_order
+from tests.helpers import assert_same_rows, frame, in_order, plan_of, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +68,35 @@ def test_no_task_gets_the_third_of_all_rows_that_one_key_holds(spark, as_if_larg
             assert max(task[1] for task in tasks) < 15_000
 
 
+@pytest.mark.parametrize("hot_bytes", [10**9, -1], ids=["broadcast", "shuffled"])
+def test_thousands_of_hot_groups_are_all_split(spark, as_if_large, hot_bytes):
+    rows = spark.range(1500 * 200, numPartitions=16).selectExpr("id % 1500 AS k", "id DIV 1500 AS place")
+    with settings(spark, {HOT_BYTES_SETTING: hot_bytes, "spark.sql.adaptive.enabled": False}):
+        groups = Groups(rows, ["k"])
+        scanned = groups.scan(rows, ["place"], n=along.position())
+        joined = groups.join(rows, spark.range(1500).selectExpr("id AS k")).selectExpr("*", "place + 1 AS n")
+        for result in (scanned, joined):
+            assert ("Broadcast" in plan_of(result)) == (hot_bytes > 0)
+            placed = result.withColumn("task", F.spark_partition_id()).groupBy("k")
+            per_group = rows_of(placed.agg(F.count_distinct("task"), F.expr("count_if(n = place + 1)")))
+            assert len(per_group) == 1500 and all(tasks > 1 and right == 200 for _, tasks, right in per_group)
+
+
+def test_slicing_does_not_repeat_an_earlier_shuffle(skewed, as_if_large):
+    groups = Groups(skewed, ["k"])
+    twice = groups.scan(groups.scan(skewed, ["place"], n=along.position()), ["-n"], back=along.position())
+    assert plan_of(twice).count("Exchange hashpartitioning") == 1
+
+
+def test_a_window_over_a_whole_table_is_computed_in_ranges(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        columns = {"total": along.running_sum("id"), "before": along.previous("id"), "size": along.group_size()}
+        scanned = scan_in_order(spark.range(1000).repartition(5), ["id"], **columns)
+        rows = rows_of(scanned.select("id", "total", "before.id", "size", F.spark_partition_id()))
+    assert [row[:4] for row in rows] == [(n, n * (n + 1) // 2, n - 1 if n else None, 1000) for n in range(1000)]
+    assert len({row[4] for row in rows}) > 3
+
+
 def test_top_per_group(skewed, skewed_rows):
     expected = [
         (key, place, rank)
