@@ -43,9 +43,7 @@ class PiiTagger:
         It holds every pattern match, and those of the model's spans that lie in none. A null text has no spans.
         """
         findings = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-        # A text without a cue cannot have a span, so it need not leave the JVM.
-        text = whole_text(text)
-        return by_slices(self._find, findings, F.when(text.rlike(CUE), text).otherwise(""))
+        return by_slices(self._find, findings, _if_cued(text))
 
     def find(self, docs: DataFrame) -> DataFrame:
         """One row per document: `doc_id` and `spans`."""
@@ -56,14 +54,16 @@ class PiiTagger:
 
         Spans that overlap become one, under the kind of the first. A text without spans, or null, stays as it is.
         """
-        found = docs.select(F.struct("*").alias("row"), self.spans().alias("spans"))
-        text, spans = F.col("row.text"), F.col("spans")
-        redacted = F.when(F.size(spans) > 0, _replace_spans(whole_text(text), spans)).otherwise(text)
-        return found.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
+        return docs.withColumn("text", F.coalesce(by_slices(self._redact, "string", _if_cued("text")), "text"))
 
     def _find(self, texts: pa.Array) -> pa.Array:
         return pa.array([find_spans(self.model.value, text) if text else [] for text in texts.to_pylist()], _FINDINGS)
 
+    def _redact(self, texts: pa.Array) -> pa.Array:
+        """Null where there is nothing to replace."""
+        found = ((text, text and find_spans(self.model.value, text)) for text in texts.to_pylist())
+        return pa.array([_replace_spans(text, spans) if spans else None for text, spans in found], pa.string())
+
 
 def bootstrap_tagger(docs: DataFrame, from_corpus: int = 500, made_up: int = 3000, seed: int = 0) -> PiiTagger:
     """Trains without annotations: on at most `from_corpus` of the documents' pattern matches, and made-up sentences."""
@@ -151,12 +151,15 @@ def _sure_examples(text: str) -> Iterator[tuple[str, list[Span]]]:
             yield text[first : min(latest, end + _CONTEXT_CHARS)], [Span(kind, start - first, end - first)]
 
 
-def _replace_spans(text: Column, spans: Column) -> Column:
-    def advance(state: Column, span: Column) -> Column:
-        kept = text.substr(state.read + 1, span.start - state.read)
-        longer = F.concat(state.written, kept, F.lit("["), F.upper(span.kind), F.lit("]"))
-        written = F.when(span.start >= state.read, longer).otherwise(state.written)
-        return F.struct(F.greatest(state.read, span.end).alias("read"), written.alias("written"))
+def _if_cued(text: Column | str) -> Column:
+    """A text without a cue cannot have a span, so it need not leave the JVM."""
+    return F.when(whole_text(text).rlike(CUE), whole_text(text)).otherwise("")
+
 
-    nothing = F.struct(F.lit(0).alias("read"), F.lit("").alias("written"))
-    return F.aggregate(spans, nothing, advance, lambda state: F.concat(state.written, F.substr(text, state.read + 1)))
+def _replace_spans(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
+    pieces, read = [], 0
+    for kind, start, end, _ in spans:
+        if start >= read:
+            pieces += [text[read:start], f"[{kind.upper()}]"]
+        read = max(read, end)
+    return "".join(pieces) + text[read:]
