@@ -50,6 +50,14 @@ class Groups:
         """Shuffles once by the key, if that is safe, for several later steps on the key or on finer keys."""
         return rows.repartition(*self.keys) if self._hot is None else rows
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the groups that fit one task, and those of the hot groups if there are any."""
+        if self._hot is None:
+            return rows, None
+        marked = self._attach(rows, self._hot.table)
+        cold, hot = (marked.where(f"_slices IS {test}").select(*rows.columns) for test in ("NULL", "NOT NULL"))
+        return cold, hot
+
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join on the key: a broadcast if `other` is small, else `shuffle_join`."""
         if is_small(other):
@@ -63,10 +71,9 @@ class Groups:
         if self._hot is None:
             return rows.join(other, self.keys, how)
         # The input partition is a salt that a retried task repeats and that also spreads identical rows.
-        salted = self._attach(rows, self._hot.table).withColumn(
-            "_salt", F.expr("spark_partition_id() % coalesce(_slices, 1)")
-        )
-        repeated = self._attach(other, self._hot.table).withColumn(
+        slices = self._hot.table.select("_key", "_slices")
+        salted = self._attach(rows, slices).withColumn("_salt", F.expr("spark_partition_id() % coalesce(_slices, 1)"))
+        repeated = self._attach(other, slices).withColumn(
             "_salt", F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
         )
         return salted.drop("_slices").join(repeated.drop("_slices"), [*self.keys, "_salt"], how).drop("_salt")

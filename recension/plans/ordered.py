@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recension.plans.along import WindowColumn
+from recension.plans.along import WindowColumn, position
 from recension.plans.scratch import stored
 
 
@@ -18,6 +18,15 @@ def scan_in_order(rows: DataFrame, order: Sequence[str], **columns: WindowColumn
     """
     terms = [F.expr(term) for term in order]
     place = F.struct(*(term.alias(f"term_{i}") for i, term in enumerate(terms)))
+    return _scan(rows, terms, place, columns)
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Adds each row's `position`, from 1, in an order whose terms may also descend."""
+    return _scan(rows, order, F.lit(None), {"position": position()})
+
+
+def _scan(rows: DataFrame, terms: Sequence[Column | str], place: Column, columns: dict[str, WindowColumn]) -> DataFrame:
     # Ranges come from a sample, so they are written down to keep a retried stage from drawing other ones.
     ranges = stored(rows.repartitionByRange(*terms).withColumn("_range", F.spark_partition_id()))
 
