@@ -88,7 +88,7 @@ def reverted_edits(history: History) -> DataFrame:
         exact_after=lambda name: f"string({name})",
         original_value=lambda name: for_display(f"old.{name}", spec.types[name]),
         interim_value=lambda name: for_display(name, spec.types[name]),
-    )
+    ).drop("old", *(name for name in known.columns if name not in (*history.key, *VERSION_ORDER)))
     return (
         history.derive(value_changes)
         .scan(["column_name", *VERSION_ORDER], next=along.following("column_name", "exact_after", "start_date"))

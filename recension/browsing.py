@@ -40,6 +40,9 @@ class Reports:
     def reclassified(self, page: Page) -> DataFrame:
         return page.of_records(feed.json_arrays(reports.reclassified(self._changed, self._codes), "id"), "id")
 
+    def classified_versions(self) -> DataFrame:
+        return reports.classified_versions(self._changed, self._codes)
+
     def feed(self, request: FeedRequest) -> str:
         """One page of column histories as a JSON document."""
         total_count = reports.row_totals(self._changed).first().row_count

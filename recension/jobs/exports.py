@@ -8,7 +8,7 @@ from recension.operators import feed
 from recension.operators.feed import FeedRequest
 from recension.operators.history import History
 from recension.operators.reports import row_totals
-from recension.plans.scratch import checkpoint
+from recension.plans.scratch import stored
 from recension.sources.landing import write_file
 from recension.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def export_histories(warehouse: Warehouse, history: History) -> DataFrame:
 def export_feed_page(warehouse: Warehouse, history: History, request: FeedRequest) -> DataFrame:
     """Writes one page of the feed as a JSON document, and returns its records with the `total_count`."""
     [key] = history.key
-    page = checkpoint(feed.feed_page(history, request))
+    page = stored(feed.feed_page(history, request))
     total_count = row_totals(history).first().row_count
     with warehouse.publishing() as draft:
         draft.replace(FEED_PAGE, feed.feed_document(page, key, request, total_count), "text")
@@ -44,9 +44,9 @@ def export_feed_page(warehouse: Warehouse, history: History, request: FeedReques
 def export_report(warehouse: Warehouse, name: str, report: DataFrame, key: str = "id") -> DataFrame:
     """Stores a report's rows as `name` and, as `<name>_json`, one JSON array per record. Returns the rows."""
     with warehouse.publishing() as draft:
-        stored = draft.replace(name, report)
-        draft.replace(f"{name}_json", feed.json_arrays(stored, key).select("versions_json"), "text")
-    return stored
+        rows = draft.replace(name, report)
+        draft.replace(f"{name}_json", feed.json_arrays(rows, key).select("versions_json"), "text")
+    return rows
 
 
 def export_as_of(warehouse: Warehouse, history: History, moment: datetime) -> DataFrame:

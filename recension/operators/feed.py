@@ -16,9 +16,12 @@ from recension.functions.columns import named, struct
 from recension.functions.text import iso_timestamp, literal
 from recension.operators.history import VERSION_ORDER, History
 from recension.operators.paging import Page
-from recension.plans.scratch import checkpoint
+from recension.plans.scratch import stored
 from recension.plans.sizes import broadcast_if_small
 
+# A page is one JSON document, which one task assembles and its reader has to hold.
+MAX_PAGE_RECORDS = 10_000
+
 
 @dataclass(frozen=True)
 class FeedRequest:
@@ -32,6 +35,8 @@ class FeedRequest:
     def __post_init__(self):
         if self.sort_order not in ("asc", "desc"):
             raise ValueError("sort_order must be 'asc' or 'desc'")
+        if self.limit > MAX_PAGE_RECORDS:
+            raise ValueError(f"one document holds {MAX_PAGE_RECORDS} records at most; page through them or export all")
 
 
 def column_histories(history: History) -> DataFrame:
@@ -67,7 +72,7 @@ def feed_page(history: History, request: FeedRequest) -> DataFrame:
         records.selectExpr(*history.key, f"last.{request.order_by} AS sort_value"),
         [direction("sort_value"), *history.key],
     )
-    keys = checkpoint(keys)
+    keys = stored(keys)
     return column_histories(history.of_keys(keys)).join(broadcast_if_small(keys), history.key)
 
 

@@ -10,9 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recension.functions.columns import named
+from recension.plans.ordered import numbered
+from recension.plans.scratch import stored
 
 PAGE_ROWS = 100
-MAX_LIMIT = 1000
+MAX_VERSION_ROWS = 1000
+
+# A page that ends within this many rows is a top-k. One that ends later is cut from a distributed numbering.
+TOP_ROWS = 10_000
+
+_MAX_POSITION = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -28,39 +35,53 @@ class Page:
     def parse(cls, limit: object = None, offset: object = None, page: object = None) -> Page:
         """A page from arguments as a person typed them; it never fails.
 
-        The limit is capped. If the limit or the offset is unreadable, both take their defaults. A readable
-        page number replaces the offset, and counts pages of `PAGE_ROWS` whatever the limit.
+        If the limit or the offset is unreadable, both take their defaults. A readable page number replaces the
+        offset, and counts pages of `limit` rows.
         """
         try:
-            capped = PAGE_ROWS if limit is None else min(int(limit), MAX_LIMIT)
-            parsed = cls(capped, 0 if offset is None else int(offset))
+            parsed = cls(PAGE_ROWS if limit is None else int(limit), 0 if offset is None else int(offset))
         except (TypeError, ValueError):
             parsed = cls()
+        return parsed._turned_to(page, parsed.limit)
+
+    @classmethod
+    def parse_for_versions(cls, limit: object = None, offset: object = None, page: object = None) -> Page:
+        """The version list's own rules: at most `MAX_VERSION_ROWS`, and pages of `PAGE_ROWS` whatever the limit."""
+        parsed = cls.parse(limit, offset)
+        return cls(min(parsed.limit, MAX_VERSION_ROWS), parsed.offset)._turned_to(page, PAGE_ROWS)
+
+    def _turned_to(self, page: object, stride: int) -> Page:
         with suppress(TypeError, ValueError):
-            return cls(parsed.limit, max(int(page) - 1, 0) * PAGE_ROWS)
-        return parsed
+            return Page(self.limit, max(int(page) - 1, 0) * stride)
+        return self
 
     @property
     def end(self) -> int:
         return self.offset + self.limit
 
-    def of(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        """This page of the rows in a total order, with their `position` in the whole list.
+    @property
+    def is_near_top(self) -> bool:
+        return self.end <= TOP_ROWS
 
-        It is a top-k, not a sort: each task keeps `end` rows, and the window sees only the page.
-        """
-        page = rows.orderBy(*order).offset(self.offset).limit(self.limit)
-        position = F.row_number().over(Window.orderBy(*order)).cast("bigint") + self.offset
-        return page.select(position.alias("position"), "*")
+    def of(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """This page of the rows in a total order, with their `position` in the whole list. Past the end it is empty."""
+        if self.is_near_top:
+            page = rows.orderBy(*order).offset(self.offset).limit(self.limit)
+            page = page.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint") + self.offset)
+        else:
+            after, until = min(self.offset, _MAX_POSITION), min(self.end, _MAX_POSITION)
+            page = numbered(rows, order).where(f"position > {after}L AND position <= {until}L")
+        return page.select("position", *rows.columns)
 
     def of_records(self, records: DataFrame, key: str) -> DataFrame:
         """This page of a report with one row per record, and the totals of the whole report beside each row."""
-        return with_totals(self.of(records, [key]), records.agg(*page_totals("count(*)")))
+        records = stored(records)
+        return with_totals(self.of(records, [key]), records.agg(*page_totals("count(*)", max(self.limit, 1))))
 
 
-def page_totals(rows: str) -> list[Column]:
+def page_totals(rows: str, page_rows: int = PAGE_ROWS) -> list[Column]:
     """Given the SQL for a number of rows: `row_count`, and the `page_count` that they fill."""
-    return named(row_count=rows, page_count=f"({rows} + {PAGE_ROWS - 1}) DIV {PAGE_ROWS}")
+    return named(row_count=rows, page_count=f"ceil({rows} / {page_rows}D)")
 
 
 def with_totals(page: DataFrame, totals: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recension.crime import SUMMARY_COLUMNS
 from recension.functions.columns import named, struct
 from recension.functions.compare import text_where, varies
-from recension.functions.text import for_display, literal
+from recension.functions.text import for_display, for_identity, literal
 from recension.operators.codes import INDEX_CRIME, with_listed_codes
 from recension.operators.history import VERSION_ORDER, History
 from recension.operators.paging import Page, page_totals, with_totals
@@ -20,6 +20,7 @@ from recension.plans import along
 UPDATE_ORDER = ("updated_on IS NULL", "updated_on", *VERSION_ORDER)
 
 _OFFENCE = ("iucr", "primary_type || ' - ' || description AS description", "fbi_code", "index_code")
+_CROSSED = "(_on_boundary AND _lowest <> _highest) IS TRUE"
 
 
 def change_list(history: History) -> DataFrame:
@@ -38,25 +39,45 @@ def record_detail(changed: History, codes: DataFrame) -> DataFrame:
     """One row per report and field, with the field's value in each version and whether it varies."""
     fields = [(name, label, changed.spec.types[name]) for name, label in changed.spec.labels.items()]
     fields.insert(list(changed.spec.labels).index("iucr") + 1, ("index_crime", "Index crime?", "string"))
-    version = ", ".join([f"struct({', '.join(UPDATE_ORDER)}, listed_iucr)", *(name for name, _, _ in fields)])
+    headings = {name: {"field_no": str(n), "field": literal(label)} for n, (name, label, _) in enumerate(fields, 1)}
+    kinds = {name: kind for name, _, kind in fields}
+    place = f"struct({', '.join(UPDATE_ORDER)}, listed_iucr)"
+    versions = with_listed_codes(changed.rows, codes).select("*", *named(index_crime=INDEX_CRIME, place=place))
+    cold, hot = changed.groups.split(versions)
+    detail = _detail_by_report(cold, headings, kinds)
+    return detail if hot is None else detail.unionByName(_detail_by_field(hot, headings, kinds))
+
+
+def _detail_by_report(versions: DataFrame, headings: dict[str, dict], kinds: dict[str, str]) -> DataFrame:
+    """Gathers each report's versions once, and then takes them apart by field."""
     described = (
         struct(
-            field_no=str(number),
-            field=literal(label),
+            **headings[name],
             field_values=f"transform(versions.{name}, value -> {for_display('value', kind)})",
-            varies=f"size(array_distinct(versions.{name})) > 1",
+            varies=f"exists(versions.{name}, value -> value IS DISTINCT FROM versions[0].{name})",
         )
-        for number, (name, label, kind) in enumerate(fields, start=1)
+        for name, kind in kinds.items()
     )
     return (
-        with_listed_codes(changed.rows, codes)
-        .withColumn("index_crime", F.expr(INDEX_CRIME))
-        .groupBy("id")
-        .agg(*named(versions=f"sort_array(collect_list(struct({version})))"))
+        versions.groupBy("id")
+        .agg(*named(versions=f"sort_array(collect_list(struct(place, {', '.join(kinds)})))"))
         .selectExpr("id", f"inline(array({', '.join(described)}))")
     )
 
 
+def _detail_by_field(versions: DataFrame, headings: dict[str, dict], kinds: dict[str, str]) -> DataFrame:
+    """Takes the versions apart first, so that the fields of one report spread over tasks."""
+    cells = (
+        struct(**headings[name], shown=for_display(name, kind), exact=for_identity(name, kind))
+        for name, kind in kinds.items()
+    )
+    return (
+        versions.selectExpr("id", "place", f"inline(array({', '.join(cells)}))")
+        .groupBy("id", "field_no", "field")
+        .agg(*named(field_values="sort_array(collect_list(struct(place, shown))).shown", varies=varies("exact")))
+    )
+
+
 def deleted_records(changed: History, codes: DataFrame) -> DataFrame:
     """The versions that are marked as deleted, in order, with their listed class."""
     pairs = changed.derive(with_listed_codes(changed.rows.where("deleted_flag"), codes))
@@ -69,18 +90,31 @@ def reclassified(changed: History, codes: DataFrame) -> DataFrame:
 
     A report qualifies if its versions have several classes, a missing one included, and one is I or N.
     """
-    pairs = changed.derive(with_listed_codes(changed.rows, codes)).scan(
-        [*UPDATE_ORDER, "listed_iucr"],
-        position=along.position(),
-        _lowest=along.overall(F.min, "struct(index_code)"),
-        _highest=along.overall(F.max, "struct(index_code)"),
-        _on_boundary=along.overall(F.max, "index_code IN ('I', 'N')"),
+    shown = with_listed_codes(changed.rows, codes).selectExpr(
+        "id", *_OFFENCE, "updated_on", *VERSION_ORDER, "listed_iucr"
     )
-    return pairs.where("_on_boundary AND _lowest <> _highest").selectExpr(
-        "id", "int(position) AS position", *_OFFENCE, "updated_on"
+    pairs = changed.derive(shown).scan([*UPDATE_ORDER, "listed_iucr"], position=along.position(), **_class_range())
+    return pairs.where(_CROSSED).selectExpr(
+        "id", "int(position) AS position", "iucr", "description", "fbi_code", "index_code", "updated_on"
     )
 
 
+def classified_versions(changed: History, codes: DataFrame) -> DataFrame:
+    """Every version under each listed code that it matches, and whether its report counts as `reclassified`."""
+    columns = ("id", "start_date", "deleted_on", "iucr", "listed_iucr", "index_code")
+    pairs = changed.derive(with_listed_codes(changed.rows, codes).select(*columns))
+    return pairs.scan(["start_date", "listed_iucr"], **_class_range()).select(*columns, *named(reclassified=_CROSSED))
+
+
+def _class_range() -> dict[str, along.WindowColumn]:
+    """What `_CROSSED` needs to know of all a report's versions."""
+    return {
+        "_lowest": along.overall(F.min, "struct(index_code)"),
+        "_highest": along.overall(F.max, "struct(index_code)"),
+        "_on_boundary": along.overall(F.max, "index_code IN ('I', 'N')"),
+    }
+
+
 def labelled(rows: DataFrame, history: History, *kept: str) -> DataFrame:
     """The `kept` columns, then the displayed ones under their labels in lower case with underscores."""
     names = {label.lower().replace(" ", "_"): name for name, label in history.spec.labels.items()}
@@ -95,6 +129,8 @@ def row_totals(history: History) -> DataFrame:
 def versions_page(history: History, page: Page) -> DataFrame:
     """A page of the versions of changed reports, by id and age, with the totals of the whole list."""
     # Only the key column is aggregated. No more than `page.end` reports can reach the page.
-    first_keys = history.changed_keys().orderBy(*history.key).limit(page.end)
-    versions = page.of(history.of_keys(first_keys).rows, [*history.key, *VERSION_ORDER])
+    keys = history.changed_keys()
+    if page.is_near_top:
+        keys = keys.orderBy(*history.key).limit(page.end)
+    versions = page.of(history.of_keys(keys).rows, [*history.key, *VERSION_ORDER])
     return with_totals(labelled(versions, history, "position"), row_totals(history))

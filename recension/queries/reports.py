@@ -32,7 +32,7 @@ def report_record_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_deleted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed reports that later vanished, version by version; also exported as JSON."""
     data = Dataset(spark, data_dir)
-    report = reports.deleted_records(data.history().changed(), data.codes())
+    report = reports.deleted_records(data.history().changed_and_marked(), data.codes())
     return exports.export_report(data.new_warehouse(), "deleted_records", report)
 
 
@@ -62,10 +62,11 @@ def history_feed_page(spark: SparkSession, data_dir: str, request: FeedRequest =
 
 
 def changed_versions_page(
-    spark: SparkSession, data_dir: str, limit: object = None, offset: object = None, page: object = 2
+    spark: SparkSession, data_dir: str, limit: object = None, offset: object = None, page: object = None
 ) -> DataFrame:
-    """One page of the versions of changed reports, under display names."""
-    return reports.versions_page(Dataset(spark, data_dir).history(), Page.parse(limit, offset, page))
+    """One page of the versions of changed reports, under display names; the second unless told where to begin."""
+    wanted = Page.parse_for_versions(limit, offset, 2 if offset is None and page is None else page)
+    return reports.versions_page(Dataset(spark, data_dir).history(), wanted)
 
 
 def change_list_page(spark: SparkSession, data_dir: str, page: Page = _FIRST_PAGE) -> DataFrame:
@@ -76,7 +77,8 @@ def change_list_page(spark: SparkSession, data_dir: str, page: Page = _FIRST_PAG
 def deleted_records_page(spark: SparkSession, data_dir: str, page: Page = _FIRST_PAGE) -> DataFrame:
     """One page of the changed reports that vanished, each with its versions as a JSON array."""
     data = Dataset(spark, data_dir)
-    return page.of_records(json_arrays(reports.deleted_records(data.history().changed(), data.codes()), "id"), "id")
+    report = reports.deleted_records(data.history().changed_and_marked(), data.codes())
+    return page.of_records(json_arrays(report, "id"), "id")
 
 
 def reclassified_page(spark: SparkSession, data_dir: str, page: Page = _FIRST_PAGE) -> DataFrame:

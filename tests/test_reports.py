@@ -7,18 +7,19 @@ from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from recension import History, tables
 from recension.browsing import Reports
 from recension.crime import REPORTS
 from recension.jobs import exports, staging
-from recension.operators import diff, reports
+from recension.operators import diff, paging, reports
 from recension.operators.copies import last_copies
 from recension.operators.feed import FeedRequest
 from recension.operators.paging import Page
 from recension.plans.scratch import checkpoint
 from recension.queries.dataset import Dataset
-from recension.queries.reports import history_json_export
+from recension.queries.reports import changed_versions_page, history_json_export
 from tests.helpers import dicts_of, frame, rows_of
 
 _ARRAYS = ["row_id", "deleted_flag", "deleted_on", *REPORTS.values]
@@ -57,8 +58,34 @@ def _exported(warehouse, name: str) -> list:
         ({"page": "-4"}, Page(100, 0)),
     ],
 )
-def test_paging_arguments(arguments, expected):
-    assert Page.parse(**arguments) == expected
+def test_paging_arguments_of_the_version_list(arguments, expected):
+    assert Page.parse_for_versions(**arguments) == expected
+
+
+def test_a_long_page_holds_all_the_records_asked_for(spark, warehouse):
+    versions = [{"id": n // 2, "row_id": n, "iucr": "0110", "deleted_flag": True} for n in range(3200)]
+    with warehouse.publishing() as draft:
+        draft.replace(tables.CHANGED_RECORDS, frame(spark, versions, REPORTS.history_schema))
+        draft.replace(tables.CODES, frame(spark, [{"iucr": "110"}], tables.CODES_SCHEMA))
+    page = Reports(warehouse.latest()).deleted(Page.parse(limit="1500"))
+    assert rows_of(page, "id", "page_count") == [(n, 2) for n in range(1500)]
+
+
+def test_numbered_pages_cover_every_record_once_however_deep_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(paging, "TOP_ROWS", 20)
+    pages = [rows_of(Page.parse(limit="20", page=number).of_records(spark.range(50), "id")) for number in (1, 2, 3)]
+    assert [row for page in pages for row in page] == [(n + 1, n, 50, 3) for n in range(50)]
+    assert rows_of(Page(2, 30).of(spark.range(50), [F.desc_nulls_last("id")])) == [(31, 19), (32, 18)]
+
+
+def test_the_version_list_takes_an_offset_and_ends(spark, odd_data):
+    assert rows_of(changed_versions_page(spark, str(odd_data), limit=2, offset=7), "position") == [(8,), (9,)]
+    assert rows_of(changed_versions_page(spark, str(odd_data), page="3" + "0" * 30)) == []
+
+
+def test_a_feed_page_too_large_for_one_document_is_refused():
+    with pytest.raises(ValueError, match="one document"):
+        FeedRequest(limit=10_001)
 
 
 def test_reports_before_the_first_load(warehouse):
@@ -81,7 +108,7 @@ def test_the_change_list_names_fields_and_pages_whole_reports(spark, warehouse):
         draft.replace(tables.CHANGED_RECORDS, frame(spark, versions, REPORTS.history_schema))
     shown = ("position", "id", "change_count", "changed_fields", "row_count", "page_count")
     pages = [rows_of(Reports(warehouse.latest()).change_list(Page(1, offset)), *shown) for offset in range(3)]
-    assert pages == [[(1, 1, 2, "Arrest, Last Update", 2, 1)], [(2, 3, 2, "Last Update", 2, 1)], []]
+    assert pages == [[(1, 1, 2, "Arrest, Last Update", 2, 2)], [(2, 3, 2, "Last Update", 2, 2)], []]
 
 
 def test_json_lines_hold_every_version_in_place(spark, odd_data):
