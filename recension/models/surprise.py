@@ -9,6 +9,8 @@ from recension.functions.compare import each_differs, text_where
 from recension.functions.text import literal
 from recension.operators.codes import with_classes
 from recension.operators.history import History
+from recension.plans.groups import Groups
+from recension.plans.scratch import stored
 
 _DAYS_SINCE = "datediff(start_date, old.start_date)"
 _METRES_MOVED = geo.metres_between("old.latitude", "old.longitude", "latitude", "longitude")
@@ -46,8 +48,9 @@ def unusual_revisions(history: History, codes: DataFrame) -> DataFrame:
     compared = [*history.spec.tracked, "start_date", "updated_on", "district", "latitude", "longitude", "usable"]
     edited = text_where(each_differs(history.spec.tracked, null_safe=True))
     traits = {"edited_columns": edited} | _TRAITS
-    revisions = with_classes(marked.revisions(compared), codes, old_class="old.iucr", new_class="iucr").select(
-        "id", "row_id", "start_date", *named(old_iucr="old.iucr", new_iucr="iucr", **traits)
+    classed = with_classes(marked.revisions(compared), codes, old_class="old.iucr", new_class="iucr")
+    revisions = stored(
+        classed.select("id", "row_id", "start_date", *named(old_iucr="old.iucr", new_iucr="iucr", **traits))
     )
 
     bits = {name: f"log2(sum(count) OVER () / sum(count) OVER (PARTITION BY {name}))" for name in traits}
@@ -66,6 +69,5 @@ def unusual_revisions(history: History, codes: DataFrame) -> DataFrame:
         )
         .withColumn("rank", F.expr("sum(count) OVER () - sum(count) OVER (ORDER BY surprise) + 1"))
     )
-    return revisions.join(F.broadcast(combinations), list(traits)).select(
-        "rank", "surprise", "reason", *revisions.columns
-    )
+    ranked = Groups(revisions, list(traits)).join(revisions, stored(combinations))
+    return ranked.select("rank", "surprise", "reason", *revisions.columns)

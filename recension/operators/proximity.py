@@ -2,23 +2,28 @@
 
 A default address can hold a large share of all entries, so entries at one position are not paired one by one.
 The observations of one dataset at one position within one period form a *spot*. Reports are joined to the spots
-near them through a grid, and how many of a spot's observations fall into a report's time window is read off
-a running count. The result is exact.
+near them through a grid. Spots that lie wholly inside a report's time window are added up as they leave that join.
+Only for a busy spot that is partly inside is the pair kept, and its share read off a running count. The result
+is exact.
 """
 
 from datetime import timedelta
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from recension.functions import geo
 from recension.functions.columns import named, struct
 from recension.operators.master_index import IS_REPORT
 from recension.plans import along
 from recension.plans.groups import Groups
-from recension.plans.scratch import checkpoint
+from recension.plans.scratch import stored
 
-_SPOT = ["dataset_name", "spot_latitude", "spot_longitude", "period", "roamer"]
+_SPOT = ["dataset_name", "spot_latitude", "spot_longitude", "period", "roamer", "instant"]
+
+# Up to this many moments, each is a spot of its own, which no window can cover in part.
+_QUIET_MOMENTS = 16
 
 
 def nearby_observations(
@@ -35,47 +40,58 @@ def nearby_observations(
         "longitude",
         "(obs_date - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND AS moment",
     )
-    observations = checkpoint(_observations(entries.where(f"NOT {IS_REPORT}"), reach))
-    visits = checkpoint(_visits(entries.where(IS_REPORT), observations, metres, reach))
+    observations = stored(_observations(entries.where(f"NOT {IS_REPORT}"), reach))
+    visits = _visits(entries.where(IS_REPORT), observations, metres, reach)
+    unsettled = f"IF(settled, NULL, struct({', '.join(_SPOT)}, from_start, moment))"
+    totals = stored(
+        visits.groupBy("report_row_id", "dataset_name", *named(visit=unsettled)).agg(
+            *named(seen="sum(spot_size)", spot_size="max(spot_size)", metres="min(metres)")
+        )
+    )
 
     # A window is as long as a period, so it covers the start of a spot or its end. A report with several
     # entries sees the longest head and the longest tail, which together may be the whole spot.
     head = "max(IF(from_start, observed, 0))"
     tail = "max(IF(from_start, 0, spot_size - observed))"
+    remaining = totals.where("visit IS NOT NULL").select("report_row_id", "visit.*", "spot_size", "metres")
     return (
-        _with_running_count(visits, observations)
+        _with_running_count(remaining, observations)
         .groupBy("report_row_id", *_SPOT)
         .agg(*named(seen=f"least(max(spot_size), {head} + {tail})", metres="min(metres)"))
+        .unionByName(totals.where("visit IS NULL").drop("visit", "spot_size"), allowMissingColumns=True)
         .groupBy("report_row_id", "dataset_name")
         .agg(*named(nearby="sum(IF(roamer IS NULL, seen, 0)) + count(DISTINCT roamer)", nearest_metres="min(metres)"))
     )
 
 
+def _with_sites(entries: DataFrame) -> DataFrame:
+    """The distinct entries, each with the number of `_sites` in place and time that its row has."""
+    rows = Groups(entries, ["dataset_name", "dataset_row_id"])
+    return rows.scan(rows.cluster(entries).distinct(), ["moment", "latitude", "longitude"], _sites=along.group_size())
+
+
 def _observations(entries: DataFrame, reach: int) -> DataFrame:
     """The number of distinct `observations` per spot and moment.
 
     A row with entries at several places or times must still count once, so it gets spots of its own, which
     carry its number in `roamer`.
     """
-    rows = Groups(entries, ["dataset_name", "dataset_row_id"])
-    distinct = rows.cluster(entries).distinct()
     spot = named(
         spot_latitude="latitude",
         spot_longitude="longitude",
         period=_period("moment", reach),
         roamer="IF(_sites > 1, dataset_row_id, NULL)",
     )
-    return (
-        rows.scan(distinct, ["moment", "latitude", "longitude"], _sites=along.group_size())
-        .groupBy("dataset_name", *spot, "moment")
-        .agg(*named(observations="count(*)"))
-    )
+    moments = stored(_with_sites(entries).groupBy("dataset_name", *spot, "moment").agg(*named(observations="count(*)")))
+    counted = Groups(moments, _SPOT[:-1]).scan(moments, ["moment"], _moments=along.group_size())
+    return counted.withColumn("instant", F.expr(f"IF(_moments <= {_QUIET_MOMENTS}, moment, NULL)")).drop("_moments")
 
 
 def _visits(reports: DataFrame, observations: DataFrame, metres: float, reach: int) -> DataFrame:
     """One row per report entry and spot with an observation in reach of it.
 
     Its `moment` is where its window ends if that covers the spot `from_start`, else just before it begins.
+    It is `settled` if the whole spot counts and no other visit can count any of it again.
     """
     # A cube is wider than the ball around a spot, so the ball touches only the 2 x 2 x 2 cubes from its corner.
     margin = f"{metres + 1}D"
@@ -95,8 +111,8 @@ def _visits(reports: DataFrame, observations: DataFrame, metres: float, reach: i
     }
     window = named(report_row_id="dataset_row_id", since=f"moment - {reach}L", until=f"moment + {reach}L")
     windows = (
-        reports.distinct()
-        .select("latitude", "longitude", *window, *named(**cube))
+        stored(_with_sites(reports))
+        .select("latitude", "longitude", "_sites", *window, *named(**cube))
         .selectExpr("*", f"explode(array({_period('since', reach)}, {_period('until', reach)})) AS period")
     )
     return (
@@ -110,6 +126,7 @@ def _visits(reports: DataFrame, observations: DataFrame, metres: float, reach: i
             "spot_size",
             *named(
                 metres=geo.metres_between("latitude", "longitude", "spot_latitude", "spot_longitude"),
+                settled="since <= first AND until >= last AND _sites = 1 AND roamer IS NULL",
                 from_start="since <= first",
                 moment="IF(since <= first, until, since - 1)",
             ),
