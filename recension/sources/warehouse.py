@@ -77,6 +77,10 @@ class Draft(Edition):
         """Adds the rows without touching the stored ones, and returns them as read back."""
         return self._write(table, rows, "parquet", self._parts(table))
 
+    def replace_newest(self, table: str, folders: int, rows: DataFrame) -> None:
+        """Puts the rows in place of so many of the folders that were appended last."""
+        self._write(table, rows, "parquet", dict(list(self._parts(table).items())[:-folders]))
+
     def replace_days(self, table: str, rows: DataFrame, days: Iterable[date] = ()) -> None:
         """Stores the rows by `file_date`, replacing the days they hold and emptying the other `days`."""
         emptied = set(map(str, days))

@@ -2,5 +2,6 @@
 
 A snapshot may arrive any time late, so no watermark could ever drop state. The state therefore lives in
 tables rather than in executors' state stores. Each micro-batch is reduced by an ordinary aggregate, which
-combines a hot key's rows before the shuffle, and is then merged into the tables.
+combines a hot key's rows before the shuffle, and is then appended. Readers merge what was appended, and
+now and then a batch compacts it, so a batch writes in proportion to its own size and not to the state.
 """

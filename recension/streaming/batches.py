@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from recension.sources.filesystem import Location
 from recension.sources.warehouse import Draft, Warehouse
 
+MAX_FOLDERS = 24
+
 
 def start(
     source: DataFrame,
@@ -46,3 +49,19 @@ def merge_each_batch(
             draft.publish()
 
     return start(source, warehouse, name, merge_once, interval)
+
+
+def append_compacting(
+    draft: Draft, table: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Appends a batch's rows. Once the table has over `MAX_FOLDERS` folders, the newest are reduced into one.
+
+    An older folder joins them only if those after it have grown to its size, so large ones are rarely rewritten.
+    """
+    schema = draft.append(table, rows).schema
+    folders = draft.folders(table)
+    if len(folders) > MAX_FOLDERS:
+        sizes = [Location(draft.spark, folder).size() for folder in folders]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        newest = draft.spark.read.schema(schema).parquet(*folders[first:])
+        draft.replace_newest(table, len(folders) - first, reduce(newest))

@@ -10,10 +10,12 @@ from recension.functions.compare import all_filled
 from recension.jobs.code_list import upsert_codes
 from recension.operators.codes import with_classes
 from recension.operators.history import History
-from recension.plans.scratch import Scratch
+from recension.plans.groups import first_per_group
+from recension.plans.scratch import Scratch, stored
+from recension.plans.sizes import broadcast_if_small
 from recension.sources.warehouse import Draft, Warehouse
 from recension.spec import TableSpec
-from recension.streaming.batches import merge_each_batch
+from recension.streaming.batches import append_compacting, merge_each_batch
 
 LATEST_RECORDS = "latest_records"
 ALERTS = "reclassification_alerts"
@@ -28,7 +30,7 @@ _ARREST_SIGHTINGS = "arrest_sightings"
 
 _STATUS = "id bigint, file_date date, arrest boolean"
 _SIGHTINGS_SCHEMA = f"{_STATUS}, line_num bigint"
-_TALLIES_SCHEMA = f"{_STATUS}, added int, withdrawn int, first_flip date, last_flip date"
+_TALLIES_SCHEMA = f"{_STATUS}, added int, withdrawn int, first_flip date, last_flip date, edition int"
 
 
 def follow_code_lists(listings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -48,15 +50,7 @@ def follow_latest_records(
             .groupBy(*spec.key)
             .agg(*named(latest=f"max({row})", days="collect_set(file_date)", lines_seen="count(*)"))
         )
-        if LATEST_RECORDS in draft:
-            merged = named(
-                latest="greatest(old.latest, new.latest)",
-                days="array_union(coalesce(old.days, array()), coalesce(new.days, array()))",
-                lines_seen="zeroifnull(old.lines_seen) + zeroifnull(new.lines_seen)",
-            )
-            both = draft.read(LATEST_RECORDS).alias("old").join(records.alias("new"), list(spec.key), "full")
-            records = both.select(*spec.key, *merged)
-        draft.replace(LATEST_RECORDS, records)
+        append_compacting(draft, LATEST_RECORDS, records, lambda parts: _whole_records(parts, spec))
 
     return merge_each_batch(snapshots, warehouse, LATEST_RECORDS, merge, interval)
 
@@ -65,30 +59,39 @@ def latest_records(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """Each record's latest row, with when and how often the record was seen."""
     key, values = (", ".join(f"{name} {spec.types[name]}" for name in names) for names in (spec.key, spec.values))
     schema = f"{key}, latest struct<file_date date, line_num bigint, {values}>, days array<date>, lines_seen bigint"
-    return warehouse.read(LATEST_RECORDS, schema).select(
+    return _whole_records(warehouse.read(LATEST_RECORDS, schema), spec).select(
         *(name if name in spec.key else f"latest.{name}" for name in spec.columns),
         *named(first_seen="array_min(days)", last_seen="array_max(days)", days_seen="size(days)"),
         "lines_seen",
     )
 
 
+def _whole_records(parts: DataFrame, spec: TableSpec) -> DataFrame:
+    """Merges what several batches saw of a record, which is at most one row per folder."""
+    days = "array_distinct(flatten(collect_list(days)))"
+    return parts.groupBy(*spec.key).agg(*named(latest="max(latest)", days=days, lines_seen="sum(lines_seen)"))
+
+
 def follow_reclassifications(
     snapshots: DataFrame, warehouse: Warehouse, history: History, codes: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Appends an alert the first time a row's code takes a known report across the index boundary."""
-    stored = history.latest().selectExpr("id", "iucr AS old_iucr")
+    latest = with_classes(history.latest().selectExpr("id", "iucr AS old_iucr"), codes, old_class="old_iucr")
+    known = stored(latest.where("old_class <> 'unknown'"))
     direction = f"CASE WHEN {DOWNGRADED} THEN 'downgrade' WHEN {UPGRADED} THEN 'upgrade' END"
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         # Only listed codes can raise an alert, so a report keeps no more rows than the list has spellings.
         incoming = with_classes(batch.selectExpr("id", "iucr AS new_iucr"), codes, new_class="new_iucr")
-        recoded = incoming.where("new_class <> 'unknown'").distinct().join(stored, "id").where("new_iucr <> old_iucr")
-        alerts = (
-            with_classes(recoded, codes, old_class="old_iucr")
-            .selectExpr("id", "new_iucr", "old_iucr", f"{direction} AS direction")
-            .where("direction IS NOT NULL")
-        )
-        draft.append(ALERTS, alerts.join(draft.read(ALERTS, ALERTS_SCHEMA), ["id", "new_iucr"], "anti"))
+        with Scratch(draft.spark) as scratch:
+            coded = scratch.keep(incoming.where("new_class <> 'unknown'").distinct())
+            alerts = (
+                known.join(broadcast_if_small(coded), "id")
+                .selectExpr("id", "new_iucr", "old_iucr", f"{direction} AS direction")
+                .where("direction IS NOT NULL")
+            )
+            raised = _of_reports(draft.read(ALERTS, ALERTS_SCHEMA), coded)
+            append_compacting(draft, ALERTS, alerts.join(raised, ["id", "new_iucr"], "anti"))
 
     return merge_each_batch(snapshots, warehouse, ALERTS, merge, interval)
 
@@ -111,15 +114,16 @@ def follow_weekly_counts(
             .agg(*named(arrest="bool_or(arrest)"))
             .selectExpr(*group, "id", "explode(IF(arrest, array(false, true), array(false))) AS as_arrest")
         )
-        if _WEEKLY_MEMBERS in draft:
-            days = [row.file_date for row in batch.select("file_date").distinct().collect()]
-            counted = draft.read(_WEEKLY_MEMBERS).where(F.col("file_date").isin(days))
-            members = members.join(counted, members.columns, "anti")
-        added = draft.append(_WEEKLY_MEMBERS, members).select(
-            *group, *named(reports="bigint(NOT as_arrest)", arrests="bigint(as_arrest)")
-        )
-        counts = draft.read(WEEKLY_COUNTS, WEEKLY_COUNTS_SCHEMA).unionByName(added).groupBy(*group)
-        draft.replace(WEEKLY_COUNTS, counts.agg(*named(reports="sum(reports)", arrests="sum(arrests)")))
+        with Scratch(draft.spark) as scratch:
+            members = scratch.keep(members)
+            if _WEEKLY_MEMBERS in draft:
+                days = [row.file_date for row in members.select("file_date").distinct().collect()]
+                counted = _of_reports(draft.read(_WEEKLY_MEMBERS).where(F.col("file_date").isin(days)), members)
+                members = scratch.keep(members.join(counted, members.columns, "anti"))
+            append_compacting(draft, _WEEKLY_MEMBERS, members)
+            added = members.select(*group, *named(reports="bigint(NOT as_arrest)", arrests="bigint(as_arrest)"))
+            counts = draft.read(WEEKLY_COUNTS, WEEKLY_COUNTS_SCHEMA).unionByName(added).groupBy(*group)
+            draft.replace(WEEKLY_COUNTS, counts.agg(*named(reports="sum(reports)", arrests="sum(arrests)")))
 
     return merge_each_batch(snapshots, warehouse, WEEKLY_COUNTS, merge, interval)
 
@@ -128,29 +132,42 @@ def follow_arrest_flips(snapshots: DataFrame, warehouse: Warehouse, interval: st
     """Keeps a tally of the changes in each report's arrest status; `arrest_flips` reads it.
 
     Later days simply continue a report's tally. But a late row can overrule any day, so every day's last line
-    is remembered as well, and the reports that get a late row are tallied afresh from those.
+    is remembered as well, and the reports that get a late row are tallied afresh from those. A batch appends
+    the tallies of its own reports, which supersede their earlier ones.
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        earlier, tallies = draft.read(_ARREST_SIGHTINGS, _SIGHTINGS_SCHEMA), draft.read(ARREST_TALLIES, _TALLIES_SCHEMA)
-        new = draft.append(_ARREST_SIGHTINGS, _last_lines(batch.where("id IS NOT NULL")))
-        tallied = new.join(tallies.selectExpr("id", "file_date AS tallied_until"), "id")
         with Scratch(draft.spark) as scratch:
+            new = scratch.keep(_last_lines(batch.where("id IS NOT NULL")))
+            tallies = scratch.keep(_newest(_of_reports(draft.read(ARREST_TALLIES, _TALLIES_SCHEMA), new)))
+            tallied = new.join(tallies.selectExpr("id", "file_date AS tallied_until"), "id")
             late = scratch.measured(tallied.where("file_date <= tallied_until").select("id").distinct())
+            sightings = new
             if not late.isEmpty():
-                new = _last_lines(earlier.join(late, "id", "semi").unionByName(new))
-                tallies = tallies.join(late, "id", "anti")
-            draft.replace(ARREST_TALLIES, _continued(tallies, new))
+                earlier = _of_reports(draft.read(_ARREST_SIGHTINGS, _SIGHTINGS_SCHEMA), late)
+                sightings, tallies = _last_lines(earlier.unionByName(new)), tallies.join(late, "id", "anti")
+            continued = _continued(tallies, sightings).withColumn("edition", F.lit(draft.number))
+            append_compacting(draft, ARREST_TALLIES, continued, _newest)
+            append_compacting(draft, _ARREST_SIGHTINGS, new, _last_lines)
 
     return merge_each_batch(snapshots, warehouse, ARREST_TALLIES, merge, interval)
 
 
 def arrest_flips(warehouse: Warehouse) -> DataFrame:
     """The reports whose arrest status flipped: how often each way, when first and last, and where it stands."""
-    tallies = warehouse.read(ARREST_TALLIES, _TALLIES_SCHEMA).where("first_flip IS NOT NULL")
+    tallies = _newest(warehouse.read(ARREST_TALLIES, _TALLIES_SCHEMA)).where("first_flip IS NOT NULL")
     return tallies.select("id", "added", "withdrawn", "first_flip", "last_flip", "arrest")
 
 
+def _of_reports(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """The state of the batch's reports. For a small batch the state is only scanned, not shuffled."""
+    return state.join(broadcast_if_small(batch.select("id")), "id", "semi")
+
+
+def _newest(tallies: DataFrame) -> DataFrame:
+    return first_per_group(tallies, ["id"], F.desc("edition"))
+
+
 def _last_lines(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id", "file_date").agg(*named(arrest="max_by(arrest, line_num)", line_num="max(line_num)"))
 

@@ -11,7 +11,7 @@ from recension import Loader, tables
 from recension.crime import REPORTS
 from recension.queries.dataset import SCHEMAS, Dataset
 from recension.sources.warehouse import Draft
-from recension.streaming import live_tables
+from recension.streaming import batches, live_tables
 from recension.streaming.files import watch_landing
 from tests.helpers import SQL, frame, rows_of, run_sql
 from tests.landed_files import day
@@ -63,7 +63,8 @@ def _run_until_crash(start, published: bool) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_crashes_give_the_batch_result(spark, warehouse, odd_data, tmp_path, name):
+def test_shuffled_batches_with_crashes_give_the_batch_result(spark, warehouse, odd_data, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(batches, "MAX_FOLDERS", 2)
     table_name, follow, result = STREAMS[name]
     table = pq.read_table(odd_data / f"{table_name}.parquet")
     shuffled = random.Random(0).sample(range(table.num_rows), table.num_rows)
@@ -78,10 +79,26 @@ def test_shuffled_batches_with_crashes_give_the_batch_result(spark, warehouse, o
     _run_until_crash(start, published=True)
     _run_until_crash(start, published=False)
     start().awaitTermination()
-    assert warehouse.latest().number == 3
+    edition = warehouse.latest()
+    assert edition.number == 3 and all(len(edition.folders(table)) <= 2 for table in edition)
     assert rows_of(result(warehouse)) == rows_of(run_sql(SQL[name], odd_data))
 
 
+@pytest.mark.parametrize("name", ["stream_latest_records", "stream_arrest_flips", "stream_reclassification_alerts"])
+def test_a_batch_of_one_row_writes_no_more_than_that(spark, warehouse, odd_data, tmp_path, name):
+    data = Dataset(spark, str(odd_data))
+
+    def folders_after(arrived) -> set[str]:
+        arrived.write.mode("append").parquet(str(tmp_path / "report_snapshots.parquet"))
+        stream = Dataset(spark, str(tmp_path)).read_stream("report_snapshots")
+        STREAMS[name][1](stream, warehouse, data).awaitTermination()
+        edition = warehouse.latest()
+        return {folder for table in edition for folder in edition.folders(table)}
+
+    before, after = folders_after(data.snapshots()), folders_after(data.snapshots().where("id IS NOT NULL").limit(1))
+    assert before < after and all(pq.read_table(folder).num_rows <= 1 for folder in after - before)
+
+
 def test_a_late_line_withdraws_a_flip_and_later_days_continue_the_tally(spark, warehouse, tmp_path):
     def arrive(*sightings: tuple[int, int, bool | None]) -> list[tuple]:
         rows = [{"id": 1, "file_date": day(n), "line_num": line, "arrest": arrest} for n, line, arrest in sightings]
