@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from recension.operators.paging import Page
 from recension.plans.scratch import Scratch
 from recension.sources.landing import read_lines
 from recension.sources.warehouse import Warehouse
-from recension.spec import Rules
+from recension.spec import Rules, TableSpec
 from recension.streaming.files import watch_landing
 
 _Arguments = argparse.Namespace
@@ -48,22 +49,28 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(warehouse: Warehouse, arguments: _Arguments) -> list[Attempt]:
     """Load one day's code file and report file."""
-    attempt = daily_load(warehouse, arguments.landing, arguments.date, _rules(arguments))
+    attempt = daily_load(warehouse, arguments.landing, arguments.date, _rules(arguments), _spec(arguments))
     return [attempt] if attempt else []
 
 
+def _indexed_load(warehouse: Warehouse, arguments: _Arguments) -> list[Attempt]:
+    """Version on any column, in whole days, and keep the shared place and time index in step."""
+    loader = Loader.indexed(warehouse, arguments.landing, arguments.multiline)
+    return loader.load([REPORTS.filename(arguments.date)]) if arguments.date else loader.catch_up()
+
+
 def _catch_up(warehouse: Warehouse, arguments: _Arguments) -> list[Attempt]:
-    """Load all report files that are dated after the last load."""
+    """Load all code files and report files that are outstanding."""
     return _loader(warehouse, arguments).catch_up()
 
 
 def _rebuild(warehouse: Warehouse, arguments: _Arguments) -> list[Attempt]:
-    """Rebuild the history from all report files in the folder."""
+    """Rebuild the history from all code files and report files in the folder."""
     return _loader(warehouse, arguments).rebuild()
 
 
 def _watch(warehouse: Warehouse, arguments: _Arguments) -> None:
-    """Load report files as they land."""
+    """Load code files and report files as they land."""
     watch_landing(_loader(warehouse, arguments), arguments.every).awaitTermination()
 
 
@@ -74,7 +81,7 @@ def _refresh_codes(warehouse: Warehouse, arguments: _Arguments) -> list[Attempt]
 
 def _stage(warehouse: Warehouse, arguments: _Arguments) -> list[Attempt]:
     """Archive report files as typed snapshots."""
-    return staging.archive_snapshots(warehouse, arguments.landing, REPORTS, arguments.date)
+    return staging.archive_snapshots(warehouse, arguments.landing, _spec(arguments), arguments.date)
 
 
 def _quarantine(warehouse: Warehouse, arguments: _Arguments) -> None:
@@ -94,10 +101,15 @@ def _repair(warehouse: Warehouse, arguments: _Arguments) -> None:
     maintenance.repair_history(warehouse, REPORTS)
 
 
+def _rebuild_index(warehouse: Warehouse, arguments: _Arguments) -> None:
+    """Make the reports' entries in the shared index afresh from the history."""
+    maintenance.rebuild_index(warehouse, REPORTS)
+
+
 def _export(warehouse: Warehouse, arguments: _Arguments) -> None:
     """Export all changed reports as JSON lines or, with --as-of, the table at that moment as CSV."""
     if arguments.as_of:
-        exports.export_as_of(warehouse, read_history(warehouse.latest(), REPORTS), arguments.as_of)
+        exports.export_as_of(warehouse, read_history(warehouse.latest(), _spec(arguments)), arguments.as_of)
     else:
         exports.export_histories(warehouse, read_history(warehouse.latest(), REPORTS, tables.CHANGED_RECORDS))
     _print_folders(warehouse, exports.AS_OF_EXPORT if arguments.as_of else exports.HISTORY_EXPORT)
@@ -110,7 +122,8 @@ def _coverage(warehouse: Warehouse, arguments: _Arguments) -> None:
 
 def _report(warehouse: Warehouse, arguments: _Arguments) -> None:
     """Print one page of a report as JSON lines."""
-    page = Page.parse(arguments.limit, arguments.offset, arguments.page)
+    parse = Page.parse_for_versions if arguments.name == "versions" else Page.parse
+    page = parse(arguments.limit, arguments.offset, arguments.page)
     _print_page(_PAGED_REPORTS[arguments.name](Reports(warehouse.latest()), page).orderBy("position"))
 
 
@@ -125,6 +138,10 @@ def _feed(warehouse: Warehouse, arguments: _Arguments) -> None:
     print(Reports(warehouse.latest()).feed(request))
 
 
+def _spec(arguments: _Arguments) -> TableSpec:
+    return replace(REPORTS, multiline=arguments.multiline)
+
+
 def _rules(arguments: _Arguments) -> Rules:
     return Rules(
         null_safe=arguments.null_safe,
@@ -135,11 +152,11 @@ def _rules(arguments: _Arguments) -> Rules:
 
 
 def _loader(warehouse: Warehouse, arguments: _Arguments) -> Loader:
-    return Loader(warehouse, arguments.landing, REPORTS, _rules(arguments))
+    return Loader(warehouse, arguments.landing, _spec(arguments), _rules(arguments))
 
 
 def _print_page(page: DataFrame) -> None:
-    for (line,) in page.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect():
+    for (line,) in page.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
         print(line)
 
 
@@ -151,6 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="recension", description="Track how a republished table changes.")
     commands = parser.add_subparsers(dest="command", required=True)
 
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="the folder of dated CSV files")
     rules = argparse.ArgumentParser(add_help=False)
@@ -165,16 +184,20 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command("load", _load, landing, rules).add_argument("--date", type=date.fromisoformat, help="default: today")
-    command("catch-up", _catch_up, landing, rules)
-    command("rebuild", _rebuild, landing, rules)
-    command("watch", _watch, landing, rules).add_argument("--every", help='e.g. "5 minutes"; default: stop when done')
+    command("load", _load, landing, csv, rules).add_argument("--date", type=date.fromisoformat, help="default: today")
+    command("catch-up", _catch_up, landing, csv, rules)
+    command("rebuild", _rebuild, landing, csv, rules)
+    indexed = command("indexed-load", _indexed_load, landing, csv)
+    indexed.add_argument("--date", type=date.fromisoformat, help="default: all outstanding days")
+    watch = command("watch", _watch, landing, csv, rules)
+    watch.add_argument("--every", help='e.g. "5 minutes"; default: stop when done')
     command("refresh-codes", _refresh_codes, landing)
-    command("stage", _stage, landing).add_argument("--date", type=date.fromisoformat, help="default: all days")
+    command("stage", _stage, landing, csv).add_argument("--date", type=date.fromisoformat, help="default: all days")
     command("quarantine", _quarantine, landing).add_argument("files", nargs="+")
     command("roll-back", _roll_back).add_argument("moment", type=datetime.fromisoformat)
     command("repair", _repair)
-    command("export", _export).add_argument("--as-of", type=datetime.fromisoformat)
+    command("rebuild-index", _rebuild_index)
+    command("export", _export, csv).add_argument("--as-of", type=datetime.fromisoformat)
     command("coverage", _coverage)
     command("detail", _detail).add_argument("id", type=int)
 

@@ -1,36 +1,55 @@
 """Keeping the stored offence code list up to date."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from recension import tables
 from recension.crime import CODES
-from recension.jobs.staging import log, stage_files
+from recension.jobs.staging import StagedFiles, log, stage_files
 from recension.operators import codes
 from recension.operators.ledger import Attempt
 from recension.plans.scratch import Scratch
 from recension.sources.landing import dated_files
-from recension.sources.warehouse import Draft, Warehouse
+from recension.sources.warehouse import Draft, Edition, Warehouse
+
+_LOG = logging.getLogger(__name__)
 
 
 def upsert_codes(draft: Draft, listings: DataFrame) -> None:
     draft.replace(tables.CODES, codes.upsert(draft.read(tables.CODES, tables.CODES_SCHEMA), listings))
 
 
-def refresh_codes(warehouse: Warehouse, folder: str, names: Sequence[str] | None = None) -> list[Attempt]:
-    """Upserts the folder's code files, or the named ones, by date. An invalid file is refused whole.
+def apply_code_files(draft: Draft, staged: StagedFiles) -> None:
+    """Upserts the sound ones among staged code files by date, and records every outcome.
 
     Outcomes go to a ledger of their own: a success in the load ledger would mark the day's reports as loaded.
     """
+    draft.create(tables.CODES, tables.CODES_SCHEMA)
+    if staged.sound_days:
+        upsert_codes(draft, staged.snapshots)
+    log(draft, staged.attempts, tables.CODE_LEDGER)
+    for attempt in staged.failures:
+        _LOG.warning("%s: %s", attempt.filename, attempt.status)
+
+
+def due_code_files(edition: Edition, folder: str, report_days: Collection[date]) -> list[str]:
+    """The landed code files that were never tried, and those of the days whose reports are about to be loaded."""
+    landed = dated_files(edition.spark, folder, CODES)
+    logged = edition.read(tables.CODE_LEDGER, tables.LEDGER_SCHEMA).select("filename").distinct()
+    tried = {row.filename for row in logged.collect()} if landed else set()
+    return [name for name in landed if name not in tried or CODES.file_date(name) in report_days]
+
+
+def refresh_codes(warehouse: Warehouse, folder: str, names: Sequence[str] | None = None) -> list[Attempt]:
+    """Upserts the folder's code files, or the named ones, by date. An invalid file is refused whole."""
     spark = warehouse.spark
     names = dated_files(spark, folder, CODES) if names is None else names
     with Scratch(spark) as scratch, warehouse.publishing() as draft:
         staged = stage_files(spark, folder, names, CODES, scratch)
-        draft.create(tables.CODES, tables.CODES_SCHEMA)
-        if staged.sound_days:
-            upsert_codes(draft, staged.snapshots)
-        log(draft, staged.attempts, tables.CODE_LEDGER)
+        apply_code_files(draft, staged)
     return staged.attempts
 
 

@@ -1,16 +1,18 @@
 """The day-grained load, which versions on any column and keeps the shared place and time index in step."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recension import tables
 from recension.crime import REPORTS
-from recension.jobs.merging import merge_days, read_history
+from recension.jobs.merging import DayResult, history_extent, merge_days, read_history
 from recension.jobs.staging import last_loaded, log
 from recension.operators import master_index
 from recension.operators.diff import changed_rows, new_records
-from recension.operators.ledger import Attempt, Status
 from recension.operators.versioning import Day, first_versions, with_row_ids
+from recension.plans.scratch import Scratch
 from recension.sources.warehouse import Draft, Warehouse
 from recension.spec import DAY_GRAINED_RULES
 
@@ -22,17 +24,32 @@ def indexed_load(warehouse: Warehouse, snapshots: DataFrame, day: Day) -> None:
     draft = warehouse.draft()
     if (loaded := last_loaded(draft)) and loaded >= day.date:
         return
-    expire_entries(draft, snapshots, day)
-    add_new_reports(draft, snapshots, day)
-    merge_days(draft, snapshots, [day], ANY_COLUMN, DAY_GRAINED_RULES)
-    log(draft, [Attempt(ANY_COLUMN.filename(day.date), day.date, Status.SUCCESS, day.records)])
+    log(draft, [merge_indexed(draft, snapshots, day).as_attempt(ANY_COLUMN)])
     draft.publish()
 
 
+def merge_indexed(draft: Draft, snapshots: DataFrame, day: Day) -> DayResult:
+    """Merges one day into the draft's history, and reads off the result which entries end and which are new."""
+    old = read_history(draft, ANY_COLUMN)
+    _, last_row_id = history_extent(draft, old)
+    [result] = merge_days(draft, snapshots, [day], ANY_COLUMN, DAY_GRAINED_RULES)
+    new = draft.read(tables.HISTORY)
+
+    ended = f"NOT current_flag AND end_date = TIMESTAMP_NTZ '{day.date - timedelta(days=1)}'"
+    replaced = new.where(ended).select("row_id").join(old.rows.where(ended), "row_id", "anti")
+    entries = master_index.entries_for(new.where(f"row_id > {last_row_id}L AND dup_ver = 1")).drop("id")
+    index = draft.read(tables.MASTER_INDEX, tables.MASTER_INDEX_SCHEMA)
+    with Scratch(draft.spark) as scratch:
+        expired = master_index.expire(index, scratch.measured(replaced), day.date)
+        draft.replace(tables.MASTER_INDEX, expired.unionByName(entries))
+    return result
+
+
 def add_new_reports(draft: Draft, snapshots: DataFrame, day: Day) -> DataFrame:
     """Appends the day's unknown reports to the history and to the index, and returns their entries."""
     history = read_history(draft, ANY_COLUMN)
-    unknown = new_records(with_row_ids(snapshots, [day], history.last_row_id()), history)
+    _, last_row_id = history_extent(draft, history)
+    unknown = new_records(with_row_ids(snapshots, [day], last_row_id), history)
     entries = master_index.entries_for(draft.append(tables.HISTORY, first_versions(unknown, ANY_COLUMN)))
     draft.append(tables.MASTER_INDEX, entries.drop("id"))
     return entries

@@ -1,6 +1,6 @@
 """Loading landed CSV files into the history: one day, all outstanding days, or the whole archive.
 
-A file's history, changed records and ledger row are published in one step. So a load that stops leaves
+A day's codes, history, changed records and ledger row are published in one step. So a load that stops leaves
 the warehouse as it was, and running it again neither applies nor logs a file twice.
 """
 
@@ -11,14 +11,15 @@ from datetime import date
 
 from recension import tables
 from recension.crime import CODES, REPORTS
-from recension.jobs.code_list import refresh_codes
-from recension.jobs.merging import build_history, merge_days
+from recension.jobs.code_list import apply_code_files, due_code_files, refresh_codes
+from recension.jobs.indexing import ANY_COLUMN, merge_indexed
+from recension.jobs.merging import build_history, merge_days, refresh_index
 from recension.jobs.staging import StagedFiles, as_day, last_loaded, log, stage_files
 from recension.operators.ledger import Attempt, Status
 from recension.plans.scratch import Scratch
 from recension.sources.landing import dated_files
 from recension.sources.warehouse import Draft, Edition, Warehouse
-from recension.spec import STANDARD_RULES, Rules, TableSpec
+from recension.spec import DAY_GRAINED_RULES, STANDARD_RULES, Rules, TableSpec
 
 _LOG = logging.getLogger(__name__)
 
@@ -40,12 +41,23 @@ class PreparedLoad:
 
 @dataclass(frozen=True)
 class Loader:
-    """Loads the dated files that land in `folder` into a warehouse."""
+    """Loads the dated files that land in `folder` into a warehouse.
+
+    Crime reports come with code files, and each day's is applied first. A faulty one blocks that day's reports,
+    but a missing one does not. `with_codes=False` leaves code files alone.
+    """
 
     warehouse: Warehouse
     folder: str
     spec: TableSpec = REPORTS
     rules: Rules = STANDARD_RULES
+    with_codes: bool = True
+    _indexed: bool = False
+
+    @classmethod
+    def indexed(cls, warehouse: Warehouse, folder: str, multiline: bool = False) -> "Loader":
+        """A loader that versions crime reports on any column, in whole days, and keeps the shared index in step."""
+        return cls(warehouse, folder, replace(ANY_COLUMN, multiline=multiline), DAY_GRAINED_RULES, _indexed=True)
 
     def catch_up(self) -> list[Attempt]:
         """Tries every file that is dated after the last load, oldest first."""
@@ -71,25 +83,56 @@ class Loader:
         """
         draft = self._draft()
         with Scratch(draft.spark) as scratch:
-            staged = stage_files(draft.spark, self.folder, self.outstanding(names, draft), self.spec, scratch)
-            unlogged = []
+            staged, codes = self._stage(draft, self.outstanding(names, draft), scratch)
+            unlogged, codes_until = [], date.min
             for verdict in staged.attempts:
                 attempt = self._merge(draft, staged, verdict) if verdict.status is Status.SUCCESS else verdict
                 unlogged.append(attempt)
-                if attempt.status is Status.SUCCESS or verdict is staged.attempts[-1]:
+                if attempt.status is Status.SUCCESS:
+                    self._apply_codes(draft, codes.between(codes_until, attempt.file_date))
                     yield PreparedLoad(draft, unlogged)
-                    draft, unlogged = draft.following(), []
+                    draft, unlogged, codes_until = draft.following(), [], attempt.file_date
+            later_codes = codes.between(codes_until, date.max)
+            if unlogged or later_codes.attempts:
+                self._apply_codes(draft, later_codes)
+                yield PreparedLoad(draft, unlogged)
 
     def rebuild(self) -> list[Attempt]:
-        """Replaces the history, the changed records and the ledger with what the folder's files give."""
+        """Replaces the history, the changed records and the ledger with what the folder's files give.
+
+        It refuses to replace a history that has versions if no file is sound.
+        """
         draft = self._draft()
         with Scratch(draft.spark) as scratch:
-            staged = stage_files(draft.spark, self.folder, self.landed(), self.spec, scratch)
+            staged, codes = self._stage(draft, self.landed(), scratch)
+            self._apply_codes(draft, codes)
             loaded = build_history(draft, staged.snapshots, staged.sound_days, self.spec, self.rules)
+        if self._indexed:
+            refresh_index(draft, self.spec)
         draft.clear(tables.LEDGER, tables.LEDGER_SCHEMA)
         attempts = sorted(loaded + staged.failures, key=lambda attempt: attempt.file_date)
         return PreparedLoad(draft, attempts).publish()
 
+    @property
+    def _takes_codes(self) -> bool:
+        return self.with_codes and self.spec.prefix == REPORTS.prefix
+
+    def _stage(self, draft: Draft, names: Sequence[str], scratch: Scratch) -> tuple[StagedFiles, StagedFiles]:
+        """The named files and the code files that are due. A sound file fails if its day's code file does."""
+        due = due_code_files(draft, self.folder, set(map(self.spec.file_date, names))) if self._takes_codes else []
+        codes = stage_files(draft.spark, self.folder, due, CODES, scratch)
+        staged = stage_files(draft.spark, self.folder, names, self.spec, scratch)
+        blocked = {attempt.file_date for attempt in codes.failures} - {one.file_date for one in staged.failures}
+        attempts = [
+            replace(attempt, status=Status.FAULTY_CODES) if attempt.file_date in blocked else attempt
+            for attempt in staged.attempts
+        ]
+        return replace(staged, attempts=attempts), codes
+
+    def _apply_codes(self, draft: Draft, codes: StagedFiles) -> None:
+        if self._takes_codes:
+            apply_code_files(draft, codes)
+
     def _draft(self) -> Draft:
         draft = self.warehouse.draft()
         for table in (tables.HISTORY, tables.CHANGED_RECORDS):
@@ -98,7 +141,10 @@ class Loader:
 
     def _merge(self, draft: Draft, staged: StagedFiles, verdict: Attempt) -> Attempt:
         try:
-            [result] = merge_days(draft, staged.snapshots, [as_day(verdict)], self.spec, self.rules)
+            if self._indexed:
+                result = merge_indexed(draft, staged.snapshots, as_day(verdict))
+            else:
+                [result] = merge_days(draft, staged.snapshots, [as_day(verdict)], self.spec, self.rules)
         except Exception:
             with self.warehouse.publishing() as clean_draft:
                 log(clean_draft, [replace(verdict, status=Status.DATABASE_ERROR)])
@@ -107,7 +153,11 @@ class Loader:
 
 
 def daily_load(
-    warehouse: Warehouse, folder: str, file_date: date | None = None, rules: Rules = STANDARD_RULES
+    warehouse: Warehouse,
+    folder: str,
+    file_date: date | None = None,
+    rules: Rules = STANDARD_RULES,
+    spec: TableSpec = REPORTS,
 ) -> Attempt | None:
     """The daily job: refreshes the code list from the day's code file, then loads the day's crime reports.
 
@@ -115,8 +165,8 @@ def daily_load(
     None if this day or a later one is loaded already, in which case nothing is done.
     """
     file_date = file_date or date.today()
-    loader = Loader(warehouse, folder, REPORTS, rules)
-    names = loader.outstanding([REPORTS.filename(file_date)], warehouse.latest())
+    loader = Loader(warehouse, folder, spec, rules, with_codes=False)
+    names = loader.outstanding([spec.filename(file_date)], warehouse.latest())
     if not names:
         _LOG.info("%s or a later day is loaded already", file_date)
         return None

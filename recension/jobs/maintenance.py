@@ -1,31 +1,51 @@
 """Putting a stored history right."""
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
 from recension import tables
-from recension.jobs.merging import read_history, refresh_changed_records
+from recension.functions.text import timestamp
+from recension.jobs.merging import INCLUSIVE_END, read_history, refresh_dependants, refresh_index, retire_row_ids
 from recension.operators import ledger, repair
+from recension.plans.scratch import Scratch
 from recension.sources.warehouse import Warehouse
 from recension.spec import TableSpec
 
 
 def roll_back(warehouse: Warehouse, spec: TableSpec, moment: datetime) -> DataFrame:
-    """Undoes all loads from the moment on and lets their days be loaded again. Returns the history."""
+    """Undoes all loads from the moment on, in the shared index too. Returns the history.
+
+    Every day that begins at or after the moment, or that loses a version, can be loaded again.
+    """
     with warehouse.publishing() as draft:
-        history = draft.replace(tables.HISTORY, repair.roll_back(read_history(draft, spec), moment))
-        refresh_changed_records(draft, spec)
-        draft.replace(tables.LEDGER, ledger.reopen_days(draft.read(tables.LEDGER, tables.LEDGER_SCHEMA), moment))
+        before = read_history(draft, spec)
+        retire_row_ids(draft, before)
+        history = draft.replace(tables.HISTORY, repair.roll_back(before, moment, draft.notes.get(INCLUSIVE_END, False)))
+        refresh_dependants(draft, spec)
+
+        next_day = moment.date() + timedelta(days=1)
+        lost_that_day = before.rows.where(f"start_date >= {timestamp(moment)} AND start_date < DATE '{next_day}'")
+        first_day = next_day if moment.time() > time.min and lost_that_day.isEmpty() else moment.date()
+        draft.replace(tables.LEDGER, ledger.reopen_days(draft.read(tables.LEDGER, tables.LEDGER_SCHEMA), first_day))
     return history
 
 
 def repair_history(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """Mends what stopped or overlapping loads left, keeping the dropped versions aside. Returns the history."""
-    with warehouse.publishing() as draft:
+    with warehouse.publishing() as draft, Scratch(warehouse.spark) as scratch:
         damaged = read_history(draft, spec)
-        draft.append(tables.DROPPED_VERSIONS, repair.doubled_versions(damaged))
-        history = draft.replace(tables.HISTORY, repair.repair(damaged))
-        if tables.CHANGED_RECORDS in draft:
-            refresh_changed_records(draft, spec)
+        retire_row_ids(draft, damaged)
+        judged = scratch.keep(repair.mark_doubled(damaged))
+        doubled, kept = (judged.where(test).drop("_doubled") for test in ("_doubled", "NOT _doubled"))
+        draft.append(tables.DROPPED_VERSIONS, doubled)
+        mended = repair.adjoin(damaged.derive(kept), draft.notes.get(INCLUSIVE_END, False))
+        history = draft.replace(tables.HISTORY, mended)
+        refresh_dependants(draft, spec)
     return history
+
+
+def rebuild_index(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """Publishes the shared index with the reports' entries made afresh from the history, and returns it."""
+    with warehouse.publishing() as draft:
+        return refresh_index(draft, spec)

@@ -1,17 +1,15 @@
 """The steps that every load shares: merge days into a draft's history, check it, refresh what depends on it."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from fractions import Fraction
-from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from recension import tables
-from recension.functions.columns import named
-from recension.operators import versioning
+from recension.functions.columns import named, replacing
+from recension.operators import guard, master_index, versioning
+from recension.operators.guard import Verdict
 from recension.operators.history import History
 from recension.operators.ledger import Attempt, Status
 from recension.operators.versioning import MAX_DAYS_PER_PASS, REVISED, Day
@@ -19,6 +17,10 @@ from recension.plans.scratch import Scratch
 from recension.sources.warehouse import Draft, Edition
 from recension.spec import Rules, TableSpec
 
+# Notes that are published with the history.
+LAST_ROW_ID = "highest row id of any earlier history"
+INCLUSIVE_END = "versions end the day before their successors"
+
 
 class IntegrityError(RuntimeError):
     """A load would have stored two versions with the same row id, or the same key and start."""
@@ -26,24 +28,21 @@ class IntegrityError(RuntimeError):
 
 @dataclass(frozen=True)
 class DayResult:
-    """What a day did to the history or, if it was not `accepted`, would have done.
+    """What a day did to the history.
 
-    `live_ids` counts the records with an unmarked current version before the day, and is only worked out
-    under a deletion guard. `history_rows` counts all versions after the day.
+    `history_rows` counts all versions after the day. There is a `verdict` only under a deletion guard.
     """
 
     day: Day
-    accepted: bool
-    live_ids: int | None
-    newly_absent: int
-    new_ids: int
-    changed_ids: int
-    absent_ids: int
+    verdict: Verdict | None
     history_rows: int
+    new_ids: int = 0
+    changed_ids: int = 0
+    absent_ids: int = 0
 
     @property
-    def deleted_fraction(self) -> float:
-        return self.newly_absent / self.live_ids if self.live_ids else 0.0
+    def accepted(self) -> bool:
+        return self.verdict is None or self.verdict.accepted
 
     def as_attempt(self, spec: TableSpec) -> Attempt:
         attempt = Attempt(spec.filename(self.day.date), self.day.date, Status.SUCCESS, self.day.records)
@@ -66,43 +65,84 @@ def merge_days(
     draft: Draft, snapshots: DataFrame, days: Sequence[Day], spec: TableSpec, rules: Rules
 ) -> list[DayResult]:
     """Merges the days, in order, into the draft's history and changed records. Refused days change nothing."""
-    if not days:
-        return []
-    history = read_history(draft, spec)
-    before = totals = _Totals.of(history, rules)
-    merged, results = None, []
-    with Scratch(draft.spark) as scratch:
-        for some_days in batched(days, MAX_DAYS_PER_PASS):
-            if merged is not None:
-                merged = scratch.keep(merged)
-                history = history.derive(merged.drop(REVISED))
-                totals = _Totals.of(history, rules)
-            changes, of_pass = _plan_acceptable(history, totals, snapshots, some_days, rules, scratch)
-            results += of_pass
-            if changes is not None:
-                updates = scratch.measured(versioning.updates_to_stored(changes, spec, rules))
-                opened = versioning.opened_versions(changes, spec, rules)
-                merged = versioning.updated_versions(history, updates, rules).unionByName(opened)
-        if merged is not None:
-            _store(draft, merged, spec, before.last_row_id, days[0].date)
+    results, stride = [], MAX_DAYS_PER_PASS
+    while waiting := days[len(results) : len(results) + MAX_DAYS_PER_PASS]:
+        history = read_history(draft, spec)
+        verdicts: dict[Day, Verdict | None] = dict.fromkeys(waiting)
+        if rules.max_deleted_fraction is not None:
+            verdicts = {one.day: one for one in guard.next_verdicts(history, snapshots, waiting, rules, stride)}
+        of_pass = _merge_accepted(draft, history, snapshots, verdicts, rules)
+        results += of_pass
+        # The guard looks no further ahead than twice its last success, which keeps its work linear in the days.
+        stride = 2 * sum(result.accepted for result in of_pass) or 1
+    return results
+
+
+def _merge_accepted(
+    draft: Draft, history: History, snapshots: DataFrame, verdicts: dict[Day, Verdict | None], rules: Rules
+) -> list[DayResult]:
+    rows, last_id = history_extent(draft, history)
+    counts = {}
+    if accepted := [day for day, verdict in verdicts.items() if verdict is None or verdict.accepted]:
+        merge = versioning.merge(history, snapshots, accepted, last_id, rules)
+        draft.replace_with_subset(tables.HISTORY, tables.CHANGED_RECORDS, merge.versions, flag=REVISED)
+        draft.notes[INCLUSIVE_END] = rules.inclusive_end
+        _check_new_versions(draft.read(tables.HISTORY), history.spec, last_id, accepted[0].date)
+        counts = {day: merge.counts(day) for day in accepted}
+    results = []
+    for day, verdict in verdicts.items():
+        own = counts.get(day, {})
+        rows += own.get("new_ids", 0) + own.get("changed_ids", 0)
+        results.append(DayResult(day, verdict, rows, **own))
     return results
 
 
+def history_extent(edition: Edition, history: History) -> tuple[int, int]:
+    """The number of stored versions, and the highest row id that was ever given out."""
+    rows, highest = history.rows.selectExpr("count(*)", "greatest(max(row_id), 0)").first()
+    return rows, max(highest, edition.notes.get(LAST_ROW_ID, 0))
+
+
+def retire_row_ids(draft: Draft, history: History) -> None:
+    """To be called before versions are dropped. Other tables may name their row ids, so none is used again."""
+    _, draft.notes[LAST_ROW_ID] = history_extent(draft, history)
+
+
 def build_history(
     draft: Draft, snapshots: DataFrame, days: Sequence[Day], spec: TableSpec, rules: Rules
 ) -> list[Attempt]:
-    """Like `merge_days`, but onto an empty history in place of the draft's."""
+    """Like `merge_days`, but onto an empty history in place of the draft's.
+
+    A version with the key and start of an earlier one keeps its row id, and the shared index follows.
+    """
+    old = read_history(draft, spec)
+    replaces = not old.rows.isEmpty()
+    if replaces and not days:
+        raise ValueError("there is no sound day to build from, so the stored history is left as it is")
+    if replaces:
+        retire_row_ids(draft, old)
     for table in (tables.HISTORY, tables.CHANGED_RECORDS):
         draft.clear(table, spec.history_schema)
-    # With nothing stored, the first days need no work table: their plan is the history. A guard has to see
-    # each day's effect before it is applied, so then all days take the ordinary way.
-    first_days = days[:MAX_DAYS_PER_PASS] if rules.max_deleted_fraction is None else []
-    if first_days:
-        changes = versioning.plan_changes(read_history(draft, spec), snapshots, first_days, 0, rules)
-        _store(draft, versioning.opened_versions(changes, spec, rules), spec, 0, days[0].date)
-    attempts = [Attempt(spec.filename(day.date), day.date, Status.SUCCESS, day.records) for day in first_days]
-    later = merge_days(draft, snapshots, days[len(first_days) :], spec, rules)
-    return attempts + [result.as_attempt(spec) for result in later]
+    results = merge_days(draft, snapshots, days, spec, rules)
+    if replaces:
+        version, new = [*spec.key, "start_date"], draft.read(tables.HISTORY)
+        matched = new.join(old.rows.groupBy(*version).agg(*named(_kept="min(row_id)")), version, "left")
+        draft.replace(tables.HISTORY, matched.select(*replacing(new.columns, row_id="coalesce(_kept, row_id)")))
+        refresh_dependants(draft, spec)
+    return [result.as_attempt(spec) for result in results]
+
+
+def refresh_dependants(draft: Draft, spec: TableSpec) -> None:
+    """Brings the changed records and, if there is one, the shared index in line with a rewritten history."""
+    refresh_changed_records(draft, spec)
+    if tables.MASTER_INDEX in draft:
+        refresh_index(draft, spec)
+
+
+def refresh_index(draft: Draft, spec: TableSpec) -> DataFrame:
+    """Replaces the reports' share of the shared index with what the history gives, and returns the whole index."""
+    index = draft.read(tables.MASTER_INDEX, tables.MASTER_INDEX_SCHEMA)
+    return draft.replace(tables.MASTER_INDEX, master_index.rebuild(index, read_history(draft, spec)))
 
 
 def refresh_changed_records(draft: Draft, spec: TableSpec) -> DataFrame:
@@ -116,11 +156,6 @@ def refresh_changed_records(draft: Draft, spec: TableSpec) -> DataFrame:
         return draft.replace(tables.CHANGED_RECORDS, history.of_keys(keys).rows)
 
 
-def _store(draft: Draft, merged: DataFrame, spec: TableSpec, last_row_id: int, first_day: date) -> None:
-    draft.replace_with_subset(tables.HISTORY, tables.CHANGED_RECORDS, merged, flag=REVISED)
-    _check_new_versions(draft.read(tables.HISTORY), spec, last_row_id, first_day)
-
-
 def _check_new_versions(versions: DataFrame, spec: TableSpec, last_row_id: int, first_day: date) -> None:
     """Raises if a version above `last_row_id` shares its row id, or its key and start, with any other.
 
@@ -138,59 +173,3 @@ def _check_new_versions(versions: DataFrame, spec: TableSpec, last_row_id: int,
     if clash := clashes.first():
         shared = {name: value for name, value in clash.asDict().items() if value is not None}
         raise IntegrityError(f"several versions would have {shared}")
-
-
-@dataclass(frozen=True)
-class _Totals:
-    """The size of a history before a pass. Live records are only counted where a guard needs them."""
-
-    rows: int
-    last_row_id: int
-    live_ids: int | None
-
-    @classmethod
-    def of(cls, history: History, rules: Rules) -> "_Totals":
-        live = f"count(DISTINCT {', '.join(history.key)}) FILTER (WHERE current_flag AND NOT deleted_flag)"
-        totals = named(
-            rows="count(*)",
-            last_row_id="greatest(max(row_id), 0)",
-            live_ids="bigint(NULL)" if rules.max_deleted_fraction is None else live,
-        )
-        return cls(*history.rows.agg(*totals).first())
-
-
-def _plan_acceptable(
-    history: History, totals: _Totals, snapshots: DataFrame, days: Sequence[Day], rules: Rules, scratch: Scratch
-) -> tuple[DataFrame | None, list[DayResult]]:
-    """The plan for the days that pass the deletion guard, if any do, and every day's result.
-
-    All days are planned at once in the hope that none is refused. Up to the first refusal the figures are
-    those of loading day by day; that day is then left out, so each refusal costs one more plan.
-    """
-    days, refused = list(days), []
-    while days:
-        changes = scratch.keep(versioning.plan_changes(history, snapshots, days, totals.last_row_id, rules))
-        results = _results_until_refusal(changes, totals, days, rules)
-        if results[-1].accepted:
-            return changes, sorted(results + refused, key=lambda result: result.day)
-        refused.append(results[-1])
-        days.remove(results[-1].day)
-    return None, refused
-
-
-def _results_until_refusal(changes: DataFrame, totals: _Totals, days: Sequence[Day], rules: Rules) -> list[DayResult]:
-    effects = {row.file_date: row.asDict() for row in versioning.day_effects(changes, rules).collect()}
-    rows, live, results = totals.rows, totals.live_ids, []
-    for day in days:
-        effect = defaultdict(int, effects.get(day.date, {}))
-        # The limit is taken as the decimal it was written as, so that exactly a tenth passes a limit of 0.1.
-        accepted = live is None or effect["newly_absent"] <= Fraction(str(rules.max_deleted_fraction)) * live
-        if accepted:
-            rows += effect["new_ids"] + effect["changed_ids"]
-        counts = {name: effect[name] for name in ("newly_absent", "new_ids", "changed_ids", "absent_ids")}
-        results.append(DayResult(day, accepted, live_ids=live, history_rows=rows, **counts))
-        if not accepted:
-            break
-        if live is not None:
-            live += effect["newly_live"] - effect["newly_absent"]
-    return results

@@ -10,6 +10,7 @@ from recension import tables
 from recension.jobs.merging import DayResult, build_history, merge_days, read_history
 from recension.jobs.staging import last_loaded, log
 from recension.operators.diff import change_feed
+from recension.operators.ledger import SUCCEEDED, Status
 from recension.operators.repair import corrections
 from recension.operators.versioning import Day, staged_days
 from recension.sources.warehouse import Warehouse
@@ -57,10 +58,23 @@ def backfill(
     """Fits late days into a history that has moved past them, and returns the corrections to its versions.
 
     `snapshots` must hold every day of the history as well as the late ones. The stored versions alone would
-    not do: a late version changes what each later row is compared with, also rows that were never stored.
+    not do: a late version changes what each later row is compared with, also rows that were never stored. If a
+    loaded day is lacking, nothing is changed. Only the late days are logged, and surviving versions keep their
+    row ids.
     """
-    old = read_history(warehouse.latest(), spec)
-    return corrections(old, old.derive(build(warehouse, snapshots, spec, rules)))
+    with warehouse.publishing() as draft:
+        old = read_history(draft, spec)
+        successes = draft.read(tables.LEDGER, tables.LEDGER_SCHEMA).where(SUCCEEDED).select("file_date", "records")
+        starts = old.rows.selectExpr("date(start_date) AS file_date", "1L AS records")
+        loaded = dict(successes.union(starts).groupBy("file_date").agg(F.max("records")).collect())
+        # A day without records leaves no row in the snapshots, but it did mark all records as deleted.
+        days = {file_date: Day(file_date, 1, 0, 0) for file_date, records in loaded.items() if records == 0}
+        days |= {day.date: day for day in staged_days(snapshots)}
+        if lacking := sorted(loaded.keys() - days.keys()):
+            raise ValueError(f"the snapshots lack {len(lacking)} of the loaded days, the first being {lacking[0]}")
+        attempts = build_history(draft, snapshots, sorted(days.values()), spec, rules)
+        log(draft, [one for one in attempts if one.file_date not in loaded or one.status is not Status.SUCCESS])
+        return corrections(old, read_history(draft, spec))
 
 
 def publish_change_feed(warehouse: Warehouse, snapshots: DataFrame, spec: TableSpec) -> DataFrame:

@@ -13,6 +13,7 @@ from recension.operators.ledger import Attempt, Status
 from recension.operators.validation import faulty_lines, verdicts
 from recension.operators.versioning import Day
 from recension.plans.scratch import Scratch
+from recension.plans.sizes import empty_frame
 from recension.sources.csv_lines import parse_lines
 from recension.sources.landing import date_in_name, dated_files, read_parsed_lines
 from recension.sources.warehouse import Draft, Edition, Warehouse
@@ -37,6 +38,12 @@ class StagedFiles:
     def failures(self) -> list[Attempt]:
         return [attempt for attempt in self.attempts if attempt.status is not Status.SUCCESS]
 
+    def between(self, after: date, until: date) -> "StagedFiles":
+        """The files that are dated after the one day, up to and including the other."""
+        attempts = [attempt for attempt in self.attempts if after < attempt.file_date <= until]
+        days = [attempt.file_date for attempt in attempts]
+        return StagedFiles(attempts, self.snapshots.where(F.col("file_date").isin(days)))
+
 
 def as_day(attempt: Attempt) -> Day:
     return Day(attempt.file_date, first_line=1, last_line=attempt.records, records=attempt.records)
@@ -46,6 +53,8 @@ def stage_files(
     spark: SparkSession, folder: str, names: Sequence[str], spec: TableSpec, scratch: Scratch
 ) -> StagedFiles:
     """Reads and validates the named dated files. The result lasts as long as `scratch` does."""
+    if not names:
+        return StagedFiles([], empty_frame(spark, spec.snapshot_schema))
     landed = set(dated_files(spark, folder, spec))
     parsed = read_parsed_lines(spark, folder, [name for name in names if name in landed], spec, scratch)
     judged = {attempt.filename: attempt for attempt in _judge(parsed, spec)}
@@ -79,12 +88,16 @@ def last_loaded(edition: Edition) -> date | None:
 def archive_snapshots(
     warehouse: Warehouse, folder: str, spec: TableSpec, file_date: date | None = None
 ) -> list[Attempt]:
-    """Stores the sound files of a folder, or that of one day, as typed snapshots. A rerun replaces its days."""
+    """Stores the sound files of a folder, or that of one day, as typed snapshots. A rerun replaces its days.
+
+    Every file's verdict is returned, and recorded in a ledger of its own.
+    """
     spark = warehouse.spark
     names = [spec.filename(file_date)] if file_date else dated_files(spark, folder, spec)
     with Scratch(spark) as scratch, warehouse.publishing() as draft:
         staged = stage_files(spark, folder, names, spec, scratch)
         draft.replace_days(tables.SNAPSHOTS, staged.snapshots, [day.date for day in staged.sound_days])
+        log(draft, staged.attempts, tables.STAGING_LEDGER)
     return staged.attempts
 
 

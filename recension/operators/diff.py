@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recension.functions.columns import named, struct
@@ -16,28 +16,31 @@ from recension.spec import TableSpec
 
 
 def stored_state(history: History, null_safe: bool = False) -> DataFrame:
-    """One row of fixed size per known record, with all that a load needs to know about it.
+    """One row of fixed size per known record, with its `state_columns`."""
+    return history.rows.groupBy(*history.key).agg(*state_columns(history.spec, null_safe))
+
+
+def state_columns(spec: TableSpec, null_safe: bool, over: str = "") -> list[Column]:
+    """All that a load needs to know about a record, as aggregates of its versions or, with `over`, as windows.
 
     A damaged record may have many current versions. A value differs from some of them exactly if it differs
     from the least or the greatest, which the structs `_least` and `_greatest` hold for each tracked column.
-    `_has_current` says whether there is a current version, `_live` whether one is not marked as deleted,
-    and `_marked` whether any of its `_versions` carries a deletion mark.
+    `_has_current` says whether there is a current version, and `_live` whether one is not marked as deleted.
+    There are `_versions` in all, of which `_first_row` is the lowest row id.
     """
     least, greatest = {}, {}
-    for name in history.spec.tracked:
-        least[name] = f"min(IF(current_flag, {name}, NULL))"
-        greatest[name] = f"max(IF(current_flag, {name}, NULL))"
+    for name in spec.tracked:
+        least[name] = f"min(IF(current_flag, {name}, NULL)) {over}"
+        greatest[name] = f"max(IF(current_flag, {name}, NULL)) {over}"
         if null_safe:
-            least[name] = f"IF(bool_or(current_flag AND {name} IS NULL), NULL, {least[name]})"
-    return history.rows.groupBy(*history.key).agg(
-        *named(
-            _least=struct(**least),
-            _greatest=struct(**greatest),
-            _has_current="bool_or(current_flag)",
-            _live="bool_or(current_flag AND NOT deleted_flag)",
-            _marked="bool_or(deleted_flag OR deleted_on IS NOT NULL)",
-            _versions="count(*)",
-        )
+            least[name] = f"IF(bool_or(current_flag AND {name} IS NULL) {over}, NULL, {least[name]})"
+    return named(
+        _least=struct(**least),
+        _greatest=struct(**greatest),
+        _has_current=f"bool_or(current_flag) {over}",
+        _live=f"bool_or(current_flag AND NOT deleted_flag) {over}",
+        _versions=f"count(*) {over}",
+        _first_row=f"min(row_id) {over}",
     )
 
 

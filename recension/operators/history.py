@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recension.functions.columns import named
 from recension.functions.text import timestamp
 from recension.plans import along
 from recension.plans.groups import Groups, first_per_group
+from recension.plans.scratch import stored
 from recension.spec import TableSpec
 
 # Oldest version first. `row_id` only settles ties, which a sound history does not have.
@@ -50,10 +51,6 @@ class History:
             rows = rows.where(F.col(name) == F.lit(value))
         return History(rows, self.spec)
 
-    def last_row_id(self) -> int:
-        """New versions get row ids above this."""
-        return self.rows.agg(F.expr("greatest(max(row_id), 0)")).first()[0]
-
     def current(self) -> DataFrame:
         """The versions that have not been replaced, deleted or not."""
         return self.rows.where("current_flag")
@@ -79,7 +76,17 @@ class History:
 
     def changed(self) -> History:
         """All versions of the records that have more than one."""
-        return self.derive(self.scan(_versions=along.group_size()).where("_versions > 1").drop("_versions"))
+        cold, hot = self.groups.split(self.rows)
+        counted = cold.withColumn("_versions", F.count("*").over(Window.partitionBy(*self.key)))
+        rows = counted.where("_versions > 1").drop("_versions")
+        if hot is not None:
+            rows = rows.unionByName(self.derive(hot).of_keys(stored(self.derive(hot).changed_keys())).rows)
+        return self.derive(rows)
+
+    def changed_and_marked(self) -> History:
+        """The versions of `changed` that are marked as deleted. Only those are read whole."""
+        keys = self.per_record(_marked="bool_or(deleted_flag)").where("_marked AND versions > 1")
+        return self.derive(self.rows.where("deleted_flag")).of_keys(keys)
 
     def of_keys(self, keys: DataFrame) -> History:
         """All versions of the given records."""
@@ -87,11 +94,10 @@ class History:
 
     def deleted(self) -> DataFrame:
         """The versions marked as deleted, and whether their record came back changed afterwards."""
-        counted = self.scan(
-            versions=along.group_size(),
-            _last_unmarked=along.overall(F.max, "IF(deleted_flag, NULL, start_date)"),
+        records = self.per_record(
+            _last_unmarked="max(IF(deleted_flag, NULL, start_date))", _marked="bool_or(deleted_flag)"
         )
-        return counted.where("deleted_flag").selectExpr(
+        return self.groups.join(self.rows.where("deleted_flag"), records.where("_marked")).selectExpr(
             *self.rows.columns, "versions", "(_last_unmarked > start_date) IS TRUE AS returned_changed"
         )
 

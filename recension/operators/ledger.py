@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from recension import tables
 from recension.functions.columns import named
-from recension.functions.text import timestamp
 from recension.plans.sizes import local_frame
 from recension.sources.landing import date_in_name
 from recension.spec import TableSpec
@@ -25,6 +24,7 @@ class Status(StrEnum):
     DATABASE_ERROR = "failed - database error"
     ENCODING_ERROR = "failed - encoding error"
     MISSING_FILE = "failed - missing file"
+    FAULTY_CODES = "failed - faulty code file"
     TOO_MANY_DELETIONS = "refused - too many deletions"
     ROLLED_BACK = "rolled back"
 
@@ -131,9 +131,9 @@ def gaps(ledger: DataFrame) -> DataFrame:
     )
 
 
-def reopen_days(ledger: DataFrame, moment: datetime) -> DataFrame:
-    """The ledger with its successes from the moment on marked as rolled back, so those days load again."""
-    undone = f"{SUCCEEDED} AND CAST(file_date AS TIMESTAMP_NTZ) >= {timestamp(moment)}"
+def reopen_days(ledger: DataFrame, first_day: date) -> DataFrame:
+    """The ledger with its successes from that day on marked as rolled back, so those days load again."""
+    undone = f"{SUCCEEDED} AND file_date >= DATE '{first_day}'"
     return ledger.withColumn("etl_status", F.expr(f"IF({undone}, '{Status.ROLLED_BACK}', etl_status)"))
 
 

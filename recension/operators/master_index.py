@@ -55,6 +55,11 @@ def expire(index: DataFrame, replaced_versions: DataFrame, file_date: date) -> D
     )
 
 
+def rebuild(index: DataFrame, history: History) -> DataFrame:
+    """The whole index with exactly one entry per report, that of its earliest version. Other datasets stay."""
+    return index.where(f"NOT {IS_REPORT}").unionByName(entries_for(history.earliest()).drop("id"))
+
+
 def audit(index: DataFrame, history: History) -> DataFrame:
     """One row per `row_id` and `problem` on which the index and the history disagree."""
     entries = (

@@ -1,6 +1,6 @@
 """Finding and undoing the damage that stopped, overlapping or mistaken loads leave in a history."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -31,28 +31,28 @@ def audit(history: History) -> DataFrame:
     return paired.selectExpr("row_id", f"explode({problems}) AS problem", *history.key)
 
 
-def doubled_versions(history: History) -> DataFrame:
-    """The versions that repeat the tracked columns of the one before. `repair` drops them."""
-    return history.revisions(history.spec.tracked).where(_doubled(history)).drop("old")
+def mark_doubled(history: History) -> DataFrame:
+    """The versions with `_doubled`: whether one repeats the tracked columns of the one before."""
+    paired = history.scan(old=along.previous(*history.spec.tracked))
+    return paired.select(*history.rows.columns, *named(_doubled=f"({_doubled(history)})"))
 
 
-def repair(history: History) -> DataFrame:
-    """Drops doubled versions and makes each record's others adjoin, with only the last one current."""
-    paired = history.scan(old=along.previous(*history.spec.tracked))
-    kept = history.derive(paired.where(f"NOT ({_doubled(history)})").drop("old"))
-    return kept.scan(next=along.following("start_date")).select(
-        *replacing(history.rows.columns, end_date="next.start_date", current_flag="next IS NULL")
+def adjoin(history: History, inclusive_end: bool = False) -> DataFrame:
+    """Makes each version end where the next begins, with only a record's last one current."""
+    end_date = f"next.start_date - INTERVAL {int(inclusive_end)} DAY"
+    return history.scan(next=along.following("start_date")).select(
+        *replacing(history.rows.columns, end_date=end_date, current_flag="next IS NULL")
     )
 
 
-def roll_back(history: History, moment: datetime) -> DataFrame:
+def roll_back(history: History, moment: datetime, inclusive_end: bool = False) -> DataFrame:
     """The history without what loads did from the moment on. It is one scan with no shuffle."""
-    at = timestamp(moment)
+    at, ended = timestamp(moment), timestamp(moment - timedelta(days=inclusive_end))
     return history.rows.where(f"start_date < {at}").select(
         *replacing(
             history.rows.columns,
-            end_date=f"IF(end_date >= {at}, NULL, end_date)",
-            current_flag=f"IF(end_date >= {at}, true, current_flag)",
+            end_date=f"IF(end_date >= {ended}, NULL, end_date)",
+            current_flag=f"IF(end_date >= {ended}, true, current_flag)",
             deleted_flag=f"IF(deleted_on >= {at}, false, deleted_flag)",
             deleted_on=f"IF(deleted_on >= {at}, NULL, deleted_on)",
         )

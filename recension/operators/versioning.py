@@ -1,24 +1,24 @@
 """Merging snapshots into a Type 2 history with soft deletes.
 
-`plan_changes` compares many days at once with the stored history, in one shuffle of each, and yields one row
-per affected record, usually a small share of all. The new history is then the `updated_versions` and the
-`opened_versions` of that plan. It equals the result of loading the days one by one.
+`merge` compares many days at once with the stored history and yields the new one, in one shuffle of each side.
+The result equals that of loading the days one by one.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from recension.functions.columns import named, replacing, struct
+from recension.functions.columns import named, struct
 from recension.functions.compare import all_filled, any_differs
 from recension.functions.text import date_array, literal
 from recension.operators.copies import timelines
-from recension.operators.diff import differs_from_stored, stored_state
+from recension.operators.diff import differs_from_stored, state_columns, stored_state
 from recension.operators.history import History
 from recension.plans.groups import first_per_group
+from recension.plans.scratch import stored
 from recension.spec import VERSION_COLUMNS, Rules, TableSpec
 
 # A plan holds at most one row per day for each record, so this bounds its arrays. Jobs take longer stretches
@@ -66,144 +66,145 @@ def with_row_ids(snapshots: DataFrame, days: Sequence[Day], last_row_id: int) ->
 
 def first_versions(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Deduplicated snapshot rows with a `row_id` as the open first versions of their records."""
-    return _as_versions(records, spec, first="true", end_date="NULL", deleted_on="NULL")
+    return records.select(*named(**_new_version(spec, "", first="true", end_date="NULL", deleted_on="NULL")))
 
 
-def plan_changes(
-    history: History, snapshots: DataFrame, days: Sequence[Day], last_row_id: int, rules: Rules
-) -> DataFrame:
-    """What loading the days does to each record that it may affect or that has several versions already.
-
-    _opened: the rows that open a version, oldest first.
-    _seen, _absent: the days that hold the record, and those that lack it once it is known.
-    _revised: whether it has several versions afterwards.
-    _known, _has_current, _live: whether the stored history has it, has it current, and has it so unmarked.
-    """
-    if not 0 < len(days) <= MAX_DAYS_PER_PASS:
-        raise ValueError(f"one pass takes 1 to {MAX_DAYS_PER_PASS} days")
-    spec = history.spec
-    incoming = _incoming(with_row_ids(snapshots, days, last_row_id), spec, several_days=len(days) > 1)
-    records = incoming.join(stored_state(history, rules.null_safe), history.key, "full").withColumns(
-        {"_known": F.expr("_live IS NOT NULL"), "_seen": F.expr("coalesce(_seen, array())")}
-    )
-
-    # Most records are untouched. They leave here, before the slower functions over arrays.
-    first_differs = differs_from_stored(spec.tracked, "_rows[0].", rules.null_safe)
-    affected = ["NOT _known", "_versions > 1", "size(_rows) > 1", first_differs]
-    absent = date_array([])
-    if rules.flag_absent:
-        affected.append(f"size(_seen) < {len(days)}")
-        lacking = f"array_except({date_array(day.date for day in days)}, _seen)"
-        absent = f"filter({lacking}, day -> _known OR day > get(_seen, 0))"
-    if rules.revive:
-        affected.append("_marked")
-
-    # A row is compared with the version in force, not with yesterday's row. The two differ when null is no
-    # change: A, null, B opens a version for B, while null, A, B does not. So this is a fold and not a lag.
-    opens = f"""
-        IF(size(opened) = 0,
-           NOT _known OR {differs_from_stored(spec.tracked, "next.", rules.null_safe)},
-           {any_differs(spec.tracked, "element_at(opened, -1).", "next.", null_safe=rules.null_safe)})"""
-    opened = f"""
-        aggregate(coalesce(_rows, array()), coalesce(slice(_rows, 1, 0), array()),
-                  (opened, next) -> IF({opens}, concat(opened, array(next)), opened))"""
-    return (
-        records.where(" OR ".join(affected))
-        .withColumn("_opened", F.expr(opened))
-        .select(
-            *history.key,
-            "_opened",
-            "_seen",
-            "_known",
-            "_has_current",
-            *named(_absent=absent, _live="_live IS TRUE", _revised="zeroifnull(_versions) + size(_opened) > 1"),
-        )
-    )
-
+@dataclass(frozen=True)
+class Merge:
+    """The new history, with the extra column `REVISED`."""
 
-def updates_to_stored(changes: DataFrame, spec: TableSpec, rules: Rules) -> DataFrame:
-    """The narrow part of a plan that concerns stored versions."""
-    pick = "array_min" if rules.keep_first_absence else "array_max"
-    return changes.where("_known").select(
-        *spec.key,
-        REVISED,
-        *named(
-            _replaced_on="array_min(_opened.file_date)",
-            _absent_on=f"{pick}({_lasting_absences(rules)})",
-            _revived="size(_seen) > 0" if rules.revive else "false",
-        ),
-    )
+    versions: DataFrame
+    _counters: Observation
 
+    def counts(self, day: Day) -> dict[str, int]:
+        """The day's `new_ids`, `changed_ids` and `absent_ids`. They are counted while the versions are written."""
+        counters = self._counters.get
+        return {name: counters[f"{name} {day.date}"] for name in ("new_ids", "changed_ids", "absent_ids")}
 
-def updated_versions(history: History, updates: DataFrame, rules: Rules) -> DataFrame:
-    """The stored versions, closed where a successor opens and marked where their record is absent."""
-    closes = "current_flag AND _replaced_on IS NOT NULL"
-    still_marked = "deleted_flag AND _revived IS NOT TRUE"
-    deleted_on = "coalesce(CAST(_absent_on AS TIMESTAMP_NTZ), IF(_revived, NULL, deleted_on))"
-    if rules.keep_first_absence:
-        deleted_on = f"IF({still_marked}, deleted_on, {deleted_on})"
-    columns = replacing(
-        [*history.rows.columns, REVISED],
-        end_date=f"IF({closes}, {_end_date('_replaced_on', rules)}, end_date)",
-        current_flag="current_flag AND _replaced_on IS NULL",
-        deleted_flag=f"{still_marked} OR _absent_on IS NOT NULL",
-        deleted_on=deleted_on,
-        _revised="_revised IS TRUE",
-    )
-    return history.groups.join(history.rows, updates, "left").select(*columns)
 
+def merge(history: History, snapshots: DataFrame, days: Sequence[Day], last_row_id: int, rules: Rules) -> Merge:
+    """Loads the days onto the history. New versions get row ids above `last_row_id`."""
+    spec = history.spec
+    planned = _with_changes(_beside_versions(history, snapshots, days, last_row_id, rules), spec, days, rules)
+    # One row of each record speaks for it: it is counted, and it brings the new versions.
+    planned = planned.withColumn("_speaks", F.expr("row_id <=> _first_row"))
+    counters, counted = Observation(), {}
+    for day in days:
+        opens_as = f"array_position(_starts, DATE '{day.date}')"
+        counted[f"new_ids {day.date}"] = f"count_if(NOT _known AND {opens_as} = 1)"
+        counted[f"changed_ids {day.date}"] = f"count_if(_speaks AND {opens_as} > IF(_known, 0, 1))"
+        counted[f"absent_ids {day.date}"] = f"count_if(_speaks AND array_contains(_absent, DATE '{day.date}'))"
 
-def opened_versions(changes: DataFrame, spec: TableSpec, rules: Rules) -> DataFrame:
-    """The versions that the planned changes add, as they stand after the last day."""
-    pick = "array_min" if rules.keep_first_absence else "array_max"
-    deleted_on = f"{pick}(filter({_lasting_absences(rules)}, absence -> absence > start))"
-    marks = f"transform(_opened.file_date, start -> {deleted_on})"
-    records = changes.select("*", *named(_starts="_opened.file_date", _marks=marks))
-    versions = records.selectExpr("*", "posexplode(_opened) AS (_index, _row)")
-    return _as_versions(
-        versions.select("*", "_row.*"),
+    old = _updated_version(spec, rules)
+    new = _new_version(
         spec,
+        "_row.",
         first="_index = 0 AND NOT _known",
         end_date=_end_date("get(_starts, _index + 1)", rules),
-        deleted_on="_marks[_index]",
-        kept=[REVISED],
+        deleted_on="get(_marks, _index)",
     )
+    # Index -1 stands for the stored version itself, and the others for the rows in `_opened`.
+    versions = (
+        planned.drop("_rows", "_least", "_greatest")
+        .observe(counters, *named(**counted))
+        .withColumn("_index", F.expr("explode(sequence(IF(_known, -1, 0), IF(_speaks, size(_opened), 0) - 1))"))
+        .withColumn("_row", F.expr("get(_opened, _index)"))
+        .select(
+            *named(**{name: f"IF(_index < 0, {old[name]}, {new[name]})" for name in new}),
+            F.expr("zeroifnull(_versions) + size(_opened) > 1").alias(REVISED),
+        )
+    )
+    return Merge(versions, counters)
 
 
-def day_effects(changes: DataFrame, rules: Rules) -> DataFrame:
-    """For each `file_date` that does anything, the number of records it affects in each way.
+def live_record_changes(history: History, snapshots: DataFrame, days: Sequence[Day], rules: Rules) -> DataFrame:
+    """Per `file_date`, were the days loaded: the live records that it marks, and the others that it makes live.
 
-    `newly_absent` counts the live records that it marks, and `newly_live` the others that it makes live.
+    The columns are `newly_absent` and `newly_live`. Only keys, flags and tracked columns are read.
     """
-    kind = "IF(i = 0 AND NOT _known, 'new', 'changed')"
-    events = [
-        f"transform(_opened.file_date, (day, i) -> {struct(day='day', kind=kind)})",
-        f"transform(_absent, day -> {struct(day='day', kind=literal('absent'))})",
-    ]
-    if rules.revive:
-        revivals = "IF(_known AND NOT _has_current, array(), _seen)"
-        events.append(f"transform({revivals}, day -> {struct(day='day', kind=literal('seen'))})")
-    was_live = "coalesce(get(events, i - 1).kind <> 'absent', _live)"
+    spec = history.spec.keyed_by(history.key, history.spec.tracked)
+    records = _incoming(snapshots, spec, days, 0).join(stored_state(history, rules.null_safe), history.key, "full")
+    enlivening = "IF(_known AND NOT _has_current, array(), _seen)" if rules.revive else "_starts"
+    events = (
+        f"transform({dates}, day -> {struct(day='day', live=live)})"
+        for dates, live in ((enlivening, "true"), ("_absent", "false"))
+    )
+    was_live = "coalesce(get(events, i - 1).live, _live, false)"
     return (
-        changes.selectExpr("_live", f"sort_array(concat({', '.join(events)})) AS events")
+        _with_changes(records, spec, days, rules)
+        .selectExpr("_live", f"sort_array(concat({', '.join(events)})) AS events")
         .selectExpr("*", "posexplode(events) AS (i, event)")
         .groupBy(F.expr("event.day AS file_date"))
         .agg(
             *named(
-                new_ids="count_if(event.kind = 'new')",
-                changed_ids="count_if(event.kind = 'changed')",
-                absent_ids="count_if(event.kind = 'absent')",
-                newly_absent=f"count_if(event.kind = 'absent' AND {was_live})",
-                newly_live=f"count_if(event.kind <> 'absent' AND NOT {was_live})",
+                newly_absent=f"count_if({was_live} AND NOT event.live)",
+                newly_live=f"count_if(event.live AND NOT {was_live})",
             )
         )
     )
 
 
-def _incoming(snapshots: DataFrame, spec: TableSpec, several_days: bool) -> DataFrame:
+def _beside_versions(
+    history: History, snapshots: DataFrame, days: Sequence[Day], last_row_id: int, rules: Rules
+) -> DataFrame:
+    """Every stored version with its record's state and incoming rows, and one row for each unknown record.
+
+    The state is a window in the very shuffle that the join needs. Records with too many versions for one task
+    get it from an aggregate instead, which is joined back to their versions where those lie.
+    """
+    spec, key = history.spec, history.key
+    (cold, hot), (cold_lines, hot_lines) = map(history.groups.split, (history.rows, snapshots))
+    with_state = cold.select("*", *state_columns(spec, rules.null_safe, f"OVER (PARTITION BY {', '.join(key)})"))
+    paired = with_state.join(_incoming(cold_lines, spec, days, last_row_id), key, "full")
+    if hot is None:
+        return paired
+    state = stored_state(history.derive(hot), rules.null_safe)
+    per_record = stored(state.join(_incoming(hot_lines, spec, days, last_row_id), key, "left"))
+    return paired.unionByName(history.groups.join(hot, per_record))
+
+
+def _with_changes(records: DataFrame, spec: TableSpec, days: Sequence[Day], rules: Rules) -> DataFrame:
+    """Adds what the days do to a record, given its state and its incoming rows.
+
+    _known: whether the stored history has it.
+    _seen, _absent: the days that hold it, and those that lack it once it is known.
+    _opened, _starts: the rows that open a version, oldest first, and their days.
+    _marks, _stored_mark: the day of deletion that each of these gets, and that the stored versions get.
+    """
+    # A row is compared with the version in force, not with yesterday's row. The two differ when null is no
+    # change: A, null, B opens a version for B, while null, A, B does not. So this is a fold and not a lag.
+    opens = f"""
+        IF(size(opened) = 0,
+           NOT _known OR {differs_from_stored(spec.tracked, "next.", rules.null_safe)},
+           {any_differs(spec.tracked, "element_at(opened, -1).", "next.", null_safe=rules.null_safe)})"""
+    fold = f"aggregate(_rows, slice(_rows, 1, 0), (opened, next) -> IF({opens}, concat(opened, array(next)), opened))"
+    # Most records have one row and miss no day. They are settled without the slower functions over arrays.
+    opened = f"""
+        CASE WHEN _rows IS NULL THEN array()
+             WHEN size(_rows) > 1 THEN {fold}
+             WHEN NOT _known OR {differs_from_stored(spec.tracked, "_rows[0].", rules.null_safe)} THEN _rows
+             ELSE array() END"""
+    absent = no_days = date_array([])
+    if rules.flag_absent:
+        lacking = f"array_except({date_array(day.date for day in days)}, _seen)"
+        absent = f"IF(size(_seen) < {len(days)}, filter({lacking}, day -> _known OR day > get(_seen, 0)), {no_days})"
+    lasting = "filter(_absent, day -> (day < array_max(_seen)) IS NOT TRUE)" if rules.revive else "_absent"
+    pick = "array_min" if rules.keep_first_absence else "array_max"
+    marks = f"transform(_opened.file_date, start -> {pick}(filter({lasting}, absence -> absence > start)))"
+    return (
+        records.withColumns({"_known": F.expr("_versions IS NOT NULL"), "_seen": F.expr("coalesce(_seen, array())")})
+        .select("*", *named(_opened=opened, _absent=absent))
+        .select("*", *named(_starts="_opened.file_date", _marks=marks, _stored_mark=f"{pick}({lasting})"))
+    )
+
+
+def _incoming(snapshots: DataFrame, spec: TableSpec, days: Sequence[Day], last_row_id: int) -> DataFrame:
     """Per record, the days on which it is `_seen` and the `_rows` that might open a version, in order."""
+    if not 0 < len(days) <= MAX_DAYS_PER_PASS:
+        raise ValueError(f"one pass takes 1 to {MAX_DAYS_PER_PASS} days")
+    snapshots = with_row_ids(snapshots, days, last_row_id)
     row = f"struct(file_date, row_id, {', '.join(spec.values)})"
-    if not several_days:
+    if len(days) == 1:
         # Deduplicating by the key alone lets the join with the history reuse this shuffle.
         last_lines = first_per_group(snapshots.where(all_filled(spec.key)), spec.key, F.desc("line_num"))
         return last_lines.select(*spec.key, *named(_seen="array(file_date)", _rows=f"array({row})"))
@@ -222,28 +223,37 @@ def _incoming(snapshots: DataFrame, spec: TableSpec, several_days: bool) -> Data
     )
 
 
-def _lasting_absences(rules: Rules) -> str:
-    """The absences whose marks are still there after the last day."""
-    return "filter(_absent, day -> (day < array_max(_seen)) IS NOT TRUE)" if rules.revive else "_absent"
-
-
 def _end_date(successor_day: str, rules: Rules) -> str:
     return f"CAST(date_sub({successor_day}, {1 if rules.inclusive_end else 0}) AS TIMESTAMP_NTZ)"
 
 
-def _as_versions(
-    rows: DataFrame, spec: TableSpec, first: str, end_date: str, deleted_on: str, kept: Sequence[str] = ()
-) -> DataFrame:
-    """Only a record's first version names the file it came from."""
+def _updated_version(spec: TableSpec, rules: Rules) -> dict[str, str]:
+    """The SQL of each column of a stored version: closed if a successor opens, marked if its record is absent."""
+    revived = "size(_seen) > 0" if rules.revive else "false"
+    still_marked = f"deleted_flag AND NOT {revived}"
+    deleted_on = f"coalesce(CAST(_stored_mark AS TIMESTAMP_NTZ), IF({revived}, NULL, deleted_on))"
+    return {name: name for name in [*VERSION_COLUMNS, *spec.columns]} | {
+        "end_date": f"IF(current_flag AND size(_starts) > 0, {_end_date('get(_starts, 0)', rules)}, end_date)",
+        "current_flag": "current_flag AND size(_starts) = 0",
+        "deleted_flag": f"{still_marked} OR _stored_mark IS NOT NULL",
+        "deleted_on": f"IF({still_marked}, deleted_on, {deleted_on})" if rules.keep_first_absence else deleted_on,
+    }
+
+
+def _new_version(spec: TableSpec, row: str, first: str, end_date: str, deleted_on: str) -> dict[str, str]:
+    """The SQL of each column of the version that the snapshot row under the prefix `row` opens.
+
+    Only a record's first version names the file it came from.
+    """
     columns = {
-        "row_id": "row_id",
-        "start_date": "file_date",
+        "row_id": f"{row}row_id",
+        "start_date": f"{row}file_date",
         "end_date": end_date,
         "current_flag": f"{end_date} IS NULL",
         "deleted_flag": f"{deleted_on} IS NOT NULL",
         "deleted_on": deleted_on,
         "dup_ver": f"IF({first}, 1, NULL)",
-        "source_filename": f"IF({first}, concat({literal(spec.prefix)}, '-', string(file_date), '.csv'), NULL)",
+        "source_filename": f"IF({first}, concat({literal(spec.prefix)}, '-', string({row}file_date), '.csv'), NULL)",
     }
-    typed = (f"CAST({columns[name]} AS {kind}) AS {name}" for name, kind in VERSION_COLUMNS.items())
-    return rows.selectExpr(*typed, *spec.columns, *kept)
+    typed = {name: f"CAST({columns[name]} AS {kind})" for name, kind in VERSION_COLUMNS.items()}
+    return typed | {name: name if name in spec.key else row + name for name in spec.columns}

@@ -13,6 +13,7 @@ from recension.sources.warehouse import Warehouse
 SCHEMAS = {
     "report_snapshots": REPORTS.snapshot_schema,
     "report_lines": LINES_SCHEMA,
+    "wrapped_lines": LINES_SCHEMA,
     "report_history": REPORTS.history_schema,
     "master_index": tables.MASTER_INDEX_SCHEMA,
     "offence_codes": CODES.schema,
@@ -61,10 +62,10 @@ class Dataset:
                     draft.adopt(_WAREHOUSE_NAMES[name], self._path(name), SCHEMAS[name])
         return warehouse
 
-    def new_landing(self, lines: DataFrame) -> str:
+    def new_landing(self, lines: DataFrame, verbatim: bool = False) -> str:
         """A landing folder that holds the files of the given archived lines."""
         folder = str(new_folder(self._spark))
-        restore_files(lines, folder)
+        restore_files(lines, folder, verbatim)
         return folder
 
     def _path(self, name: str) -> str:

@@ -1,18 +1,21 @@
 """From raw CSV files to a published history."""
 
 from contextlib import closing
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recension import tables
+from recension.browsing import Reports
 from recension.crime import CODES, REPORTS
 from recension.jobs import code_list, loading, staging
 from recension.jobs.loading import Loader
 from recension.operators import ledger, validation
 from recension.queries.dataset import Dataset
 from recension.sources.csv_lines import parse_lines
+from recension.sources.landing import date_in_name
 
 
 def daily_load(spark: SparkSession, data_dir: str, file_date: date = date(2025, 1, 10)) -> DataFrame:
@@ -33,6 +36,16 @@ def archive_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.HISTORY)
 
 
+def archive_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changed reports with their classes, served by a warehouse that was built from archived files alone."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.new_warehouse()
+    report_lines = data.read("report_lines").where(f"{date_in_name(REPORTS)} IS NOT NULL")
+    code_lines = data.read("code_lines").where(f"{date_in_name(CODES)} IS NOT NULL")
+    Loader(warehouse, data.new_landing(report_lines.unionByName(code_lines))).rebuild()
+    return Reports(warehouse.latest()).classified_versions()
+
+
 def catch_up_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: what each outstanding file did, in a run that stops in its first load and restarts."""
     data = Dataset(spark, data_dir)
@@ -62,6 +75,14 @@ def snapshot_file_staging(spark: SparkSession, data_dir: str, file_date: date |
     return warehouse.read(tables.SNAPSHOTS)
 
 
+def multiline_file_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed, numbered records of the sound files among those whose quoted fields may hold line breaks."""
+    data = Dataset(spark, data_dir)
+    warehouse, landing = data.new_warehouse(), data.new_landing(data.read("wrapped_lines"), verbatim=True)
+    staging.archive_snapshots(warehouse, landing, replace(REPORTS, multiline=True))
+    return warehouse.read(tables.SNAPSHOTS)
+
+
 def snapshot_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, and why, a load would refuse each landed file."""
     return validation.verdicts(parse_lines(Dataset(spark, data_dir).read("report_lines"), REPORTS), REPORTS)

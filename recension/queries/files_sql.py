@@ -1,7 +1,7 @@
 """The results of `files`, stated in DuckDB SQL."""
 
 from recension.crime import CODES, REPORTS
-from recension.queries.shared_sql import COLUMNS, history_after
+from recension.queries.shared_sql import COLUMNS, code_matches, history_after
 from recension.spec import TableSpec
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
@@ -91,6 +91,18 @@ _LAST_RECORDS = f"""(
 
 ARCHIVE_REBUILD = f"SELECT * FROM {history_after(_LAST_RECORDS, _SOUND_FILES)}"
 
+_UNBLOCKED_FILES = f"(FROM {_SOUND_FILES} WHERE 'codes-' || file_date || '.csv' NOT IN {_BAD_CODE_FILES})"
+
+ARCHIVE_TO_REPORTS = f"""
+WITH listed AS (
+    SELECT iucr, index_code FROM {_CODE_RECORDS} WHERE file_date IS NOT NULL AND filename NOT IN {_BAD_CODE_FILES}
+    QUALIFY file_date = max(file_date) OVER (PARTITION BY iucr)),
+revised AS (FROM {history_after(_LAST_RECORDS, _UNBLOCKED_FILES)} QUALIFY count(*) OVER (PARTITION BY id) > 1)
+SELECT id, start_date, deleted_on, h.iucr, c.iucr AS listed_iucr, index_code,
+       count(DISTINCT [index_code]) OVER report > 1
+       AND bool_or(coalesce(index_code, '') IN ('I', 'N')) OVER report AS reclassified
+FROM revised h JOIN listed c ON {code_matches("h.iucr")} WINDOW report AS (PARTITION BY id)"""
+
 _LOADABLE_DAY = f"""(
     FROM {_SOUND_FILES} WHERE file_date = DATE '2025-01-10' AND file_date > {_LAST_LOADED}
     AND 'codes-2025-01-10.csv' IN (SELECT filename FROM code_lines EXCEPT {_BAD_CODE_FILES}))"""

@@ -1,9 +1,12 @@
 """The place and time index that several datasets share."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recension import tables
-from recension.jobs import indexing
+from recension.crime import REPORTS
+from recension.jobs import indexing, maintenance
 from recension.operators import master_index, proximity
 from recension.operators.versioning import staged_days
 from recension.queries.dataset import Dataset
@@ -28,15 +31,20 @@ def master_index_expire(spark: SparkSession, data_dir: str) -> DataFrame:
         return draft.read(tables.MASTER_INDEX)
 
 
-def indexed_dated_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index after the whole day-grained load of the first staged day, published with its history."""
+def indexed_dated_load(spark: SparkSession, data_dir: str, file_date: date | None = None) -> DataFrame:
+    """The index after the whole day-grained load of a staged day, by default the first, published with its history."""
     data = Dataset(spark, data_dir)
     warehouse = data.new_warehouse("report_history", "master_index")
-    if days := staged_days(data.snapshots()):
+    if days := [day for day in staged_days(data.snapshots()) if file_date in (None, day.date)]:
         indexing.indexed_load(warehouse, data.snapshots(), days[0])
     return warehouse.read(tables.MASTER_INDEX)
 
 
+def master_index_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index with the crime reports' entries made afresh from the history, and other datasets untouched."""
+    return maintenance.rebuild_index(Dataset(spark, data_dir).new_warehouse("report_history", "master_index"), REPORTS)
+
+
 def master_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the index and the history it points to disagree."""
     data = Dataset(spark, data_dir)

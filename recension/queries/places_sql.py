@@ -5,14 +5,16 @@ from recension.queries.shared_sql import LAST_COPIES, METRES, STAGED_DAYS, VERSI
 
 _FIRST_DAY = f"(FROM {LAST_COPIES} JOIN {STAGED_DAYS} USING (file_date) WHERE step = 1)"
 _NUMBER = r" *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *"
+_POINT = f"""
+       IF(regexp_full_match(location, '[(]{_NUMBER},{_NUMBER}[)]'),
+          struct_pack(x := TRY_CAST(trim(split_part(location, ',', 1), '( ') AS DOUBLE),
+                      y := TRY_CAST(trim(split_part(location, ',', 2), ') ') AS DOUBLE)), NULL)"""
 
 MASTER_INDEX_APPEND = f"""
 SELECT id, (SELECT coalesce(max(row_id), 0) FROM report_history) + line_num - first_line + 1 AS dataset_row_id,
        'crime_reports' AS dataset_name, CAST(file_date AS TIMESTAMP) AS start_date,
        CAST(NULL AS TIMESTAMP) AS end_date, true AS current_flag,
-       IF(regexp_full_match(location, '[(]{_NUMBER},{_NUMBER}[)]'),
-          struct_pack(x := TRY_CAST(trim(split_part(location, ',', 1), '( ') AS DOUBLE),
-                      y := TRY_CAST(trim(split_part(location, ',', 2), ') ') AS DOUBLE)), NULL) AS location,
+       {_POINT} AS location,
        latitude, longitude, orig_date AS obs_date, CAST(NULL AS TIMESTAMP) AS obs_ts
 FROM {_FIRST_DAY} WHERE id NOT IN (SELECT id FROM report_history)"""
 
@@ -29,6 +31,12 @@ FROM master_index m LEFT JOIN replaced USING (dataset_row_id, dataset_name)"""
 
 INDEXED_DATED_LOAD = f"FROM ({MASTER_INDEX_EXPIRE}) UNION ALL SELECT * EXCLUDE (id) FROM ({MASTER_INDEX_APPEND})"
 
+MASTER_INDEX_REBUILD = f"""
+FROM master_index WHERE dataset_name <> 'crime_reports'
+UNION ALL
+SELECT row_id, 'crime_reports', start_date, end_date, current_flag, {_POINT}, latitude, longitude, orig_date, NULL
+FROM {VERSIONS} WHERE n = 1"""
+
 MASTER_INDEX_AUDIT = f"""
 WITH named AS (
     SELECT dataset_row_id AS row_id, count(*) AS entries, list(current_flag) AS flags

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +68,9 @@ def replay_with_deletion_guard(spark: SparkSession, data_dir: str, max_fraction:
     """Each staged day's fate in a replay that refuses days which lack too many of the live reports."""
     data = Dataset(spark, data_dir)
     rules = Rules(max_deleted_fraction=max_fraction)
+    figures = attrgetter("live_ids", "newly_absent", "deleted_fraction", "accepted")
     rows = [
-        (one.day.date, one.live_ids, one.newly_absent, one.deleted_fraction, one.accepted, one.history_rows)
+        (one.day.date, *figures(one.verdict), one.history_rows)
         for one in replaying.replay(data.new_warehouse(), data.snapshots(), REPORTS, rules)
     ]
     schema = (

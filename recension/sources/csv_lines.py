@@ -11,15 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recension.functions.text import for_display, literal, matches
+from recension.plans import along
+from recension.plans.groups import Groups
 from recension.spec import Field, TableSpec
 
 LINES_SCHEMA = "filename string, pos bigint, line_bytes binary"
 
-# No line holds a line feed, so with this null marker only an unquoted empty field reads as null.
+# A stray quote turns the rest of a file into one record. Lines beyond this many are not gathered; the record then
+# ends inside quotes, which refuses its file.
+MAX_RECORD_LINES = 10_000
+
+# The parser never sees a bare line feed, so with this null marker only an unquoted empty field reads as null.
 _CSV_OPTIONS = {"escape": '"', "nullValue": "\n"}
 
 # The parser swallows NUL, U+FFFF and a leading byte order mark. The first two travel through it as a line
-# feed and a digit, and an empty field in front shields the third.
+# feed and a digit, and an empty field in front shields the third. A real line feed gets a digit too.
 _SHIELDED = r"""
     ',' || IF(contains({0}, '\u0000') OR contains({0}, '\uffff'),
               replace(replace({0}, '\u0000', '\n0'), '\uffff', '\n1'), {0})"""
@@ -41,6 +47,36 @@ _HAVE_RANGES = ("int", "bigint", "double", "timestamp_ntz")
 _LINE = "CAST(line_bytes AS STRING)"
 
 
+def join_wrapped_lines(lines: DataFrame) -> DataFrame:
+    """Joins lines into records, each of which ends with the line that makes its number of quotes even.
+
+    `pos` must count each file's lines from 0, and then counts its records. Lines are joined by line feeds, and one
+    carriage return at a record's end is dropped. Running counts decide, so a file can still be split anywhere.
+    """
+    files = Groups(lines, ["filename"])
+    quotes = f"octet_length(line_bytes) - octet_length(replace({_LINE}, '\"', ''))"
+    counted = files.scan(lines, ["pos"], _quotes=along.running_sum(quotes))
+    placed = files.scan(
+        counted,
+        ["pos"],
+        _ends=along.running_sum("1 - _quotes % 2"),
+        _last_end=along.last_known("IF(_quotes % 2 = 0, pos, NULL)"),
+    )
+    text = rf"array_join(sort_array(collect_list(struct(pos, {_LINE} AS line))).line, '\n')"
+    return (
+        placed.where(f"pos - coalesce(_last_end, -1) <= {MAX_RECORD_LINES}")
+        .groupBy("filename", F.expr("_ends - (1 - _quotes % 2) AS record"))
+        .agg(F.expr(f"{text} AS text"))
+        .selectExpr("filename", "record AS pos", f"{without_final_return('text')} AS line_bytes")
+    )
+
+
+def without_final_return(text: str) -> str:
+    """SQL for the bytes of a text, less one carriage return at its end."""
+    raw = f"CAST({text} AS BINARY)"
+    return rf"IF(endswith({text}, '\r'), substr({raw}, 1, octet_length({text}) - 1), {raw})"
+
+
 def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Adds the table's typed columns, bound by position, and `fault` to every line, headers included.
 
@@ -49,9 +85,10 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """
     all_text = ", ".join(f"{name} string" for name in ["_lead", *spec.columns])
     checked = lines.selectExpr("*", f"{_first_misfit(spec)} AS _misfit")
-    well_shaped = F.expr(f"IF(_misfit IS NULL, NULL, {_SHIELDED.format(_LINE)})")
+    line = rf"replace({_LINE}, '\n', '\n2')" if spec.multiline else _LINE
+    well_shaped = F.expr(f"IF(_misfit IS NULL, NULL, {_SHIELDED.format(line)})")
     split = checked.withColumn("_text", F.from_csv(well_shaped, all_text, _CSV_OPTIONS))
-    typed = split.selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in spec.fields))
+    typed = split.selectExpr("*", *(f"{_typed(field, spec.multiline)} AS {field.name}" for field in spec.fields))
     return typed.selectExpr(*lines.columns, *spec.columns, f"{_fault(spec)} AS fault")
 
 
@@ -105,11 +142,12 @@ def _leading_matches(patterns: list[str]) -> str:
     return f"regexp_count(regexp_extract({_LINE}, {literal(longest_start)}, 0), {literal(_ANY_FIELD + ',')})"
 
 
-def _typed(field: Field) -> str:
+def _typed(field: Field, multiline: bool) -> str:
     """The value of a well-spelled field; null if it is out of range or no real time."""
     text = f"_text.{field.name}"
     if field.type == "string":
-        return _UNSHIELDED.format(text)
+        text = _UNSHIELDED.format(text)
+        return rf"replace({text}, '\n2', '\n')" if multiline else text
     if field.type == "timestamp_ntz":
         text = f"IF(endswith({text}, 'M'), {_clock_to_iso(text)}, {text})"
     return f"try_cast({text} AS {field.type})"

@@ -5,16 +5,16 @@ its consecutive pieces. Pieces follow each other by name, shorter names first, a
 """
 
 from collections.abc import Sequence
-from itertools import groupby
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recension.functions.text import literal, matches
+from recension.plans import along
+from recension.plans.groups import Groups
 from recension.plans.scratch import Scratch
-from recension.plans.sizes import broadcast_if_small, empty_frame, local_frame
-from recension.sources.csv_lines import LINES_SCHEMA, format_line, parse_lines
+from recension.plans.sizes import broadcast_if_small, empty_frame
+from recension.sources.csv_lines import LINES_SCHEMA, format_line, join_wrapped_lines, parse_lines, without_final_return
 from recension.sources.filesystem import Location
 from recension.spec import TableSpec
 
@@ -40,26 +40,31 @@ def read_parsed_lines(
     """The lines of the named dated files after `parse_lines`, with their `file_date`.
 
     `pos` counts from 0 at the header, and `line_bytes` is kept for faulty lines only. The text is read and
-    parsed once, in parallel splits, into a work table.
+    parsed once, in parallel splits, into a work table. For a `multiline` table, a line here is a whole record.
     """
     if not names:
         return parse_lines(empty_frame(spark, f"{LINES_SCHEMA}, file_date date"), spec)
-    lines = _read_splits(spark, folder, names).withColumn("file_date", F.expr("date(substr(filename, -14, 10))"))
-    parsed = parse_lines(lines, spec).withColumn("line_bytes", F.expr("IF(fault IS NULL, NULL, line_bytes)"))
-    return _number_lines(scratch.keep(parsed))
+    lines = _read_splits(spark, folder, names, keep_returns=spec.multiline)
+    if spec.multiline:
+        lines = join_wrapped_lines(scratch.keep(_number_lines(scratch.keep(lines), scratch)))
+    dated = lines.withColumn("file_date", F.expr("date(substr(filename, -14, 10))"))
+    parsed = parse_lines(dated, spec).withColumn("line_bytes", F.expr("IF(fault IS NULL, NULL, line_bytes)"))
+    return scratch.keep(parsed) if spec.multiline else _number_lines(scratch.keep(parsed), scratch)
 
 
 def read_lines(spark: SparkSession, folder: str, names: Sequence[str], scratch: Scratch) -> DataFrame:
     """The raw lines of the named files, as an archive table holds them."""
     if not names:
         return empty_frame(spark, LINES_SCHEMA)
-    return _number_lines(scratch.keep(_read_splits(spark, folder, names))).select("filename", "pos", "line_bytes")
+    numbered = _number_lines(scratch.keep(_read_splits(spark, folder, names)), scratch)
+    return numbered.select("filename", "pos", "line_bytes")
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
+def restore_files(lines: DataFrame, folder: str, verbatim: bool = False) -> None:
     """Writes an archive table of raw lines back into a landing folder, each file as a folder of pieces.
 
     Names come from the data, so only plain ones are restored: none may lead out of the folder.
+    `verbatim` lines lack only their line feed; others lack a carriage return before it as well.
     """
     target = Location(lines.sparkSession, folder)
     unpacking = target.hidden_child()
@@ -69,7 +74,7 @@ def restore_files(lines: DataFrame, folder: str) -> None:
         lines.where(matches("filename", r"\w[\w.-]*"))
         .repartitionByRange("filename", "pos")
         .sortWithinPartitions("filename", "pos")
-        .selectExpr("filename", f"{text} AS value")
+        .selectExpr("filename", f"{'CAST(line_bytes AS STRING)' if verbatim else text} AS value")
         .write.partitionBy("filename")
         .text(str(unpacking))
     )
@@ -80,43 +85,39 @@ def restore_files(lines: DataFrame, folder: str) -> None:
 
 
 def write_file(rows: DataFrame, path: str, spec: TableSpec) -> None:
-    """Writes rows as one new landed file: a folder of pieces, the first of which is the header."""
+    """Writes rows as one new landed file: a folder of pieces, the first of which is the header.
+
+    Unless the table is `multiline`, a line feed in a text is an error, since no load would accept the file.
+    """
+    if not spec.multiline and not rows.where(format_line(spec).contains("\n")).isEmpty():
+        raise ValueError("a text holds a line feed, which only a multiline table's files can carry")
     rows.select(format_line(spec)).write.text(path)
     Location(rows.sparkSession, path).create("header.csv", ",".join(spec.columns) + "\n")
 
 
-def _read_splits(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def _read_splits(spark: SparkSession, folder: str, names: Sequence[str], keep_returns: bool = False) -> DataFrame:
     """Raw lines with the split they came from, and a counter that is consecutive within a split."""
     text = spark.read.text([f"{folder}/{name}" for name in names], lineSep="\n")
     piece = F.col("_metadata.file_name")
     parent = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
-    raw = "CAST(value AS BINARY)"
     return text.select(
         F.when(piece.isin(*names), piece).otherwise(parent).alias("filename"),
         piece.alias("_piece"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_counter"),
-        F.expr(f"IF(endswith(value, '\\r'), substr({raw}, 1, octet_length(value) - 1), {raw}) AS line_bytes"),
+        F.expr("CAST(value AS BINARY)" if keep_returns else without_final_return("value")).alias("line_bytes"),
     )
 
 
-def _number_lines(staged: DataFrame) -> DataFrame:
-    """Turns the counters into positions in the file without shuffling the lines.
-
-    As in `zipWithIndex`, only one row per input split is collected: no more than the scan has scheduled.
-    """
+def _number_lines(staged: DataFrame, scratch: Scratch) -> DataFrame:
+    """Turns the counters into positions in the file. Only the sizes of the splits are shuffled, not the lines."""
     split = ["filename", "_piece", "_start"]
-    sizes = staged.groupBy(*split).agg(F.expr("min(_counter) AS first"), F.expr("count(*) AS lines")).collect()
-    sizes.sort(key=lambda size: (size.filename, len(size["_piece"]), size["_piece"], size["_start"]))
-    shifts = []
-    for _, sizes_of_file in groupby(sizes, key=attrgetter("filename")):
-        lines_before = 0
-        for size in sizes_of_file:
-            shifts.append((*(size[name] for name in split), lines_before - size.first))
-            lines_before += size.lines
-    schema = "filename string, _piece string, _start bigint, _shift bigint"
+    sizes = scratch.measured(staged.groupBy(*split).agg(F.expr("min(_counter) AS first"), F.expr("count(*) AS lines")))
+    in_file_order = ["length(_piece)", "_piece", "_start"]
+    placed = Groups(sizes, ["filename"]).scan(sizes, in_file_order, until=along.running_sum("lines"))
+    shifts = scratch.keep(placed.selectExpr(*split, "until - lines - first AS _shift"))
     return (
-        staged.join(broadcast_if_small(local_frame(staged.sparkSession, shifts, schema)), split)
+        staged.join(broadcast_if_small(shifts), split)
         .withColumn("pos", F.expr("_counter + _shift"))
         .drop("_piece", "_start", "_counter", "_shift")
     )

@@ -51,6 +51,7 @@ class TableSpec:
 
     `key` identifies a record across files, and a change in a `tracked` column opens a new version of it.
     A file that repeats a key is refused if `unique_key` is set; otherwise the key's last line counts.
+    With `multiline`, quoted fields may hold line breaks, which costs every load a shuffle of the raw lines.
     """
 
     prefix: str
@@ -58,6 +59,7 @@ class TableSpec:
     key: tuple[str, ...]
     tracked: tuple[str, ...]
     unique_key: bool = False
+    multiline: bool = False
 
     def __post_init__(self):
         if len(set(self.columns)) != len(self.fields):

@@ -18,8 +18,8 @@ def watch_landing(
     """Loads the files that land, a batch's files in date order. Files must appear whole, as by a rename.
 
     A deletion shows only as an absence from a whole file, so the stream merely discovers files and never
-    reads their contents. The loader then takes each as it would in a batch run. A file is tried once: after
-    mending a faulty one, load it with `Loader.catch_up`.
+    reads their contents. The loader then takes each as it would in a batch run, code files included.
+    A report file is tried once: after mending a faulty one, load it with `Loader.catch_up`.
     """
     reader = loader.warehouse.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     if files_per_batch:
@@ -35,7 +35,7 @@ def watch_landing(
         # ledger holds back those up to the last load, and a note the later ones that failed.
         failed = loader.warehouse.latest().notes.get(_FAILED_FILES, [])
         for prepared in loader.prepare([name for name in loader.landed() if name <= newest and name not in failed]):
-            loaded = prepared.attempts[-1].status is Status.SUCCESS
+            loaded = any(attempt.status is Status.SUCCESS for attempt in prepared.attempts)
             failed = [] if loaded else failed + [attempt.filename for attempt in prepared.attempts]
             prepared.draft.notes[_FAILED_FILES] = failed
             prepared.publish()

@@ -9,6 +9,7 @@ CODES = "codes"
 CODE_LEDGER = "code_ledger"
 CODE_HISTORY = "code_history"
 SNAPSHOTS = "snapshots"
+STAGING_LEDGER = "staging_ledger"
 CHANGE_FEED = "change_feed"
 QUARANTINE = "quarantine"
 DROPPED_VERSIONS = "dropped_versions"

@@ -43,7 +43,9 @@ def load_day(history: list[dict], rows: list[dict], day: date, spec: TableSpec,
             opened |= {"dup_ver": 1, "source_filename": spec.filename(day)}
         history.append({name: row.get(name) for name in spec.columns} | opened)
 
-    return {"live_ids": len(live), "newly_absent": newly_absent, "accepted": accepted, "history_rows": len(history)}
+    absent_ids = len(set(map(key_of, history)) - set(incoming)) if accepted and rules.flag_absent else 0
+    verdict = {"live_ids": len(live), "newly_absent": newly_absent, "accepted": accepted}
+    return verdict | {"absent_ids": absent_ids, "history_rows": len(history)}
 
 
 def load_days(history: list[dict], snapshots: list[dict], spec: TableSpec, rules: Rules) -> list[dict]:

@@ -232,7 +232,7 @@ def _csv_fields(row: dict, spec: TableSpec, dice: random.Random | None) -> list[
         else:
             text = any_of(str(value), f"{value:+}", f"{value:+.17e}" if isinstance(value, float) else f"{value:03}")
         quoted = '"' + text.replace('"', '""') + '"'
-        return quoted if not text or '"' in text or "," in text else any_of(text, text, quoted)
+        return quoted if not text or set(text) & set('",\n') else any_of(text, text, quoted)
 
     return [spelled(row.get(name)).encode() for name in spec.columns]
 

@@ -1,9 +1,14 @@
 """The command line, from landed files to printed reports."""
 
 import json
+from datetime import datetime
+
+import pytest
 
 from recension import tables
+from recension.browsing import Reports
 from recension.cli import main
+from recension.operators.paging import Page
 from tests.helpers import rows_of
 
 
@@ -34,3 +39,34 @@ def test_load_then_browse(spark, warehouse, landing, capsys):
     run("quarantine", "--landing", landing.folder, faulty.name)
     set_aside = rows_of(warehouse.read(tables.QUARANTINE), "line_num", "fault", "line_bytes")
     assert set_aside == [(1, "shape", b"made-up faulty line")]
+
+
+@pytest.mark.parametrize("command", ["catch-up", "rebuild", "watch"])
+def test_each_way_of_loading_applies_the_code_files(warehouse, landing, command):
+    landing.add_codes(1, {"iucr": "110", "index_code": "I"})
+    landing.add(1, {"id": 7, "iucr": "0110"})
+    landing.add(2, {"id": 7, "iucr": "0420"})
+    landing.add_codes(3, b"made-up faulty line")
+    landing.add(3, {"id": 7, "iucr": "0110"})
+    landing.add(4)
+    landing.add_codes(5, {"iucr": "420", "index_code": "N"})
+    main([command, "--landing", landing.folder, "--warehouse", str(warehouse.root)])
+
+    statuses = [status for _, status in rows_of(warehouse.read(tables.LEDGER), "file_date", "etl_status")]
+    assert statuses == ["success", "success", "failed - faulty code file", "success"]
+    assert warehouse.read(tables.CODE_LEDGER).count() == 3
+    reports = Reports(warehouse.latest())
+    assert dict(rows_of(reports.detail(7), "field", "field_values"))["Index crime?"] == ["Yes", "No"]
+    assert rows_of(reports.deleted(Page()), "id") == rows_of(reports.reclassified(Page()), "id") == [(7,)]
+
+
+def test_the_indexed_load_goes_from_files_to_history_and_index(warehouse, landing):
+    landing.add(1, {"id": 1, "block": "here", "location": "(1.5, -2)"})
+    landing.add(4, {"id": 1, "block": "there"}, {"id": 2})
+    command = ["indexed-load", "--landing", landing.folder, "--warehouse", str(warehouse.root)]
+    assert main([*command, "--date", "2025-03-01"]) == 0 and warehouse.read(tables.HISTORY).count() == 1
+    assert main(command) == 0 and warehouse.read(tables.HISTORY).count() == 3
+    assert rows_of(warehouse.read(tables.MASTER_INDEX), "start_date", "end_date", "location") == [
+        (datetime(2025, 3, 1), datetime(2025, 3, 3), {"x": 1.5, "y": -2}),
+        (datetime(2025, 3, 4), None, None),
+    ]

@@ -5,12 +5,13 @@ import re
 import pytest
 
 from recension.crime import REPORTS
-from recension.operators.versioning import plan_changes, staged_days
+from recension.operators.versioning import merge, staged_days
+from recension.plans.groups import GROUP_ROWS_SETTING
 from recension.plans.scratch import Scratch
 from recension.queries.dataset import Dataset
 from recension.sources.landing import read_parsed_lines
 from recension.spec import Rules
-from tests.helpers import QUERIES, plan_of, settings
+from tests.helpers import AS_IF_LARGE, QUERIES, plan_of, settings
 
 # Queries whose whole work is in the plan they return, with the most shuffles that each may take.
 SHUFFLES = {
@@ -30,6 +31,9 @@ SHUFFLES = {
     "snapshot_file_validation": 2,
 }
 
+# Nothing is small enough to broadcast, and no group is hot.
+LARGE_AND_EVEN = AS_IF_LARGE | {GROUP_ROWS_SETTING: 100_000, "spark.sql.maxMetadataStringLength": 1000}
+
 
 @pytest.fixture
 def folder(data_root) -> str:
@@ -50,11 +54,29 @@ def test_few_shuffles_no_nested_loops_and_no_python(spark, folder, name):
 @pytest.mark.parametrize("days", [1, 8])
 def test_a_merge_shuffles_each_side_once_however_many_days_it_takes(spark, folder, days):
     data = Dataset(spark, folder)
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        plan = plan_of(plan_changes(data.history(), data.snapshots(), staged_days(data.snapshots())[:days], 0, Rules()))
-    assert _shuffles(plan) == 2
-    [read_from_history] = re.findall(r"ReadSchema: struct<(current_flag.*)>", plan)
-    assert set(re.findall(r"(\w+):", read_from_history)) == {"current_flag", "deleted_flag", "id", *REPORTS.tracked}
+    with settings(spark, LARGE_AND_EVEN):
+        merged = merge(data.history(), data.snapshots(), staged_days(data.snapshots())[:days], 0, Rules())
+        plan = plan_of(merged.versions)
+    assert _shuffles(plan) == plan.count("FileScan") == 2
+
+
+@pytest.mark.parametrize("name", ["duplicate_rank", "report_record_detail", "reverted_edits", "field_change_log"])
+def test_large_tables_without_hot_groups_take_no_more_shuffles(spark, folder, name):
+    with settings(spark, LARGE_AND_EVEN | {"spark.sql.autoBroadcastJoinThreshold": 20_000}):
+        assert _shuffles(plan_of(QUERIES[name](spark, folder))) <= SHUFFLES[name]
+
+
+def test_only_marked_versions_are_read_whole(spark, folder):
+    with settings(spark, LARGE_AND_EVEN):
+        history = Dataset(spark, folder).history()
+        for marked in (history.deleted(), history.changed_and_marked().rows):
+            [wide_scan] = [line for line in plan_of(marked).splitlines() if "FileScan" in line and "block" in line]
+            assert "EqualTo(deleted_flag,true)" in wide_scan
+
+
+def test_the_fields_of_a_hot_report_spread_over_tasks(spark, odd_data, as_if_large):
+    plan = plan_of(QUERIES["report_record_detail"](spark, str(odd_data)))
+    assert re.search(r"hashpartitioning\(id#\d+L, field_no", plan)
 
 
 def test_copies_are_dropped_before_the_shuffle(spark, folder):

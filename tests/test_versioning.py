@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from copy import deepcopy
 from datetime import date, datetime, timedelta
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,8 @@ from recension import tables
 from recension.crime import REPORTS
 from recension.jobs import indexing, replaying
 from recension.jobs.merging import IntegrityError, merge_days, read_history
-from recension.operators import master_index
+from recension.operators import master_index, versioning
+from recension.operators.guard import Verdict
 from recension.operators.versioning import MAX_DAYS_PER_PASS, staged_days
 from recension.queries.versions import replay_with_deletion_guard
 from recension.spec import DAY_GRAINED_RULES, VERSION_COLUMNS, Field, Rules, TableSpec
@@ -146,7 +148,10 @@ def test_one_pass_equals_loading_day_by_day_onto_a_damaged_history(spark, wareho
     guarded = rules.max_deleted_fraction is not None
     assert guarded == any(not result.accepted for result in results)
     for result, effect in zip(results, effects, strict=True):
-        assert {name: getattr(result, name) for name in effect} == effect | ({} if guarded else {"live_ids": None})
+        assert (result.accepted, result.history_rows) == (effect["accepted"], effect["history_rows"])
+        verdict = Verdict(result.day, effect["accepted"], effect["live_ids"], effect["newly_absent"])
+        assert result.verdict == (verdict if guarded else None)
+        assert result.absent_ids == effect["absent_ids"]
 
     row_ids = [row_id for _, row_id in rows_of(history, "start_date", "row_id")]
     assert row_ids == sorted(set(row_ids))
@@ -157,7 +162,8 @@ def test_the_guard_refuses_the_cut_off_day_of_the_sample_tables(spark, data_root
     snapshots = pq.read_table(folder / "report_snapshots.parquet").to_pylist()
     expected = day_by_day.load_days([], snapshots, REPORTS, Rules(max_deleted_fraction=0.1))
     days = dicts_of(replay_with_deletion_guard(spark, str(folder)).orderBy("file_date"))
-    assert [{name: one[name] for name in expected[0]} for one in days] == expected
+    figures = itemgetter("live_ids", "newly_absent", "accepted", "history_rows")
+    assert list(map(figures, days)) == list(map(figures, expected))
     assert [one["deleted_fraction"] > 0.1 for one in days] == [not one["accepted"] for one in days]
     assert not all(one["accepted"] for one in days)
 
@@ -171,6 +177,20 @@ def test_the_guard_allows_exactly_its_limit(spark, warehouse):
     assert [status for _, status in logged] == ["success", "refused - too many deletions", "success"]
 
 
+def test_many_refusals_cost_no_day_a_second_merge(spark, warehouse, monkeypatch):
+    merged, merge = [], versioning.merge
+
+    def noting(history, snapshots, days, *rest):
+        merged.append([one.date.day for one in days])
+        return merge(history, snapshots, days, *rest)
+
+    monkeypatch.setattr(versioning, "merge", noting)
+    sizes = dict(enumerate([10, 10, *[2] * 20, 10, 10], start=1))
+    rows = [{"file_date": day(n), "line_num": i, "id": i} for n, size in sizes.items() for i in range(size)]
+    replaying.replay(warehouse, frame(spark, rows, REPORTS.snapshot_schema), REPORTS, Rules(max_deleted_fraction=0.1))
+    assert merged == [[1, 2], [23, 24]]
+
+
 def test_a_replay_does_not_repeat_a_day_that_opened_no_version(spark, warehouse):
     snapshots = frame(spark, [{"id": 1, "file_date": day(n), "line_num": 1} for n in (1, 2)], REPORTS.snapshot_schema)
     assert len(replaying.replay(warehouse, snapshots, REPORTS)) == 2
