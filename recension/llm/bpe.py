@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from recension.llm.byte_vocabulary import SHORT_WORD_BYTES, ByteVocabulary
 from recension.llm.byte_words import split_words
 from recension.llm.lexicon import Lexicon, compile_lexicon
-from recension.llm.tasks import by_slices, mapped_file, slices, supply_file, supply_library
+from recension.llm.tasks import mapped_file, slices, streamed, supply_file, supply_library
 from recension.llm.texts import chain_lists, cut_bytes, cut_lists, flat_bytes, flat_lists, whole_text
 
 LEXICON_WORDS = 100_000
@@ -38,11 +38,15 @@ class BpeCodec:
 
     def encode(self, text: Column | str = "text") -> Column:
         """The ids of a text; none for null. A special token's string in the text gives that token's id."""
-        return by_slices(self._encode, "binary", whole_text(text))
+        return streamed(self._encode, "binary", whole_text(text))
 
     def decode(self, ids: Column | str = "ids") -> Column:
         """The text of ids, special tokens included; empty for null. See `ByteVocabulary.decode` for faulty ids."""
-        return by_slices(self._decode, "string", F.coalesce(ids, F.lit(b"")))
+        return streamed(self._decode, "string", F.coalesce(ids, F.lit(b"")))
+
+    def round_trip(self, text: Column | str = "text") -> Column:
+        """A struct of a text's `ids` and what they are `decoded` to, in one worker instead of two."""
+        return streamed(self._round_trip, "ids binary, decoded string", whole_text(text))
 
     def encode_documents(self, docs: DataFrame) -> DataFrame:
         """One row per document: `doc_id`, `n_tokens` and `ids`."""
@@ -60,6 +64,10 @@ class BpeCodec:
         ids, id_bounds = flat_lists(chain_lists(distinct_ids.take(places[coded.indices.to_numpy()]), bounds))
         return cut_bytes(ids.astype("<u4").view(np.uint8), 4 * id_bounds)
 
+    def _round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self._encode(texts)
+        return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+
     def _decode(self, packed: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(packed)
         if (bounds % 4).any():

@@ -85,9 +85,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")
-    codec = production_codec(docs, tokenizer_dir)
-    digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2(codec.decode(), 256)}
-    return codec.encode_documents(docs).withColumns(digests).drop("ids")
+    return docs.select("doc_id", production_codec(docs, tokenizer_dir).round_trip().alias("trip")).selectExpr(
+        "doc_id",
+        "octet_length(trip.ids) DIV 4 AS n_tokens",
+        "sha2(trip.ids, 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
+    )
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,16 +36,30 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def by_slices(function: Callable[..., pa.Array], returns: str, *columns: Column, size: int = SLICE_BYTES) -> Column:
+def by_slices(function: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
     """A column that `function` computes from Arrow arrays of the columns, sliced by the size of the first."""
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(array[rows] for array in arrays)) for rows in slices(arrays[0], size)])
+        return pa.concat_arrays([function(*(array[rows] for array in arrays)) for rows in slices(arrays[0])])
 
     supply_library(SparkSession.active())
     return F.arrow_udf(apply, returns)(*columns)
 
 
+def streamed(function: Callable[[pa.Array], pa.Array], returns: str, column: Column) -> Column:
+    """Like `by_slices`, for results as large as their input: each slice's result leaves the worker at once.
+
+    Spark gives every such column a Python worker of its own, whereas it lets others share one.
+    """
+
+    def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for array in arrays:
+            yield from (function(array[rows]) for rows in slices(array))
+
+    supply_library(SparkSession.active())
+    return F.arrow_udf(apply, returns)(column)
+
+
 def supply_library(spark: SparkSession) -> None:
     """Sends the library's source to the executors, once, so that it need not be installed on them."""
     if spark.sparkContext in _supplied:
