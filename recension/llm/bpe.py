@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recension.llm.byte_vocabulary import SHORT_WORD_BYTES, ByteVocabulary
@@ -21,6 +21,7 @@ from recension.llm.byte_words import split_words
 from recension.llm.lexicon import Lexicon, compile_lexicon
 from recension.llm.tasks import mapped_file, slices, streamed, supply_file, supply_library
 from recension.llm.texts import chain_lists, cut_bytes, cut_lists, flat_bytes, flat_lists, whole_text
+from recension.plans.scratch import stored
 
 LEXICON_WORDS = 100_000
 
@@ -78,28 +79,35 @@ class BpeCodec:
 def compile_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXICON_WORDS) -> BpeCodec:
     """A codec for a local tokenizer file, whose lexicon holds the most frequent words of the documents.
 
-    Only words that occur twice and have at most `SHORT_WORD_BYTES` bytes qualify. With `lexicon_words` that bounds
-    what is gathered and sent to the executors.
+    Only words that occur twice and have at most `SHORT_WORD_BYTES` bytes qualify, and equally frequent ones are
+    listed all or not at all. With `lexicon_words` that bounds what is gathered and sent to the executors.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_bytes()
     vocabulary = ByteVocabulary(definition)
     supply_library(spark)
-    frequent = (
+    counts = stored(
         docs.select(whole_text().alias("text"))
         .mapInArrow(partial(_count_words, special_tokens=list(vocabulary.special_tokens)), "word binary, count bigint")
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
         .where("count > 1")
-        .orderBy(F.desc("count"), "word")
-        .limit(lexicon_words)
-        .toArrow()["word"]
-        .combine_chunks()
     )
+    frequent = counts.where(F.col("count") > _count_to_beat(counts, lexicon_words)).toArrow()["word"].combine_chunks()
     entries = dict(zip(frequent.to_pylist(), vocabulary.merge(frequent).to_pylist(), strict=True))
     entries |= {token: [token_id] for token, token_id in vocabulary.special_tokens.items()}
     return BpeCodec(supply_file(spark, definition), supply_file(spark, compile_lexicon(entries)))
 
 
+def _count_to_beat(counts: DataFrame, most_words: int) -> int:
+    """The lowest count that no more than `most_words` words exceed.
+
+    A top-k would send `most_words` rows from every task to one. But n words have under sqrt(2n) different counts.
+    """
+    at_least_as_frequent = F.sum(F.count("*")).over(Window.orderBy(F.desc("count"))).alias("words")
+    ranks = counts.groupBy("count").agg(at_least_as_frequent)
+    return ranks.where(F.col("words") > most_words).agg(F.max("count")).first()[0] or 0
+
+
 def _count_words(batches: Iterator[pa.RecordBatch], special_tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"]):
