@@ -30,12 +30,13 @@ _STRETCH = re.compile(
 )
 _TOKEN = re.compile(r"(?:\+(?=[0-9])|\((?=[0-9]{2,5}\)))?\w+")
 
-# A text without a match of this has no stretch and no pattern match. Java reads it as Python does.
-CUE = rf"[0-9@]|{_ADDRESS} {_CAPITAL}"
+# For Java: a text without a match has no stretch and no pattern match. It looks back from a capital for the form of
+# address, because trying every form at every character is several times slower.
+CUE = rf"[0-9@{_CAPITAL}](?:(?<=[0-9@])|(?<= .)(?<={_ADDRESS} .))"
 
 _CONTEXT_CHARS = 40
 _SHAPE_CHARS = 24
-_CLASSES = str.maketrans(string.digits + string.ascii_uppercase, "9" * 10 + "A" * 26)
+_CLASSES = str.maketrans(string.digits, "9" * 10) | {point: "A" for point in range(256) if chr(point).isupper()}
 _OTHER_LETTER = re.compile(r"[^\W9A]")
 _MIXED_RUN = re.compile(r"\b(?:9++[aA]|[aA]++9)\w*")
 _REPEATS = re.compile(r"(.)\1+")
@@ -98,7 +99,7 @@ def _after(context: str) -> tuple[int, ...]:
 
 
 def _shape(text: str) -> str:
-    """Digits as 9, the capitals A to Z as A, and all other letters as a."""
+    """Digits as 9, the capitals of Latin-1 as A, and all other letters as a."""
     return _OTHER_LETTER.sub("a", text.translate(_CLASSES))
 
 

@@ -100,6 +100,7 @@ def test_redaction_covers_what_patterns_miss_and_leaves_the_rest(spark, tagger):
         'token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" was leaked': 'token = "[SECRET]" was leaked',
         "Ask Dr. Imre Valk, who lives at 42 Quillon Street, today": "Ask Dr. [NAME], who lives at [ADDRESS], today",
         "SSN 987-65-4320 and IBAN DE89 3704 0044 0532 0130 00": "SSN [NATIONAL_ID] and IBAN [BANK_ACCOUNT]",
+        "they met Mrs Édith Valk there": "they met Mrs [NAME] there",
         "root@10.0.0.1": "[EMAIL]",
     }
     harmless = [
