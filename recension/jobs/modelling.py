@@ -25,10 +25,11 @@ def train_revision_risk(warehouse: Warehouse, history: History, split: date) ->
     examples = checkpoint(risk.examples(history))
     earlier = f"start_date < TIMESTAMP_NTZ '{split}'"
     training = examples.where(earlier)
-    model = risk.train(training)
-    scored = risk.score(model, examples.where(f"NOT {earlier}"))
     with warehouse.publishing() as draft:
-        model.save(draft.reserve(RISK_MODEL))
+        folder = draft.reserve(RISK_MODEL)
+        risk.train(training).save(folder)
+        # A freshly fitted model holds its session, which Spark cannot send to tasks once it has observed metrics.
+        scored = risk.score(PipelineModel.load(folder), examples.where(f"NOT {earlier}"))
         for row in draft.replace(RISK_EVALUATION, risk.evaluate(scored, training)).collect():
             _LOG.info("area under the ROC curve of the %s: %s", row.scorer, row.area_under_curve)
     return scored.select("id", "label", "probability")

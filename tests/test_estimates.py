@@ -17,6 +17,7 @@ from recension.queries import estimates
 from recension.queries.dataset import Dataset
 from recension.queries.revisions import audit_sample
 from recension.queries.shared_sql import FIRST_AND_LAST, REVISIONS, TRACKED, VERSIONS, class_of
+from recension.queries.versions import apply_snapshot
 from tests.helpers import assert_same_rows, dicts_of, frame, rows_of, run_sql
 
 _START = datetime(2024, 1, 1)
@@ -155,6 +156,13 @@ def test_the_risk_model_beats_the_baseline_on_later_reports_and_is_kept(spark, w
     assert_same_rows(rows_of(modelling.score_revision_risk(warehouse, history)), young)
 
 
+def test_models_work_in_a_session_that_has_run_a_load(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    apply_snapshot(spark, tables)
+    assert rows_of(estimates.revision_risk_model(spark, tables))
+    assert rows_of(estimates.downgrade_odds_model(spark, tables))
+
+
 def test_the_odds_equal_those_of_a_fit_by_newtons_method(spark, folder):
     examples = rows_of(
         run_sql(
