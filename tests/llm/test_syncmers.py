@@ -3,7 +3,6 @@ from functools import reduce
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from recension.llm.syncmers import CHARACTERS, Syncmers, as_hex, likeness, shared_passages
