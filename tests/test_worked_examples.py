@@ -2,8 +2,6 @@
 
 from datetime import datetime, timedelta
 
-import pytest
-
 from recension import History, tables
 from recension.crime import REPORTS
 from recension.operators import copies, diff, ledger, proximity
