@@ -53,8 +53,10 @@ class NearDuplicates:
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """Of the documents that were searched, exactly one row per group: that with the lowest id."""
-        rows = docs.select(F.struct("*").alias("row"), _identity())
-        kept = rows.join(self.leaders.where("leads").select(F.col("leader").alias("identity")), "identity", "semi")
+        leading = self.leaders.where("leads").select(F.col("leader").alias("identity"))
+        # With the stored type on both sides the join needs no cast, so the step after it can reuse its shuffle.
+        identity = _identity().cast(leading.schema["identity"].dataType).alias("identity")
+        kept = docs.select(F.struct("*").alias("row"), identity).join(leading, "identity")
         return first_per_group(kept, ["identity"], "identity").select("row.*")
 
 

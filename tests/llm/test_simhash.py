@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from recension.llm import queries
 from recension.llm.hamming_join import near_links, visits
 from recension.llm.simhash import find_near_duplicates, simhash
-from tests.helpers import frame, in_order, rows_of
+from tests.helpers import frame, in_order, plan_of, rows_of
 from tests.llm.corpus import documents, numbered, odd_rows, prose, sample_rows, words
 
 ALL_BITS = 2**64 - 1
@@ -103,6 +103,7 @@ def test_odd_rows_copies_and_near_copies(spark, as_if_large):
     assert in_order(actual) == expected and len({own for _, own, component in expected if component == 1000}) > 1
 
     kept = groups.keep_one(docs)
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
     group = by_comparing_all((own for _, own, _ in expected), 3)
     survivors = [(group[by_counting_bits(text)], doc_id) for doc_id, text in rows_of(kept, "doc_id", "text")]
     assert kept.columns == docs.columns and len(survivors) == len(set(group.values()))
