@@ -1,12 +1,15 @@
 """Rejecting documents without labels: by length, by repetition, and by perplexity that is odd for their language.
 
 Too high a perplexity marks gibberish or a wrong language. Too low a one marks boilerplate and generated filler.
+
+It is judged per byte and per word. Markup that is common in a corpus is learnt along with the language, and its bytes
+then look no stranger than those of prose. But it adds no words, so its cost shows in the perplexity per word.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recension.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
@@ -19,8 +22,12 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Log perplexities that lie closer than this count as alike, so a language with few texts keeps a band of some width.
+_TASK_MEASURES = (*_MEASURES, "n_bytes", "n_lexical_words")
+_BANDED = ("perplexity", "word_perplexity")
+# Entropies that differ by less than this share count as alike, so a language with few texts keeps a band of some width.
 _LEAST_SPREAD = 0.05
+# Entropies are held between these many nats, so that both their logarithm and their perplexity are finite.
+_LEAST_ENTROPY, _MOST_ENTROPY = 0.001, 700.0
 
 
 def apply_quality_rules(
@@ -37,26 +44,30 @@ def apply_quality_rules(
     n_dup_lines: its lines that hold a word and equal an earlier line.
     n_repeat_words: its words inside any window of `REPEAT_WINDOW` words that it holds twice or more.
     base_failed: whether it has fewer than `min_words`, or more than `max_repeat_percent` of them are repeats.
-    perplexity, min_perplexity, max_perplexity: its own, and the band of its language (see `perplexity_bands`).
-    kept: whether it passes the base rules and lies in the band.
+    kept: whether it passes the base rules and lies in both bands.
+    perplexity, min_perplexity, max_perplexity: its own per byte, and the band of its language (see `perplexity_bands`).
+    word_perplexity, min_word_perplexity, max_word_perplexity: the same per word that holds a letter or a digit.
+        The end of the text counts as one more byte and word, so null and empty texts have perplexities too.
 
     Without a `model`, the documents judge each other. A model knows its own training texts by heart, gibberish
     best of all, so they are split in two by a hash of the text, and each half is scored by the other's counts.
-    A null language is a language of its own.
+    A null language is a language of its own. Repeated rows are judged alike, and each has its row in the result.
     """
     texts = docs.select("doc_id", "lang", "text", F.struct("lang").alias("language"))
     if model is None:
         half = F.xxhash64(whole_text()) < 0
         model = fit_kneser_ney(texts.withColumn("lang", F.struct("lang", half)))
         texts = texts.withColumn("lang", F.struct("lang", ~half))
-    measures = by_slices(_measure, ", ".join(f"{name} bigint" for name in _MEASURES), whole_text())
+    measures = by_slices(_measure, ", ".join(f"{name} bigint" for name in _TASK_MEASURES), whole_text())
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
+    word_entropy = F.log("perplexity") * (F.col("n_bytes") + 1) / (F.col("n_lexical_words") + 1)
     measured = stored(
         model.with_perplexity(texts.withColumn("measures", measures))
         .select("doc_id", "language", "measures.*", "perplexity")
+        .withColumn("word_perplexity", F.exp(F.least(word_entropy, F.lit(_MOST_ENTROPY))))
         .withColumn("base_failed", (words < min_words) | (100 * repeats > max_repeat_percent * words))
     )
-    in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
+    in_bands = F.expr(" AND ".join(f"{name} BETWEEN min_{name} AND max_{name}" for name in _BANDED))
     return (
         Groups(measured, ["language"])
         .join(measured, stored(perplexity_bands(measured, fence)))
@@ -64,31 +75,38 @@ def apply_quality_rules(
             "doc_id",
             *_MEASURES,
             "base_failed",
-            (~F.col("base_failed") & in_band).alias("kept"),
+            (~F.col("base_failed") & in_bands).alias("kept"),
             "language.lang",
-            "perplexity",
-            "min_perplexity",
-            "max_perplexity",
+            *(prefix + name for name in _BANDED for prefix in ("", "min_", "max_")),
         )
     )
 
 
 def perplexity_bands(scored: DataFrame, fence: float) -> DataFrame:
-    """Per `language`, Tukey's fences: `fence` interquartile ranges beyond the quartiles of the log `perplexity`.
+    """Per `language`, the lowest and highest `perplexity` and `word_perplexity` that a text may have.
+
+    They are Tukey's fences, `fence` interquartile ranges beyond the quartiles. Unlike fixed percentiles, they reject
+    nothing from a clean corpus. The quartiles cover all texts, with copies counted once.
+    """
+    distinct = scored.select("language", *_BANDED).distinct()
+    return distinct.groupBy("language").agg(*(bound for name in _BANDED for bound in _fences(name, fence)))
 
-    Unlike fixed percentiles, they reject nothing from a clean corpus. The quartiles cover all texts, with copies
-    counted once. They are exact on values rounded to three places, of which a language has some thousands at most.
+
+def _fences(perplexity: str, fence: float) -> tuple[Column, Column]:
+    """The fences stand on the logarithm of the entropy, where bytes and words have spreads of the same scale.
+
+    The quartiles are exact on values rounded to three places, of which a language has some thousands at most.
     """
-    low, high = (F.percentile(F.round(F.log("perplexity"), 3), share) for share in (0.25, 0.75))
+    log_entropy = F.round(F.log(F.greatest(F.log(perplexity), F.lit(_LEAST_ENTROPY))), 3)
+    low, high = (F.percentile(log_entropy, share) for share in (0.25, 0.75))
     margin = fence * F.greatest(high - low, F.lit(_LEAST_SPREAD))
-    distinct = scored.select("language", "perplexity").distinct()
-    return distinct.groupBy("language").agg(
-        F.exp(low - margin).alias("min_perplexity"), F.exp(high + margin).alias("max_perplexity")
-    )
+    return F.exp(F.exp(low - margin)).alias(f"min_{perplexity}"), F.exp(F.exp(high + margin)).alias(f"max_{perplexity}")
 
 
 def _measure(texts: pa.Array) -> pa.StructArray:
     words, owners = words_of(texts)
+    coded = words.dictionary_encode()
+    lexical = pc.match_substring_regex(coded.dictionary, r"[\pL\pN]")
     data, bounds = flat_bytes(texts)
     symbols = np.flatnonzero(np.isin(np.arange(256), list(SYMBOLS))[data])
 
@@ -100,9 +118,11 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         per_text(owners, pc.utf8_length(words).to_numpy()),
         np.diff(np.searchsorted(symbols, bounds)),
         per_text(_owners_of_repeated_lines(texts)),
-        per_text(owners[_in_repeated_window(words, owners)]),
+        per_text(owners[_in_repeated_window(coded.indices.to_numpy(), owners)]),
+        np.diff(bounds),
+        per_text(owners[lexical.take(coded.indices).to_numpy(zero_copy_only=False)]),
     ]
-    return pa.StructArray.from_arrays(columns, _MEASURES)
+    return pa.StructArray.from_arrays(columns, _TASK_MEASURES)
 
 
 def _owners_of_repeated_lines(texts: pa.Array) -> np.ndarray:
@@ -113,14 +133,14 @@ def _owners_of_repeated_lines(texts: pa.Array) -> np.ndarray:
     return keys[1:][keys[1:] == keys[:-1]] >> 32
 
 
-def _in_repeated_window(words: pa.Array, owners: np.ndarray) -> np.ndarray:
+def _in_repeated_window(word_codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Windows get exact codes by doubling, from those of their halves. Words of different texts never match."""
-    codes, width = dense_codes(paired(owners, dense_codes(words))), 1
+    codes, width = dense_codes(paired(owners, word_codes)), 1
     while width < REPEAT_WINDOW:
         step = min(width, REPEAT_WINDOW - width)
         codes, width = dense_codes(paired(codes[:-step], codes[step:])), width + step
     starts = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    covered = np.zeros(len(words), bool)
+    covered = np.zeros(len(word_codes), bool)
     for offset in range(REPEAT_WINDOW):
         covered[starts + offset] = True
     return covered

@@ -109,6 +109,28 @@ def test_each_language_has_its_own_band_on_both_sides(spark, as_if_large):
     assert verdicts[2]["perplexity"] < verdicts[2]["min_perplexity"]
 
 
+def test_markup_that_the_model_has_learnt_is_rejected_per_word(spark):
+    # Made up: symbol noise, frequent enough for its bytes to look ordinary.
+    chance = random.Random(0)
+    noisy = [" ".join(word + 3 * chance.choice("#*$%&") for word in prose(seed, 150).split()) for seed in range(10)]
+    rows = numbered([*noisy, *(prose(seed, 150) for seed in range(10, 130))])
+    verdicts = {row["doc_id"]: row for row in dicts_of(apply_quality_rules(documents(spark, rows)))}
+    assert all(verdicts[doc_id]["kept"] for doc_id in range(10, 130))
+    for row in (verdicts[doc_id] for doc_id in range(10)):
+        assert row["min_perplexity"] < row["perplexity"] < row["max_perplexity"]
+        assert row["word_perplexity"] > row["max_word_perplexity"] and not row["base_failed"] and not row["kept"]
+
+
+def test_perplexity_per_word_spreads_the_same_surprise_over_the_lexical_words(spark):
+    # Made up: the last text is one word that is too improbable for a double.
+    texts = [*ODD_TEXTS, "a | b -- 7 é ...", "".join(random.Random(0).choices(string.ascii_letters, k=2000))]
+    for row in dicts_of(apply_quality_rules(documents(spark, numbered(texts)))):
+        text = texts[row["doc_id"]] or ""
+        lexical = sum(any(map(str.isalnum, word)) for word in words(text))
+        entropy = math.log(row["perplexity"]) * (len(text.encode()) + 1) / (lexical + 1)
+        assert math.log(row["word_perplexity"]) == pytest.approx(min(entropy, 700)) and row["kept"] is not None
+
+
 def test_no_documents_give_no_rows(spark):
     assert apply_quality_rules(documents(spark, [])).count() == 0
 
@@ -118,4 +140,4 @@ def test_query_keeps_good_documents_and_rejects_most_poor_ones(spark, data_root)
     assert rows_of(result, *BASE_COLUMNS) == in_order(map(base_measures, sample_rows(data_root, "documents", "sf0.01")))
     kept, labels = dict(rows_of(result, "doc_id", "kept")), sample_rows(data_root, "labels", "sf0.01")
     good, poor = (np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == label]) for label in (1, 0))
-    assert good > 0.9 and poor < 0.5
+    assert good > 0.94 and poor < 0.05
