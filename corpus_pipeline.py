@@ -2,8 +2,13 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of Parquet tables, and works on all that the
 stage before it kept. All but the last return the columns of `documents`.
+
+    spark-submit corpus_pipeline.py --tables /data/tables --warehouse /data/corpus
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +16,10 @@ from recension.llm.pii import bootstrap_tagger
 from recension.llm.queries import production_classifier, production_codec, production_mixture, read_table
 from recension.llm.simhash import find_near_duplicates
 from recension.plans.scratch import stored
+from recension.sources.filesystem import Location
+from recension.sources.warehouse import Warehouse
+
+_SOURCE_NOTE = "corpus_tables"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +62,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(warehouse: Warehouse, sf_dir: str) -> DataFrame:
+    """Like `run`, but each result becomes a table under its stage's name, and a rerun goes on after the last one.
+
+    A stage is published whole or not at all. The tables must stay as they are between runs, and a warehouse that was
+    begun from another folder is refused.
+    """
+    spark, source = warehouse.spark, Location(warehouse.spark, sf_dir).absolute()
+    if (begun_from := warehouse.latest().notes.get(_SOURCE_NOTE, source)) != source:
+        raise ValueError(f"{warehouse.root} holds the corpus of {begun_from}")
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in warehouse.latest():
+            with warehouse.publishing() as draft:
+                draft.notes[_SOURCE_NOTE] = source
+                draft.replace(name, stage(spark, docs, sf_dir))
+        docs = warehouse.read(name)
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publishes the stages that are outstanding, and prints each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("--tables", required=True, help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--warehouse", required=True, help="the folder for the results of the stages")
+    arguments = parser.parse_args(argv)
+    warehouse = Warehouse(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.warehouse)
+    publish(warehouse, arguments.tables)
+    edition = warehouse.latest()
+    for name, _ in STAGES:
+        print(name, edition.read(name).count(), *edition.folders(name), sep="\t")
+
+
+if __name__ == "__main__":
+    main()

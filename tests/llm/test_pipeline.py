@@ -42,6 +42,25 @@ def test_every_stage_takes_effect(spark, data_root):
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(encoded)
 
 
+def test_a_stopped_run_goes_on_after_its_last_published_stage(warehouse, data_root, monkeypatch, capsys):
+    def stop(*_):
+        raise InterruptedError
+
+    folder, stages = str(data_root / "sf0.001"), corpus_pipeline.STAGES
+    stopped = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopped[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(warehouse, folder)
+    assert list(warehouse.latest()) == [name for name, _ in stages[:2]]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopped[:2] + stages[2:])
+    with pytest.raises(ValueError, match="holds the corpus of"):
+        corpus_pipeline.publish(warehouse, str(data_root / "sf0.01"))
+    corpus_pipeline.main(["--tables", folder, "--warehouse", str(warehouse.root)])
+    good, unique, redacted, mix, encoded = (int(line.split("\t")[1]) for line in capsys.readouterr().out.splitlines())
+    assert good > unique == redacted < mix == encoded
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_empty_and_odd_tables_pass_through(spark, tmp_path, rows):
     spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
