@@ -85,9 +85,10 @@ def _stage(warehouse: Warehouse, arguments: _Arguments) -> list[Attempt]:
 
 
 def _quarantine(warehouse: Warehouse, arguments: _Arguments) -> None:
-    """Set aside the faulty lines of the named files."""
+    """Set aside the faulty records of the named files."""
     with Scratch(warehouse.spark) as scratch:
-        staging.quarantine(warehouse, read_lines(warehouse.spark, arguments.landing, arguments.files, scratch), REPORTS)
+        lines = read_lines(warehouse.spark, arguments.landing, arguments.files, scratch, arguments.multiline)
+        staging.quarantine(warehouse, lines, _spec(arguments))
     _print_folders(warehouse, tables.QUARANTINE)
 
 
@@ -193,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help='e.g. "5 minutes"; default: stop when done')
     command("refresh-codes", _refresh_codes, landing)
     command("stage", _stage, landing, csv).add_argument("--date", type=date.fromisoformat, help="default: all days")
-    command("quarantine", _quarantine, landing).add_argument("files", nargs="+")
+    command("quarantine", _quarantine, landing, csv).add_argument("files", nargs="+")
     command("roll-back", _roll_back).add_argument("moment", type=datetime.fromisoformat)
     command("repair", _repair)
     command("rebuild-index", _rebuild_index)

@@ -44,20 +44,24 @@ def read_parsed_lines(
     """
     if not names:
         return parse_lines(empty_frame(spark, f"{LINES_SCHEMA}, file_date date"), spec)
-    lines = _read_splits(spark, folder, names, keep_returns=spec.multiline)
     if spec.multiline:
-        lines = join_wrapped_lines(scratch.keep(_number_lines(scratch.keep(lines), scratch)))
+        lines = read_lines(spark, folder, names, scratch, multiline=True)
+    else:
+        lines = _read_splits(spark, folder, names)
     dated = lines.withColumn("file_date", F.expr("date(substr(filename, -14, 10))"))
     parsed = parse_lines(dated, spec).withColumn("line_bytes", F.expr("IF(fault IS NULL, NULL, line_bytes)"))
     return scratch.keep(parsed) if spec.multiline else _number_lines(scratch.keep(parsed), scratch)
 
 
-def read_lines(spark: SparkSession, folder: str, names: Sequence[str], scratch: Scratch) -> DataFrame:
-    """The raw lines of the named files, as an archive table holds them."""
+def read_lines(
+    spark: SparkSession, folder: str, names: Sequence[str], scratch: Scratch, multiline: bool = False
+) -> DataFrame:
+    """The raw lines of the named files, as an archive table holds them. With `multiline`, each is a whole record."""
     if not names:
         return empty_frame(spark, LINES_SCHEMA)
-    numbered = _number_lines(scratch.keep(_read_splits(spark, folder, names)), scratch)
-    return numbered.select("filename", "pos", "line_bytes")
+    numbered = _number_lines(scratch.keep(_read_splits(spark, folder, names, keep_returns=multiline)), scratch)
+    lines = numbered.select("filename", "pos", "line_bytes")
+    return join_wrapped_lines(scratch.keep(lines)) if multiline else lines
 
 
 def restore_files(lines: DataFrame, folder: str, verbatim: bool = False) -> None:

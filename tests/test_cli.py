@@ -41,6 +41,14 @@ def test_load_then_browse(spark, warehouse, landing, capsys):
     assert set_aside == [(1, "shape", b"made-up faulty line")]
 
 
+def test_quarantine_sets_aside_whole_records_that_span_lines(warehouse, landing):
+    faulty = landing.add(1, {"id": 1, "block": "sound\nrecord"}, b'2,"made-up\nfaulty record"', {"id": 3})
+    folders = ["--landing", landing.folder, "--warehouse", str(warehouse.root)]
+    assert main(["quarantine", "--multiline", *folders, faulty.name]) == 0
+    set_aside = rows_of(warehouse.read(tables.QUARANTINE), "line_num", "fault", "line_bytes")
+    assert set_aside == [(2, "shape", b'2,"made-up\nfaulty record"')]
+
+
 @pytest.mark.parametrize("command", ["catch-up", "rebuild", "watch"])
 def test_each_way_of_loading_applies_the_code_files(warehouse, landing, command):
     landing.add_codes(1, {"iucr": "110", "index_code": "I"})
