@@ -24,6 +24,7 @@ from recension.plans.scratch import stored
 
 TILE_SIDE = 4096
 
+_SAMPLED_PER_SIDE = 64
 _HOMES_AT_ONCE = 256
 _PENDING_LINKS = 1_000_000
 
@@ -38,14 +39,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, tile_side: int = TILE
     stays = visits(fingerprints, max_distance).selectExpr(
         "anchor", "fingerprint", "explode(IF(nearest, array(true, false), array(false))) AS home"
     )
-    crowded = stored(
-        stays.groupBy("anchor")
-        .agg(
-            F.ceil(F.count_if("home") / tile_side).alias("rows"),
-            F.ceil(F.count_if(~F.col("home")) / tile_side).alias("columns"),
-        )
-        .where(F.greatest("rows", "columns") > 1)
-    )
+    crowded = stored(_crowded_anchors(fingerprints, max_distance, tile_side))
     rows, columns = (F.greatest(name, F.lit(1)) for name in ("rows", "columns"))
     lot, home, fingerprint = F.xxhash64("fingerprint"), F.col("home"), F.col("fingerprint")
     tiles = (
@@ -91,6 +85,21 @@ def visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _crowded_anchors(fingerprints: DataFrame, max_distance: int, tile_side: int) -> DataFrame:
+    """The anchors that need more than one tile, with their `rows` and `columns` of tiles.
+
+    They are estimated from a sample, so that all visits are shuffled only once. Any grid brings each home together
+    with each visitor, so the estimate changes the size of the tiles but no link.
+    """
+    sampled = min(_SAMPLED_PER_SIDE, tile_side)
+    return (
+        visits(fingerprints.sample(sampled / tile_side, seed=0), max_distance)
+        .groupBy("anchor")
+        .agg(F.ceil(F.count_if("nearest") / sampled).alias("rows"), F.ceil(F.count("*") / sampled).alias("columns"))
+        .where("columns > 1")
+    )
+
+
 def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     pending, count = [], 0
     for batch in batches:
