@@ -23,11 +23,12 @@ from recension.llm.tokenizing import LibraryTokenizer
 from recension.plans import along
 from recension.plans.ordered import scan_in_order
 from recension.plans.scratch import stored
-from recension.plans.sizes import broadcast_if_small
+from recension.plans.sizes import broadcast_if_small, empty_frame
 
 FILE_TOKENS = 16 * 1024 * 1024
 
 _SUMMARY = "file string, place array<bigint>, first_doc_id bigint, last_doc_id bigint, n_tokens bigint"
+_PICKED = "position bigint, token bigint"
 _POSITION_BUCKET = 1024 * 1024
 
 
@@ -85,9 +86,12 @@ class TokenStore:
         )
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """The `token` at each distinct `position` of the corpus. Positions that are null or outside give no row."""
+        """The `token` at each distinct `position` of the corpus. Positions that are null or outside give no row.
+
+        Only the files that hold one of the positions are read.
+        """
         buckets = F.expr(f"sequence(start DIV {_POSITION_BUCKET}, (start + n_tokens - 1) DIV {_POSITION_BUCKET})")
-        wanted = (
+        wanted = stored(
             positions.selectExpr("bigint(position) AS position")
             .distinct()
             .withColumn("bucket", F.expr(f"position DIV {_POSITION_BUCKET}"))
@@ -96,10 +100,16 @@ class TokenStore:
             .groupBy("file", "start")
             .agg(F.collect_list("position").alias("positions"))
         )
-        return self._files().join(wanted, "file").mapInArrow(_pick_tokens, "position bigint, token bigint")
-
-    def _files(self) -> DataFrame:
-        files = self._spark.read.format("binaryFile").load(f"{self._path}/files")
+        # These are no more names than Spark would list for a scan of the whole store.
+        names = [row.file for row in wanted.select("file").collect()]
+        if not names:
+            return empty_frame(self._spark, _PICKED)
+        return self._files(names).join(broadcast_if_small(wanted), "file").mapInArrow(_pick_tokens, _PICKED)
+
+    def _files(self, names: Sequence[str] = ()) -> DataFrame:
+        """The named files, by default all."""
+        folder = f"{self._path}/files"
+        files = self._spark.read.format("binaryFile").load([f"{folder}/{name}" for name in names] or folder)
         return files.where("length > 0").select(F.col("_metadata.file_name").alias("file"), "content")
 
 

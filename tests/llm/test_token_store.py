@@ -62,6 +62,11 @@ def test_odd_rows_come_back_from_many_files(spark, tmp_path, name, by_word):
 
     index = rows_of(store.index(), "start", "n_tokens", "file")
     assert len(index) > 8
+    start, _, file_name = index[3]
+    picked = store.tokens_at(frame(spark, [{"position": start}], "position bigint"))
+    assert rows_of(picked) == [(start, corpus[start])]
+    assert [path.rpartition("/")[2] for path in picked.inputFiles() if "/store/files/" in path] == [file_name]
+    assert store.tokens_at(frame(spark, [{"position": -1}], "position bigint")).isEmpty()
     for start, count, file_name in index:
         file = TokenFile.open(str(tmp_path / "store" / "files" / file_name))
         assert np.array_equal(file.take(np.arange(count)[::-1]), corpus[start : start + count][::-1])
