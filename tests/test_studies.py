@@ -9,7 +9,7 @@ from math import sqrt
 import pytest
 
 from recension import History, tables
-from recension.analysis import classes, records, revisions, snapshots
+from recension.analysis import classes, links, records, revisions, snapshots
 from recension.crime import REPORTS
 from recension.queries.dataset import SCHEMAS
 from tests.helpers import AS_IF_LARGE, assert_same_rows, frame, rows_of, settings
@@ -244,3 +244,39 @@ def test_a_profile_counts_the_values_that_come_and_go(spark):
         (day(1), "block", 4, 1, 1, 2, 1, None, None),
         (day(2), "block", 3, 0, 0, 3, 2, 2, 1),
     ]
+
+
+def test_reports_are_linked_through_any_version_but_not_by_blanks(spark):
+    history = history_of(
+        spark,
+        values("case_number", "B", "A"),
+        [{"case_number": "B", "block": "X", "orig_date": noon(1)}],
+        [{"case_number": "C", "block": "X", "orig_date": noon(1), "deleted_flag": True}],
+        [{"case_number": "", "block": "X"}],
+        [{"case_number": "", "block": "X"}],
+        [{"case_number": "X", "block": "X", "orig_date": noon(2)}],
+    )
+    linked, alone = [(key, 1, 3, 1) for key in (1, 2, 3)], [(key, key, 1, 0) for key in (4, 5, 6)]
+    assert rows_of(links.linked_report_groups(history)) == linked + alone
+
+
+def test_hot_cells_join_at_corners_and_an_average_cell_is_not_hot(spark):
+    def at(latitude, longitude, versions):
+        return [{"latitude": latitude, "longitude": longitude}] * versions
+
+    revised = [at(10.5, -0.5, 2), at(11.5, 0.5, 2), at(13.5, 2.5, 2), at(20.5, 20.5, 2), at(0.0, 0.0, 2)]
+    history = history_of(spark, *revised, *[at(12.5, 1.5, 1)] * 3, at(20.5, 20.5, 1))
+    assert rows_of(links.revision_hotspots(history, cells_per_degree=1)) == [
+        (10, -1, 1, 1, 10, -1, 2),
+        (11, 0, 1, 1, 10, -1, 2),
+        (13, 2, 1, 1, 13, 2, 1),
+    ]
+
+
+def test_an_audit_sample_weighs_up_to_the_changed_reports_of_each_group(spark):
+    thefts = [values("primary_type", "ROBBERY", "THEFT")] * 5
+    history = history_of(spark, *thefts, values("primary_type", "THEFT", None), values("primary_type", "THEFT"))
+    untyped, *drawn = rows_of(records.audit_sample(history, per_stratum=2))
+    assert untyped == (None, 1, 6, 1, 1.0)
+    assert [(*row[:2], *row[3:]) for row in drawn] == [("THEFT", 1, 5, 2.5), ("THEFT", 2, 5, 2.5)]
+    assert len({row[2] for row in drawn} & {1, 2, 3, 4, 5}) == 2
