@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from recension import tables
 from recension.jobs.merging import DayResult, build_history, merge_days, read_history
 from recension.jobs.staging import last_loaded, log
-from recension.operators.diff import change_feed
+from recension.operators.diff import change_feed, restored_snapshots
 from recension.operators.ledger import SUCCEEDED, Status
 from recension.operators.repair import corrections
 from recension.operators.versioning import Day, staged_days
+from recension.plans import along
+from recension.plans.groups import Groups
+from recension.plans.scratch import Scratch
 from recension.sources.warehouse import Warehouse
 from recension.spec import STANDARD_RULES, Rules, TableSpec
 
@@ -84,3 +87,17 @@ def publish_change_feed(warehouse: Warehouse, snapshots: DataFrame, spec: TableS
         draft.clear(tables.CHANGE_FEED, feed.schema.toDDL())
         draft.replace_days(tables.CHANGE_FEED, feed)
         return draft.read(tables.CHANGE_FEED)
+
+
+def restore_archive(warehouse: Warehouse, feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Adds the days of a change feed that the snapshot archive lacks, and returns the whole archive.
+
+    An archived day stays as it is, because the feed has lost its repeated keys and its order. For that reason too,
+    restored lines are numbered in key order.
+    """
+    with Scratch(warehouse.spark) as scratch, warehouse.publishing() as draft:
+        archived = draft.read(tables.SNAPSHOTS, spec.snapshot_schema).agg(F.collect_set("file_date")).first()[0]
+        rows = scratch.keep(restored_snapshots(feed, spec).where(~F.col("file_date").isin(archived)))
+        lines = Groups(rows, ["file_date"]).scan(rows, spec.key, line_num=along.position())
+        draft.replace_days(tables.SNAPSHOTS, lines.select("file_date", "line_num", *spec.columns))
+        return draft.read(tables.SNAPSHOTS)

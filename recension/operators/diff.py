@@ -136,6 +136,20 @@ def snapshot_on(feed: DataFrame, spec: TableSpec, day: date) -> DataFrame:
     return entries.where("op <> 'delete'").select(*spec.columns)
 
 
+def restored_snapshots(feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The reverse of `change_feed`: the deduplicated snapshot of every day that has an entry.
+
+    An entry holds until its record's next one, so one shuffle of the feed restores all days. The window sees one
+    row per record and day.
+    """
+    by_day = Window.partitionBy(*spec.key).orderBy("file_date")
+    entries = feed.withColumns(
+        {"_until": F.lead("file_date").over(by_day), "_days": feed.agg(F.collect_set("file_date")).scalar()}
+    )
+    held_on = "filter(_days, day -> day >= file_date AND (_until IS NULL OR day < _until))"
+    return entries.where("op <> 'delete'").selectExpr(f"explode({held_on}) AS file_date", *spec.columns)
+
+
 def edits(
     pairs: DataFrame, columns: Sequence[str], *, null_safe: bool, **details: Callable[[str], str]
 ) -> DataFrame:

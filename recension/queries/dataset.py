@@ -14,6 +14,7 @@ SCHEMAS = {
     "report_snapshots": REPORTS.snapshot_schema,
     "report_lines": LINES_SCHEMA,
     "wrapped_lines": LINES_SCHEMA,
+    "report_feed": f"file_date date, op string, changed_columns string, {REPORTS.schema}",
     "report_history": REPORTS.history_schema,
     "master_index": tables.MASTER_INDEX_SCHEMA,
     "offence_codes": CODES.schema,

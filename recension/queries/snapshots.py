@@ -59,7 +59,13 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_from_feed(spark: SparkSession, data_dir: str, day: date = date.max) -> DataFrame:
     """A day's snapshot, by default the last, restored from the stored change feed alone."""
-    return diff.snapshot_on(snapshot_change_feed(spark, data_dir), REPORTS, day)
+    return diff.snapshot_on(Dataset(spark, data_dir).read("report_feed"), REPORTS, day)
+
+
+def archive_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the stored change feed, restored as a snapshot archive that can be replayed."""
+    data = Dataset(spark, data_dir)
+    return replaying.restore_archive(data.new_warehouse(), data.read("report_feed"), REPORTS)
 
 
 def location_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,13 @@ FULL JOIN {LAST_COPIES} b ON b.id = a.id AND b.file_date = a.day_after
 WHERE {edited(REPORTS.columns, _DIFFERS)}"""
 
 SNAPSHOT_FROM_FEED = f"""
-SELECT {COLUMNS} FROM {LAST_COPIES} WHERE file_date = (SELECT max(file_date) FROM report_snapshots)"""
+SELECT {COLUMNS} FROM report_feed QUALIFY file_date = max(file_date) OVER (PARTITION BY id) AND op <> 'delete'"""
+
+ARCHIVE_FROM_FEED = f"""
+SELECT day AS file_date, row_number() OVER (PARTITION BY day ORDER BY id) AS line_num, {COLUMNS}
+FROM (FROM (SELECT *, unnest((SELECT list(DISTINCT file_date) FROM report_feed)) AS day FROM report_feed)
+      WHERE file_date <= day QUALIFY file_date = max(file_date) OVER (PARTITION BY day, id))
+WHERE op <> 'delete'"""
 
 LOCATION_CORRECTIONS = f"""
 SELECT b.id, b.file_date, a.file_date AS previous_date, a.block AS old_block, b.block AS new_block,

@@ -128,6 +128,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "code_snapshots": [row | {"file_date": day} for day in _DAYS[1:-1] for row in _code_list(dice)],
         "code_lines": _code_lines(dice),
         "load_ledger": ledger + ledger[:5],
+        "report_feed": [
+            _report(dice, report_id) | {"file_date": day, "op": dice.choice(["insert", "update", "delete"])}
+            for day in _DAYS
+            for report_id in dice.sample(list(reports), 20)
+        ],
     }
 
 

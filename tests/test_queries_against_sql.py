@@ -14,6 +14,7 @@ WITH_HOT_GROUP_PATHS = (
     "key_integrity_audit",
     "new_records",
     "snapshot_change_feed",
+    "archive_from_feed",
     "malformed_line_quarantine",
     "history_repair",
     "deleted_versions",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recension import History, tables
 from recension.browsing import Reports
 from recension.crime import REPORTS
-from recension.jobs import exports, staging
+from recension.jobs import exports, replaying, staging
 from recension.operators import diff, paging, reports
 from recension.operators.copies import last_copies
 from recension.operators.feed import FeedRequest
@@ -169,3 +169,14 @@ def test_the_change_feed_restores_every_day(spark, odd_data):
     for file_date, *row in rows_of(last_copies(snapshots, REPORTS), "file_date", *REPORTS.columns):
         expected[file_date].append(tuple(row))
     assert {file_date: rows_of(diff.snapshot_on(feed, REPORTS, file_date)) for file_date in expected} == expected
+
+
+def test_a_restored_archive_keeps_its_own_days_and_gives_the_same_feed(spark, warehouse, odd_data):
+    snapshots = Dataset(spark, str(odd_data)).snapshots()
+    feed, archived = checkpoint(diff.change_feed(snapshots, REPORTS)), "file_date = DATE '2025-01-03'"
+    with warehouse.publishing() as draft:
+        draft.replace_days(tables.SNAPSHOTS, snapshots.where(archived))
+    archive = replaying.restore_archive(warehouse, feed, REPORTS)
+    assert rows_of(archive.where(archived)) == rows_of(snapshots.where(archived)) != []
+    assert rows_of(diff.change_feed(archive, REPORTS)) == rows_of(feed)
+    assert rows_of(replaying.restore_archive(warehouse, feed, REPORTS)) == rows_of(archive)
