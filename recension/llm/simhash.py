@@ -20,6 +20,7 @@ from recension.llm.texts import whole_text
 from recension.plans.components import connected_components
 from recension.plans.groups import Groups, first_per_group
 from recension.plans.scratch import stored
+from recension.plans.sizes import broadcast_if_small
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -52,12 +53,20 @@ class NearDuplicates:
         return led.select("identity.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
-        """Of the documents that were searched, exactly one row per group: that with the lowest id."""
-        leading = self.leaders.where("leads").select(F.col("leader").alias("identity"))
-        # With the stored type on both sides the join needs no cast, so the step after it can reuse its shuffle.
-        identity = _identity().cast(leading.schema["identity"].dataType).alias("identity")
-        kept = docs.select(F.struct("*").alias("row"), identity).join(leading, "identity")
-        return first_per_group(kept, ["identity"], "identity").select("row.*")
+        """Of the documents that were searched, exactly one row per group: that with the lowest id.
+
+        The texts are shuffled once if rows repeat, id and all, or if the list of those that go is too long to
+        broadcast. Repeats are dropped before that shuffle, so no task receives all of them.
+        """
+        leading = self.leaders.where("leads").select(F.col("leader").alias("identity"), "leads")
+        counted = self.prints.groupBy("identity").count().join(leading, "identity", "left")
+        surplus = stored(counted.where("leads IS NULL OR count > 1"))
+        # With the stored type on both sides the join needs no cast, so it can reuse the shuffle of the step before.
+        identity = _identity().cast(surplus.schema["identity"].dataType).alias("identity")
+        rows = docs.select(F.struct("*").alias("row"), identity)
+        if not surplus.where("count > 1").isEmpty():
+            rows = first_per_group(rows, ["identity"], "identity")
+        return rows.join(broadcast_if_small(surplus.where("leads IS NULL")), "identity", "anti").select("row.*")
 
 
 def find_near_duplicates(

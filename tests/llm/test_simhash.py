@@ -11,7 +11,7 @@ from recension.llm import queries
 from recension.llm.hamming_join import near_links, visits
 from recension.llm.simhash import find_near_duplicates, simhash
 from tests.helpers import frame, in_order, plan_of, rows_of
-from tests.llm.corpus import documents, numbered, odd_rows, prose, sample_rows, words
+from tests.llm.corpus import DOCUMENT_SCHEMA, documents, numbered, odd_rows, prose, sample_rows, words
 
 ALL_BITS = 2**64 - 1
 
@@ -54,7 +54,7 @@ def flipped(chance, value, count, among=64):
     return value ^ sum(1 << bit for bit in chance.sample(range(among), count))
 
 
-@pytest.mark.parametrize("distance, tile_side", [(3, 4096), (3, 16), (1, 4096), (6, 64), (12, 4096)])
+@pytest.mark.parametrize("distance, tile_side", [(3, 4096), (3, 128), (3, 16), (1, 4096), (6, 64), (12, 4096)])
 def test_no_link_is_missed_and_none_invented(spark, distance, tile_side):
     chance, values = random.Random(distance), {0, 1, ALL_BITS, 2**63, 2**63 + 2**32 + 1}
     for _ in range(300):
@@ -110,6 +110,21 @@ def test_odd_rows_copies_and_near_copies(spark, as_if_large):
     assert set(survivors) == {(group[own], component) for _, own, component in expected}
 
 
+def test_a_much_repeated_row_is_thinned_before_it_is_shuffled(spark, as_if_large):
+    first, copy, other = numbered([prose(1, 40), prose(1, 40), prose(2, 40)])
+    docs = documents(spark, [first] * 200 + [copy] * 200 + [other])
+    kept = find_near_duplicates(docs).keep_one(docs)
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(kept))
+    assert rows_of(kept, "doc_id") == [(0,), (2,)]
+
+
+def test_texts_stay_where_they_lie_if_few_rows_go(spark):
+    docs = frame(spark, numbered([prose(1, 40), prose(1, 40), None, prose(2, 40), ""]), DOCUMENT_SCHEMA)
+    kept = find_near_duplicates(docs).keep_one(docs)
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert rows_of(kept, "doc_id") == [(0,), (2,), (3,)]
+
+
 def test_no_documents_give_no_rows(spark):
     groups = find_near_duplicates(documents(spark, []))
     assert groups.components().count() == groups.keep_one(documents(spark, [])).count() == 0
