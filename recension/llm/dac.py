@@ -13,6 +13,8 @@ import numpy as np
 WIDTHS = (8, 4, 4, 8, 8)
 
 _BLOCK_WORDS = 8
+# Numbers are coded so many at a time. As a multiple of eight, they fill whole bytes of the chunks and of the bitmap.
+_PIECE_NUMBERS = 256 * 1024
 
 
 @dataclass(frozen=True)
@@ -25,12 +27,16 @@ class Level:
     ranks: np.ndarray
 
     @classmethod
-    def of(cls, width: int, chunks: np.ndarray, continues: np.ndarray) -> "Level":
-        lanes = _padded(chunks, 8 // width)
-        packed = np.zeros(len(lanes), np.uint8)
-        for lane in range(8 // width):
-            packed |= lanes[:, lane] << lane * width
-        blocks = _padded(np.packbits(continues, bitorder="little"), 8 * _BLOCK_WORDS).view("<u8")
+    def of(cls, width: int, numbers: np.ndarray) -> "Level":
+        """The level of the lowest `width` bits of these numbers."""
+        per_byte, pieces = 8 // width, _pieces(numbers)
+        packed = np.zeros(-(-len(numbers) // per_byte), np.uint8)
+        for piece, target in zip(pieces, _pieces(packed, _PIECE_NUMBERS // per_byte), strict=True):
+            lanes = _padded(piece.astype(np.uint8) & (1 << width) - 1, per_byte)
+            for lane in range(per_byte):
+                target |= lanes[:, lane] << lane * width
+        continues = np.concatenate([np.packbits(piece >= 1 << width, bitorder="little") for piece in pieces])
+        blocks = _padded(continues, 8 * _BLOCK_WORDS).view("<u8")
         set_bits = np.bitwise_count(blocks).sum(axis=1)
         return cls(width, packed, blocks.ravel(), (np.cumsum(set_bits) - set_bits).astype("<u4"))
 
@@ -51,11 +57,13 @@ class Level:
             rank[in_block] += np.bitwise_count(self.continues[word[in_block] - back])
         return rank
 
-    def unpacked(self, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """All chunks and continuation bits, for reading in sequence."""
-        lanes = [self.chunks >> shift & (1 << self.width) - 1 for shift in range(0, 8, self.width)]
-        continues = np.unpackbits(self.continues.view(np.uint8), count=count, bitorder="little")
-        return np.column_stack(lanes).ravel()[:count], continues.view(bool)
+    def unpacked(self, count: int, start: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The chunks and continuation bits of `count` places from `start` on, for reading in sequence."""
+        per_byte, stop = 8 // self.width, start + count
+        packed = self.chunks[start // per_byte : stop // per_byte + 1]
+        lanes = [packed >> shift & (1 << self.width) - 1 for shift in range(0, 8, self.width)]
+        continues = np.unpackbits(self.continues.view(np.uint8)[start // 8 : stop // 8 + 1], bitorder="little")
+        return np.column_stack(lanes).ravel()[start % per_byte :][:count], continues[start % 8 :][:count].view(bool)
 
 
 def encode(numbers: np.ndarray, widths: Sequence[int] = WIDTHS) -> list[Level]:
@@ -66,9 +74,8 @@ def encode(numbers: np.ndarray, widths: Sequence[int] = WIDTHS) -> list[Level]:
     for width in widths:
         if not len(numbers):
             break
-        continues = numbers >= 1 << width
-        levels.append(Level.of(width, numbers.astype(np.uint8) & (1 << width) - 1, continues))
-        numbers = numbers[continues] >> width
+        levels.append(Level.of(width, numbers))
+        numbers = np.concatenate([piece[piece >= 1 << width] >> width for piece in _pieces(numbers)])
     if len(numbers):
         raise ValueError(f"a number has more than {sum(widths)} bits")
     return levels
@@ -84,15 +91,20 @@ def access(levels: Sequence[Level], places: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def decode(levels: Sequence[Level], count: int) -> np.ndarray:
-    """All `count` numbers."""
+def decode(levels: Sequence[Level], count: int, start: int = 0) -> np.ndarray:
+    """The `count` numbers from `start` on. They are consecutive on every level, so one rank each finds them."""
     if not count:
         return np.zeros(0, np.uint32)
-    chunks, continues = levels[0].unpacked(count)
+    level = levels[0]
+    chunks, continues = level.unpacked(count, start)
     numbers, longer = chunks.astype(np.uint32), np.flatnonzero(continues)
-    numbers[longer] |= decode(levels[1:], len(longer)) << levels[0].width
+    numbers[longer] |= decode(levels[1:], len(longer), level.rank(np.array([start])).item()) << level.width
     return numbers
 
 
+def _pieces(values: np.ndarray, size: int = _PIECE_NUMBERS) -> list[np.ndarray]:
+    return [values[start : start + size] for start in range(0, len(values), size)]
+
+
 def _padded(values: np.ndarray, columns: int) -> np.ndarray:
     return np.concatenate([values, np.zeros(-len(values) % columns, values.dtype)]).reshape(-1, columns)

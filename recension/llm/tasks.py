@@ -27,15 +27,26 @@ _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cuts texts or lists into consecutive runs of at most `size` bytes or elements. A longer one stands alone."""
     lengths = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
-    ends = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)
+    return slices_by_length(lengths.fill_null(0).to_numpy(), size)
+
+
+def slices_by_length(lengths: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Like `slices`, for values of which only the lengths are at hand."""
+    ends = np.cumsum(lengths, dtype=np.int64)
     start = 0
-    while start < len(values):
+    while start < len(lengths):
         fitting = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right"))
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system. Arrow and NumPy allocate apart: neither reuses what the other keeps."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def by_slices(function: Callable[..., pa.Array], returns: str, *columns: Column) -> Column:
     """A column that `function` computes from Arrow arrays of the columns, sliced by the size of the first."""
 

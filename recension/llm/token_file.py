@@ -32,7 +32,7 @@ def pack_token_file(
     counts = sum((np.bincount(piece, minlength=vocabulary) for piece in tokens), np.zeros(vocabulary, np.int64))
     by_frequency = np.argsort(-counts, kind="stable")
     code_of = np.argsort(by_frequency).astype(np.min_scalar_type(vocabulary))
-    levels = dac.encode(np.concatenate([code_of[:0], *(code_of[piece] for piece in tokens)]), widths)
+    levels = dac.encode(_coded(tokens, code_of), widths)
     arrays = {
         "place": np.array(place, "<i8"),
         "doc_ids": np.array([doc_id or 0 for doc_id in doc_ids], "<i8"),
@@ -45,6 +45,15 @@ def pack_token_file(
     return array_files.pack(_MAGIC, arrays)
 
 
+def _coded(tokens: Sequence[np.ndarray], code_of: np.ndarray) -> np.ndarray:
+    """The codes of all pieces end to end. Filled in place, they are never held twice."""
+    codes, start = np.empty(sum(map(len, tokens)), code_of.dtype), 0
+    for piece in tokens:
+        codes[start : start + len(piece)] = code_of[piece]
+        start += len(piece)
+    return codes
+
+
 class TokenFile:
     """Reads a file in place. Positions count from the file's first token."""
 
@@ -74,6 +83,9 @@ class TokenFile:
             raise IndexError(f"the file has {len(self)} tokens")
         return self._symbols[dac.access(self._levels, positions)]
 
-    def tokens(self) -> np.ndarray:
-        """All ids in order, which needs no ranks."""
-        return self._symbols[dac.decode(self._levels, len(self))]
+    def tokens(self, start: int = 0, stop: int | None = None) -> np.ndarray:
+        """The ids from `start` up to `stop`, by default all. Nothing outside that range is decoded."""
+        stop = len(self) if stop is None else stop
+        if not 0 <= start <= stop <= len(self):
+            raise IndexError(f"the file has {len(self)} tokens")
+        return self._symbols[dac.decode(self._levels, stop - start, start)]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recension.llm import dac
-from recension.llm.tasks import SLICE_BYTES, slices, supply_library
+from recension.llm.tasks import SLICE_BYTES, release_memory, slices, slices_by_length, supply_library
 from recension.llm.texts import bounds_of, cut_bytes, flat_lists, whole_text
 from recension.llm.token_file import TokenFile, pack_token_file
 from recension.llm.tokenizing import LibraryTokenizer
@@ -30,6 +30,9 @@ FILE_TOKENS = 16 * 1024 * 1024
 _SUMMARY = "file string, place array<bigint>, first_doc_id bigint, last_doc_id bigint, n_tokens bigint"
 _PICKED = "position bigint, token bigint"
 _POSITION_BUCKET = 1024 * 1024
+_SLICE_TOKENS = SLICE_BYTES // 4
+
+_Run = tuple[int, pa.Array, np.ndarray, np.ndarray]
 
 
 class TokenStore:
@@ -104,50 +107,83 @@ class TokenStore:
         names = [row.file for row in wanted.select("file").collect()]
         if not names:
             return empty_frame(self._spark, _PICKED)
-        return self._files(names).join(broadcast_if_small(wanted), "file").mapInArrow(_pick_tokens, _PICKED)
+        files = self._files(names).withColumn("file", F.substring_index("path", "/", -1))
+        return files.join(broadcast_if_small(wanted), "file").mapInArrow(_pick_tokens, _PICKED)
 
     def _files(self, names: Sequence[str] = ()) -> DataFrame:
-        """The named files, by default all."""
+        """The `path` and `content` of the named files, by default all.
+
+        The rows stay as scanned: a filter or a derived column would make the JVM copy every file again.
+        """
         folder = f"{self._path}/files"
         files = self._spark.read.format("binaryFile").load([f"{folder}/{name}" for name in names] or folder)
-        return files.where("length > 0").select(F.col("_metadata.file_name").alias("file"), "content")
+        return files.select("path", "content")
 
 
 def _pack_files(
     batches: Iterator[pa.RecordBatch], tokenizer: LibraryTokenizer, end_id: int, file_tokens: int, widths: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
     for number, runs in groupby(_runs(batches, tokenizer, end_id, file_tokens), key=lambda run: run[0]):
-        _, doc_ids, lengths, tokens = zip(*runs, strict=True)
-        place = (TaskContext.get().partitionId(), number)
-        bounds = bounds_of(np.concatenate(lengths))
-        content = pack_token_file(place, pa.concat_arrays(doc_ids).to_pylist(), bounds, tokens, widths)
-        yield pa.record_batch({"content": pa.array([content], pa.binary())})
+        yield _pack_file((TaskContext.get().partitionId(), number), runs, widths)
+        release_memory()
+
+
+def _pack_file(place: tuple[int, int], runs: Iterator[_Run], widths: Sequence[int]) -> pa.RecordBatch:
+    _, doc_ids, lengths, tokens = zip(*runs, strict=True)
+    release_memory()
+    bounds = bounds_of(np.concatenate(lengths))
+    content = pack_token_file(place, pa.concat_arrays(doc_ids).to_pylist(), bounds, tokens, widths)
+    return pa.record_batch({"content": cut_bytes(np.frombuffer(content, np.uint8), np.array([0, len(content)]))})
 
 
 def _runs(
     batches: Iterator[pa.RecordBatch], tokenizer: LibraryTokenizer, end_id: int, file_tokens: int
-) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+) -> Iterator[_Run]:
     """Runs of tokenized documents that begin in the same file: its number, their ids, lengths and tokens."""
     written = 0
+    for doc_ids, tokens, bounds in _tokenized(batches, tokenizer, end_id):
+        numbers, firsts = np.unique((written + bounds[:-1]) // file_tokens, return_index=True)
+        for number, first, stop in zip(numbers, firsts, [*firsts[1:], len(bounds) - 1], strict=True):
+            lengths = np.diff(bounds[first : stop + 1])
+            yield int(number), doc_ids[first:stop], lengths, tokens[bounds[first] : bounds[stop]]
+        written += len(tokens)
+
+
+def _tokenized(
+    batches: Iterator[pa.RecordBatch], tokenizer: LibraryTokenizer, end_id: int
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Slices of the documents: their ids, their tokens end to end, and the bounds between them."""
     for batch in batches:
         for rows in slices(batch["text"], 4 * SLICE_BYTES):
-            tokens, bounds = flat_lists(tokenizer.encode(batch["text"][rows]))
-            tokens, bounds = np.insert(tokens, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            numbers, firsts = np.unique((written + bounds[:-1]) // file_tokens, return_index=True)
-            for number, first, stop in zip(numbers, firsts, [*firsts[1:], len(bounds) - 1], strict=True):
-                lengths = np.diff(bounds[first : stop + 1])
-                yield int(number), batch["doc_id"][rows][first:stop], lengths, tokens[bounds[first] : bounds[stop]]
-            written += len(tokens)
+            doc_ids, ids = batch["doc_id"][rows], tokenizer.encode(batch["text"][rows])
+            pieces = [(doc_ids[piece], *_ended(ids[piece], end_id)) for piece in slices(ids, _SLICE_TOKENS)]
+            del ids
+            release_memory()
+            yield from pieces
+
+
+def _ended(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `flat_lists` with `end_id` after each list, in the narrowest type, since they wait until a file is full."""
+    tokens, bounds = flat_lists(ids)
+    tokens = np.insert(tokens, bounds[1:], end_id)
+    narrowest = np.promote_types(np.min_scalar_type(tokens.max()), np.min_scalar_type(end_id))
+    return tokens.astype(narrowest), bounds + np.arange(len(bounds))
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, TokenFile]]:
-    return ((row, TokenFile(row["content"].as_buffer())) for batch in batches for row in batch.to_struct_array())
+    """Each row with its file, but for the empty one that Spark's writer leaves when its first task has no rows."""
+    contents = ((row, row["content"].as_buffer()) for batch in batches for row in batch.to_struct_array())
+    return ((row, TokenFile(content)) for row, content in contents if content.size)
+
+
+def _name(row: pa.StructScalar) -> str:
+    return row["path"].as_py().rpartition("/")[2]
 
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, file in _opened(batches):
         first, last = pa.array(file.doc_ids[:1]), pa.array(file.doc_ids[-1:])
-        name = pa.repeat(row["file"], 1)
+        name = pa.repeat(_name(row), 1)
         yield pa.record_batch(
             {"file": name, "place": [file.place], "first_doc_id": first, "last_doc_id": last, "n_tokens": [len(file)]}
         )
@@ -155,16 +191,17 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _unpack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, file in _opened(batches):
-        documents = pa.record_batch(
-            {
-                "file": pa.repeat(row["file"], len(file.doc_ids)),
-                "doc_id": pa.array(file.doc_ids),
-                "offset": file.bounds[:-1],
-                "n_tokens": np.diff(file.bounds),
-                "ids": cut_bytes(file.tokens().view(np.uint8), 4 * file.bounds),
-            }
-        )
-        yield from (documents[rows] for rows in slices(documents["ids"]))
+        for rows in slices_by_length(np.diff(file.bounds), _SLICE_TOKENS):
+            bounds = file.bounds[rows.start : rows.stop + 1]
+            yield pa.record_batch(
+                {
+                    "file": pa.repeat(_name(row), len(bounds) - 1),
+                    "doc_id": pa.array(file.doc_ids[rows]),
+                    "offset": bounds[:-1],
+                    "n_tokens": np.diff(bounds),
+                    "ids": cut_bytes(file.tokens(bounds[0], bounds[-1]).view(np.uint8), 4 * (bounds - bounds[0])),
+                }
+            )
 
 
 def _pick_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

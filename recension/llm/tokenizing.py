@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from recension.llm.tasks import mapped_file, slices, supply_file
-from recension.llm.texts import chain_lists, cut_lists, words_of
+from recension.llm.tasks import SLICE_BYTES, mapped_file, release_memory, slices, supply_file
+from recension.llm.texts import bounds_of, chain_lists, cut_lists, flat_lists, words_of
 
 # Each Python worker remembers the ids of the words that it met first, up to this size.
 _MEMO_BYTES = 64 * 1024 * 1024
@@ -65,23 +65,25 @@ class _WordEncoder(_TextEncoder):
         super().__init__(tokenizer)
         tokenizer.add_tokens([AddedToken(" ", normalized=False)])
         self._space = tokenizer.token_to_id(" ")
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words, owners = words_of(texts.cast(pa.string()))
-        coded = words.dictionary_encode()
-        ids = self._of_distinct(coded.dictionary).take(coded.indices)
-        return chain_lists(ids, np.searchsorted(owners, np.arange(len(texts) + 1)))
+        words, coded = _coded_words(texts)
+        release_memory()
+        ids = self._of_distinct(words)
+        release_memory()
+        pieces = (flat_lists(coded[rows]) for rows in slices(texts))
+        return pa.concat_arrays([ids[:0], *(chain_lists(ids.take(codes), bounds) for codes, bounds in pieces)])
 
     def _of_distinct(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._words, words)
-        known, known_ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
+        known, known_ids = places.drop_null().to_numpy(), self._ids.filter(places.is_valid()).combine_chunks()
         unknown = np.delete(np.arange(len(words)), known)
         new_words = words.take(unknown)
         new_ids = [self._of_new(new_words[rows]) for rows in slices(new_words, _CALL_BYTES)]
-        if self._words.nbytes + self._ids.nbytes < _MEMO_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, *new_ids])
+        if new_ids and self._words.nbytes + self._ids.nbytes < _MEMO_BYTES:
+            self._words = _extended(self._words, [new_words])
+            self._ids = _extended(self._ids, new_ids)
         return pa.concat_arrays([known_ids, *new_ids]).take(np.argsort(np.concatenate([known, unknown])))
 
     def _of_new(self, words: pa.Array) -> pa.ListArray:
@@ -90,6 +92,25 @@ class _WordEncoder(_TextEncoder):
         return cut_lists(np.delete(ids, spaces), spaces - np.arange(len(spaces)))
 
 
+def _extended(memo: pa.ChunkedArray, new: list[pa.Array]) -> pa.ChunkedArray:
+    """The memo with more values. Of its own, no more than a small last chunk is copied."""
+    chunks = memo.chunks
+    if chunks and chunks[-1].nbytes < SLICE_BYTES:
+        new = [chunks.pop(), *new]
+    return pa.chunked_array([*chunks, pa.concat_arrays(new)])
+
+
+def _coded_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words, and each text as a list of places among them."""
+    pieces, counts = [], []
+    for rows in slices(texts):
+        words, owners = words_of(texts[rows].cast(pa.string()))
+        pieces.append(words)
+        counts.extend(np.bincount(owners, minlength=rows.stop - rows.start))
+    coded = pa.chunked_array(pieces, pa.string()).dictionary_encode().combine_chunks()
+    return coded.dictionary, cut_lists(coded.indices.to_numpy(), bounds_of(counts))
+
+
 @lru_cache(maxsize=1)
 def _encoder(source: LibraryTokenizer) -> _TextEncoder:
     # A task has one core, so the library must not start threads of its own.

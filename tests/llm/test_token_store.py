@@ -1,7 +1,9 @@
+import tracemalloc
 import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,12 +11,13 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from recension.llm import dac, queries
-from recension.llm.token_file import TokenFile
-from recension.llm.token_store import TokenStore
+from recension.llm.tasks import SLICE_ROWS
+from recension.llm.token_file import TokenFile, pack_token_file
+from recension.llm.token_store import FILE_TOKENS, TokenStore, _unpack_documents
 from recension.llm.tokenizing import LibraryTokenizer, tokenizer_file
 from tests import helpers
 from tests.helpers import frame, in_order, rows_of
-from tests.llm.corpus import documents, odd_rows, sample_rows
+from tests.llm.corpus import documents, numbered, odd_rows, prose, sample_rows
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -31,6 +34,26 @@ def by_the_library(rows, name, end_id=2):
     ]
 
 
+def with_peak(work):
+    """The result, and the most bytes that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def packed(tokens, bounds):
+    return pack_token_file((0, 0), range(len(bounds) - 1), bounds, np.array_split(tokens, 32))
+
+
+@pytest.fixture(scope="module")
+def full_file():
+    """As many tokens as a file holds, a few of them frequent as in text, and the bounds of their documents."""
+    tokens = (49_000 ** np.random.default_rng(0).random(FILE_TOKENS, np.float32)).astype("<u4")
+    return tokens, np.array([*range(0, FILE_TOKENS, 1001), FILE_TOKENS])
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.integers(0, 2**32), st.integers(0, 3000), st.sampled_from([dac.WIDTHS, (1, 2, 4, 1, 8, 8, 8), (2,) * 16]))
 def test_any_number_is_read_directly(seed, count, widths):
@@ -41,6 +64,39 @@ def test_any_number_is_read_directly(seed, count, widths):
     assert np.array_equal(dac.access(levels, places), numbers[places])
 
 
+@pytest.mark.parametrize("widths", [dac.WIDTHS, (1, 2, 4, 1, 8, 8, 8), (2,) * 16])
+@pytest.mark.parametrize("count", [1, 512, 600_001])
+def test_any_range_is_decoded_alone(count, widths):
+    chance = np.random.default_rng(count)
+    numbers = (chance.integers(0, 2**32, count) >> chance.integers(0, 33, count)).astype(np.uint32)
+    levels = dac.encode(numbers, widths)
+    for start, stop in [(0, count), (count - 1, count), (count, count), *np.sort(chance.integers(0, count, (20, 2)))]:
+        assert np.array_equal(dac.decode(levels, stop - start, start), numbers[start:stop])
+
+
+def test_a_range_outside_the_file_is_refused():
+    file = TokenFile(packed(np.arange(100), np.array([0, 100])))
+    assert file.tokens().tolist() == list(range(100))
+    assert file.tokens(97).tolist() == [97, 98, 99]
+    for start, stop in [(-1, 5), (6, 5), (0, 101)]:
+        with pytest.raises(IndexError):
+            file.tokens(start, stop)
+
+
+def test_a_full_file_is_packed_in_a_few_bytes_per_token(full_file):
+    _, peak = with_peak(lambda: packed(*full_file))
+    assert peak < 6 * FILE_TOKENS
+
+
+def test_a_full_file_is_read_without_holding_all_its_tokens(full_file):
+    tokens, bounds = full_file
+    batches = _unpack_documents([pa.record_batch({"path": ["files/one"], "content": [packed(tokens, bounds)]})])
+    rows = (row for batch in batches for row in batch.to_pylist())
+    found, peak = with_peak(lambda: [(row["doc_id"], row["offset"], zlib.crc32(row["ids"])) for row in rows])
+    assert found == [(n, bounds[n], zlib.crc32(ids)) for n, ids in enumerate(np.split(tokens, bounds[1:-1]))]
+    assert peak < tokens.nbytes / 3
+
+
 def test_numbers_too_wide_for_the_levels_are_refused():
     with pytest.raises(ValueError, match="12 bits"):
         dac.encode(np.array([4096], np.uint32), (8, 4))
@@ -88,6 +144,14 @@ def test_a_store_of_blank_texts_holds_only_end_ids(spark, tmp_path):
     assert rows_of(store.documents()) == by_the_library(rows, WORD_BPE)
 
 
+def test_words_keep_their_ids_across_slices_and_batches(spark, tmp_path):
+    rows = numbered([*[" "] * SLICE_ROWS, *(prose(seed, seed % 9) for seed in range(3 * SLICE_ROWS))])
+    tokenizer = LibraryTokenizer.load(spark, tokenizer_file(WORD_BPE), by_word=True)
+    with helpers.settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        store = TokenStore.write(documents(spark, rows), str(tmp_path), tokenizer, 2)
+    assert rows_of(store.documents()) == by_the_library(rows, WORD_BPE)
+
+
 def test_query_matches_the_library(spark, data_root):
     rows = sample_rows(data_root, "documents")
     expected = [(*rest, zlib.crc32(ids)) for *rest, ids in by_the_library(rows, WORD_BPE)]
